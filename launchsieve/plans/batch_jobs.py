@@ -150,3 +150,21 @@ def feed_to_store(responses: DataFrame, t: Thresholds = DEFAULTS, filtered: bool
     """Store documents per batch chunk, and the rejects set aside on the way."""
     records, rejects = feed_records(responses, t, filtered)
     return feed.store_documents(records, t.max_rows_per_document), rejects
+
+
+def slim_log(records: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Feed records as a slim record log with batch tags.
+
+    ``observed_at`` is the fetch time in whole seconds; ``seq`` numbers the
+    records in arrival order (fetched_at, response_id, pos), computed with a
+    range-partitioned scan so no single task sees the whole feed.
+    """
+    from launchsieve.functions.ordered import with_position
+
+    numbered = with_position(records.withColumn("_all", F.lit(0)), "_all", list(feed.ARRIVAL_ORDER), "seq")
+    return numbered.select(
+        *S.SLIM_FIELDS,
+        F.unix_seconds("fetched_at").alias("observed_at"),
+        "seq",
+        F.unix_seconds("batch_start").cast("long").alias("_b"),
+    )

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from launchsieve import schemas as S
 from launchsieve.config import DEFAULTS, Thresholds
 from launchsieve.operators import admission, scoring
-from launchsieve.plans.pipelines import slim_history_rows
+from launchsieve.plans.batch_jobs import slim_history_rows
 from launchsieve.sources.store import work_root
 
 # Largest number of batches replayed in one segment; the calendar of one
@@ -365,3 +365,65 @@ def replay(
         elif c == "internal_update_timestamp":
             out.append(F.col("stamp").cast("long").alias(c))
     return j.select(*out), final_history
+
+
+def log_batches(log: DataFrame, seconds: int, column: str = "arrived_at") -> DataFrame:
+    """Tag each log row with the start (epoch seconds) of its epoch-aligned batch."""
+    return log.withColumn("_b", batch_of(F.unix_seconds(F.col(column)), seconds))
+
+
+def backfill(
+    store,
+    tokens_df: DataFrame,
+    history: DataFrame,
+    log: DataFrame,
+    batch_seconds: int,
+    t: Thresholds = DEFAULTS,
+    slim: bool = False,
+    segment_batches: int = MAX_SEGMENT_BATCHES,
+) -> tuple[DataFrame, DataFrame]:
+    """Replay ``log`` (tagged with ``_b``) onto a stored state, segment by segment.
+
+    Segments are fixed spans of ``segment_batches * batch_seconds`` seconds,
+    so no segment's calendar can exceed ``segment_batches`` rows. Each
+    segment's tables are committed in ``store`` (a VersionedTables) under the
+    segment number; a rerun skips committed segments and resumes from the
+    last one.
+    """
+    span = log.agg(F.min("_b"), F.max("_b"), F.min("seq")).first()
+    hist_name = "history"
+    if span[0] is None:
+        store.commit(0, {"tokens": tokens_df, hist_name: history})
+        return store.read("tokens"), store.read(hist_name)
+    first_b, last_b, low_seq = int(span[0]), int(span[1]), int(span[2])
+    top = history.agg(F.max("id")).first()[0]
+    id_base = 0 if top is None else max(0, int(top) - low_seq + 1)
+    width = segment_batches * batch_seconds
+    n_segments = (last_b - first_b) // width + 1
+    carry = None
+    cur_tokens, cur_history = tokens_df, history
+    done = store.latest()
+    for seg in range(n_segments):
+        lo, hi = first_b + seg * width, first_b + (seg + 1) * width
+        seg_log = log.filter((F.col("_b") >= lo) & (F.col("_b") < hi))
+        if done is not None and seg <= done:
+            if seg == done:
+                cur_tokens, cur_history = store.read("tokens", seg), store.read(hist_name, seg)
+            carry = _max_or(seg_log, carry)
+            continue
+        cal = calendar_of(seg_log, carry)
+        if cal.size:
+            carry = int(cal.as_of[-1])
+            new_tokens, new_history = replay(cur_tokens, cur_history, seg_log, cal, id_base, t, slim)
+        else:
+            new_tokens, new_history = cur_tokens, cur_history
+        store.commit(seg, {hist_name: new_history, "tokens": new_tokens})
+        cur_tokens, cur_history = store.read("tokens", seg), store.read(hist_name, seg)
+    return cur_tokens, cur_history
+
+
+def _max_or(seg_log: DataFrame, carry: int | None) -> int | None:
+    m = seg_log.agg(F.max("observed_at")).first()[0]
+    if m is None:
+        return carry
+    return int(m) if carry is None else max(carry, int(m))
