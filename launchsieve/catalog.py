@@ -409,3 +409,46 @@ def approx_active_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return insights.approx_score_quantiles(T.snapshots(spark, folder))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_land_pairs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The feed landed as a stream; pass the same ``root`` to resume a stopped run."""
+    from launchsieve.streaming import jobs as streams
+
+    root = root or run_folder(spark, "stream_land_pairs")
+    pairs, _ = streams.land_pairs(spark, T.table_path(folder, "pair_responses"), root)
+    return pairs
+
+
+def stream_feed_dedup(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    from launchsieve.streaming import jobs as streams
+
+    root = root or run_folder(spark, "stream_feed_dedup")
+    return streams.feed_dedup(spark, T.table_path(folder, "pair_responses"), root)
+
+
+def stream_feed_export(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    from launchsieve.streaming import jobs as streams
+
+    root = root or run_folder(spark, "stream_feed_export")
+    return streams.feed_export(spark, T.table_path(folder, "pair_responses"), root)
+
+
+def stream_snapshots(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    from launchsieve.streaming import jobs as streams
+
+    root = root or run_folder(spark, "stream_snapshots")
+    return streams.snapshots(spark, T.table_path(folder, "observations"), root)
+
+
+def stream_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    from launchsieve.streaming import jobs as streams
+
+    root = root or run_folder(spark, "stream_ingest")
+    tokens_df, _ = streams.ingest(
+        spark, T.table_path(folder, "observations"), T.tokens(spark, folder), T.snapshots(spark, folder), root
+    )
+    return tokens_df

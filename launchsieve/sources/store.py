@@ -53,6 +53,10 @@ class _Fs:
     def exists(self, path: str) -> bool:
         return bool(self.fs.exists(self._Path(path)))
 
+    def is_dir(self, path: str) -> bool:
+        p = self._Path(path)
+        return bool(self.fs.exists(p) and self.fs.getFileStatus(p).isDirectory())
+
     def touch(self, path: str) -> None:
         self.fs.create(self._Path(path), True).close()
 
