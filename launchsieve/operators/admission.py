@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchsieve.config import DEFAULTS, Thresholds
+from launchsieve.functions import sql as _sql
 from launchsieve.functions.columns import is_true
 
 RULE_NAMES = (
@@ -89,3 +90,23 @@ def blacklist_exclusion(
     by_pool = active.select(F.col("adress").alias("_pool")).filter(F.col("_pool").isNotNull()).distinct()
     kept = obs.join(by_mint, obs["tokenAddress"] == by_mint["_mint"], "left_anti")
     return kept.join(by_pool, kept["address"] == by_pool["_pool"], "left_anti")
+
+
+# Reference SQL: admitted observations, rejected ones with their rule names, admitted slim records.
+ADMITTED_OBSERVATIONS_SQL = f"""
+WITH obs AS ({_sql.DISTINCT_OBSERVATIONS_SQL})
+SELECT * FROM obs WHERE NOT ({_sql.ANY_REJECT_SQL})
+"""
+
+REJECTED_OBSERVATIONS_SQL = f"""
+WITH obs AS ({_sql.DISTINCT_OBSERVATIONS_SQL})
+SELECT seq, id, observed_at,
+       list_filter([{", ".join(f"CASE WHEN {rule} THEN '{name}' END" for name, rule in _sql.REJECT_RULES_SQL)}],
+                   lambda x: x IS NOT NULL) AS rules
+FROM obs WHERE {_sql.ANY_REJECT_SQL}
+"""
+
+ADMITTED_SLIM_SQL = f"""
+WITH obs AS ({_sql.DISTINCT_SLIM_OBSERVATIONS_SQL})
+SELECT * FROM obs WHERE NOT coalesce(lp_burned_perc < 97, false)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchsieve.config import DEFAULTS, Thresholds
+from launchsieve.functions import sql as _sql
 from launchsieve.functions.columns import ratio_or_zero
 from launchsieve.functions.ordered import with_previous
 
@@ -158,3 +159,41 @@ def score_stats(history: DataFrame, as_of: int | str, rate: float = DEFAULTS.dec
             F.sum("pct_change").alias("growth"),
         )
     )
+
+
+# Reference SQL: raw features, raw score, history rows, and per-token history aggregates.
+OBSERVATION_FEATURES_SQL = f"""
+WITH obs AS ({_sql.DISTINCT_OBSERVATIONS_SQL})
+SELECT seq, id, observed_at, {_sql.FEATURES_SELECT_SQL} FROM obs
+"""
+
+COMPOSITE_SCORE_SQL = f"""
+WITH f AS ({OBSERVATION_FEATURES_SQL})
+SELECT seq, id, observed_at, {_sql.SCORE_OF_FEATURES_SQL} AS composite_score FROM f
+"""
+
+SNAPSHOT_ACTIVITY_SQL = f"""
+SELECT token_id, count(*) AS n_snapshots, max(created_timestamp) AS latest,
+       coalesce(count(*) >= 10 AND {_sql.AS_OF} - max(created_timestamp) < 60, false) AS eligible
+FROM snapshots GROUP BY token_id
+"""
+
+DECAYED_AVERAGE_SQL = f"""
+SELECT token_id,
+       sum(composite_score * exp(-1e-1 * ({_sql.AS_OF} - created_timestamp) / 3600e0))
+       / sum(exp(-1e-1 * ({_sql.AS_OF} - created_timestamp) / 3600e0)) AS weighted_avg
+FROM snapshots GROUP BY token_id
+"""
+
+SCORE_CHANGES_SQL = """
+SELECT id, token_id, created_timestamp, composite_score, prev_score,
+       CASE WHEN prev_score <> 0 THEN (composite_score - prev_score) / prev_score * 100 END AS pct_change
+FROM (
+  SELECT id, token_id, created_timestamp, composite_score,
+         lag(composite_score) OVER (PARTITION BY token_id ORDER BY created_timestamp, id) AS prev_score
+  FROM snapshots)
+"""
+
+CUMULATIVE_GROWTH_SQL = f"""
+SELECT token_id, sum(pct_change) AS growth FROM ({SCORE_CHANGES_SQL}) GROUP BY token_id
+"""

@@ -111,3 +111,32 @@ def review_packets(staging_df: DataFrame) -> DataFrame:
     return staging_df.select(
         "id", "vip_priority_level", "symbol", "name", "twitter", "website", "telegram", "imgUrl", "medium", "reddit"
     ).orderBy("vip_priority_level", "id")
+
+
+# Reference SQL: classes and tiers, staging candidates, review sheet.
+TOKEN_CLASSES_SQL = """
+SELECT id, score_class, growth_class, cap_class, points,
+       CASE WHEN points >= 12 THEN 1 WHEN points BETWEEN 9 AND 11 THEN 2
+            WHEN points BETWEEN 6 AND 8 THEN 3 ELSE 4 END AS tier
+FROM (
+  SELECT id, score_class, growth_class, cap_class,
+         3e0 * score_class + 5e-1 * growth_class + 2e0 * cap_class AS points
+  FROM (
+    SELECT id,
+      CASE WHEN round(weighted_avg_composite_score, 9) >= 7e-1 THEN 3
+           WHEN round(weighted_avg_composite_score, 9) >= 5e-1 THEN 2 ELSE 1 END AS score_class,
+      CASE WHEN cumulative_composite_growth >= 100 THEN 1 ELSE 0 END AS growth_class,
+      CASE WHEN fdv >= 20000 THEN 3 WHEN fdv >= 10000 THEN 2 ELSE 1 END AS cap_class
+    FROM token_state
+    WHERE weighted_avg_composite_score IS NOT NULL AND cumulative_composite_growth IS NOT NULL
+      AND priority_level IS NOT NULL AND priority_level <> 5))
+"""
+
+STAGING_CANDIDATES_SQL = """
+SELECT * FROM token_state WHERE priority_level IN (5e-1, 1, 2) ORDER BY priority_level, id
+"""
+
+REVIEW_PACKETS_SQL = """
+SELECT id, vip_priority_level, symbol, name, twitter, website, telegram, imgUrl, medium, reddit
+FROM staging_tokens ORDER BY vip_priority_level, id
+"""

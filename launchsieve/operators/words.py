@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from launchsieve.functions import sql as _sql
 from launchsieve.config import DEFAULTS, PRIORITY_BOOSTED, STOP_WORDS, Thresholds
 
 TOP_TIERS = (1.0, 2.0)
@@ -96,3 +97,14 @@ def word_counts(obs: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     """Occurrences of every countable name word over all observations (one per seq)."""
     words = countable_words(name_words(obs.dropDuplicates(["seq"]), t, key="seq"), t)
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+
+# Reference SQL: the words of every name, and the words shared by tier 1 and 2 names.
+NAME_WORDS_SQL = _sql.NAME_WORDS_OF_SQL.format(source="token_state")
+
+SHARED_WORDS_SQL = f"""
+SELECT word, count(*) AS n
+FROM ({_sql.NAME_WORDS_OF_SQL.format(source="(SELECT * FROM token_state WHERE priority_level IN (1, 2))")})
+WHERE nbytes >= 3 AND word NOT IN ({_sql.STOP_WORDS_SQL})
+GROUP BY word HAVING count(*) > 1
+"""
