@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from launchsieve.sources.store import work_root
+
 CHUNK = "_chunk"
 
 
@@ -25,11 +27,18 @@ def _chunk_count(df: DataFrame, chunks: int | None) -> int:
 
 
 def chunked(df: DataFrame, key: str, order: Sequence[str], chunks: int | None = None) -> DataFrame:
-    """Range-partition by (key, order) and tag each row with its contiguous chunk number."""
+    """Range-partition by (key, order) and tag each row with its contiguous chunk number.
+
+    The tagged rows are checkpointed: the rows and their per-chunk summaries
+    are read from the same written copy, so both see the same chunk of every
+    row even if the range bounds would be sampled again.
+    """
     n = _chunk_count(df, chunks)
-    return df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order]).withColumn(
+    work_root(df.sparkSession)
+    tagged = df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order]).withColumn(
         CHUNK, F.spark_partition_id()
     )
+    return tagged.checkpoint()
 
 
 def _local_window(key: str, order: Sequence[str]) -> Window:
