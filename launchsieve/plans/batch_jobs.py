@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from launchsieve import schemas as S
 from launchsieve.config import DEFAULTS, Thresholds
 from launchsieve.operators import admission, feed, scoring, state, tiers, words
+from launchsieve.sources.store import work_root
 
 
 def snapshot_id_base(history: DataFrame, obs: DataFrame) -> int:
@@ -35,11 +36,16 @@ def ingest_batch(
     Purge and rescore run even when nothing is admitted. Returns the new token
     table and the new history (9 declared columns).
     """
-    admitted = admission.admit(admission.distinct_observations(obs), t)
+    admitted = admission.admit(obs, t)
     if id_base is None:
         id_base = snapshot_id_base(history, admitted)
-    upserted = state.upsert(tokens_df, admitted)
-    new_rows = scoring.build_snapshots(admitted, id_base).select(*S.SNAPSHOT_COLUMNS)
+    # Upsert tolerates replayed rows (same seq) by construction; only the history needs one row per seq.
+    # The upserted table (one row per token) feeds both the purge and the rescore, so it is
+    # materialised once instead of recomputing the log aggregation for each.
+    work_root(obs.sparkSession)
+    upserted = state.upsert(tokens_df, admitted).checkpoint()
+    distinct = admission.distinct_observations(admitted)
+    new_rows = scoring.build_snapshots(distinct, id_base).select(*S.SNAPSHOT_COLUMNS)
     grown = history.select(*S.SNAPSHOT_COLUMNS).unionByName(new_rows)
     kept_tokens, kept_history = state.purge(upserted, grown, as_of, t)
     return state.refresh_scores(kept_tokens, kept_history, as_of, t), kept_history
