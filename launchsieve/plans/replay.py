@@ -102,11 +102,24 @@ def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool):
         j = max(j, lo)
         return j if j <= last_index else None
 
+    def num(v) -> float | None:
+        return None if v is None or v != v else float(v)
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         tid = pdf["id"].iloc[0]
-        init = pdf[pdf["kind"] == kind_token]
-        hist = pdf[pdf["kind"] == kind_history]
-        batches = pdf[pdf["kind"] == kind_batch].sort_values("b")
+        kind = pdf["kind"].to_numpy()
+        b_col = pdf["b"].to_numpy(dtype="float64")
+        n_col = pdf["n"].to_numpy(dtype="float64")
+        obs_col = pdf["max_obs"].to_numpy(dtype="float64")
+        created_col = pdf["created"].to_numpy(dtype="float64")
+        fdv_col = pdf["fdv"].to_numpy(dtype="float64")
+        cur_col = pdf["cur"].to_numpy(dtype="float64")
+        stamp_col = pdf["stamp"].to_numpy(dtype="float64")
+        repeated_col = pdf["repeated"].to_numpy()
+        init = np.flatnonzero(kind == kind_token)
+        hist = np.flatnonzero(kind == kind_history)
+        batches = np.flatnonzero(kind == kind_batch)
+        batches = batches[np.argsort(b_col[batches], kind="stable")]
 
         st = {
             "alive": len(init) > 0,
@@ -115,18 +128,17 @@ def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool):
             "start": None,
             "elig": None,
             "stamp": None,
-            "n": int(hist["n"].iloc[0]) if len(hist) else 0,
-            "latest": float(hist["max_obs"].iloc[0]) if len(hist) and pd.notna(hist["max_obs"].iloc[0]) else None,
+            "n": int(n_col[hist[0]]) if len(hist) else 0,
+            "latest": num(obs_col[hist[0]]) if len(hist) else None,
             "created": None,
             "fdv": None,
             "cur": None,
         }
         if len(init):
-            row = init.iloc[0]
-            st["created"] = None if pd.isna(row["created"]) else float(row["created"])
-            st["fdv"] = None if pd.isna(row["fdv"]) else float(row["fdv"])
-            st["cur"] = None if pd.isna(row["cur"]) else float(row["cur"])
-            st["stamp"] = None if pd.isna(row["stamp"]) else int(row["stamp"])
+            i = init[0]
+            st["created"], st["fdv"], st["cur"] = num(created_col[i]), num(fdv_col[i]), num(cur_col[i])
+            stamp = num(stamp_col[i])
+            st["stamp"] = None if stamp is None else int(stamp)
 
         def illiquid() -> bool:
             f, c = st["fdv"], st["cur"]
@@ -134,11 +146,12 @@ def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool):
 
         def junk_at(k: int) -> bool:
             created = st["created"]
-            age = None if created is None else as_of[k] - created
-            small = st["fdv"] is not None and st["fdv"] < small_fdv and age is not None and age >= small_age
-            unseen = st["stamp"] is None and age is not None and age >= unseen_age
-            expired = age is not None and age >= max_age
-            return small or unseen or illiquid() or expired
+            if created is None:
+                return illiquid()
+            age = as_of[k] - created
+            small = st["fdv"] is not None and st["fdv"] < small_fdv and age >= small_age
+            unseen = st["stamp"] is None and age >= unseen_age
+            return small or unseen or illiquid() or age >= max_age
 
         def kill() -> None:
             st.update(alive=False, purged_ever=True, in_initial=False, start=None, elig=None, n=0, latest=None)
@@ -178,20 +191,19 @@ def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool):
                 kill()
 
         pos = 0
-        for row in batches.itertuples(index=False):
-            k = int(np.searchsorted(starts, row.b))
+        for i in batches:
+            b = int(b_col[i])
+            k = int(np.searchsorted(starts, b))
             gap(pos, k - 1)
-            created = None if pd.isna(row.created) else float(row.created)
-            fdv = None if pd.isna(row.fdv) else float(row.fdv)
-            cur = None if pd.isna(row.cur) else float(row.cur)
+            max_obs = int(obs_col[i])
             if st["alive"]:
-                st["stamp"] = int(row.max_obs)
+                st["stamp"] = max_obs
             else:
-                st.update(alive=True, in_initial=False, start=int(row.b), elig=None)
-                st["stamp"] = int(row.max_obs) if bool(row.repeated) else None
-            st.update(created=created, fdv=fdv, cur=cur)
-            st["n"] += int(row.n)
-            st["latest"] = float(row.max_obs) if st["latest"] is None else max(st["latest"], float(row.max_obs))
+                st.update(alive=True, in_initial=False, start=b, elig=None)
+                st["stamp"] = max_obs if bool(repeated_col[i]) else None
+            st.update(created=num(created_col[i]), fdv=num(fdv_col[i]), cur=num(cur_col[i]))
+            st["n"] += int(n_col[i])
+            st["latest"] = float(max_obs) if st["latest"] is None else max(st["latest"], float(max_obs))
             if purging and junk_at(k):
                 kill()
             elif eligible_until() > k:
@@ -201,16 +213,17 @@ def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool):
         gap(pos, last_index)
 
         elig = st["elig"]
+        nan = float("nan")
         return pd.DataFrame(
             {
                 "id": [tid],
                 "alive": [st["alive"]],
                 "purged_ever": [st["purged_ever"]],
                 "in_initial": [st["in_initial"]],
-                "start_b": pd.array([st["start"]], dtype="Int64"),
-                "last_elig_b": pd.array([None if elig is None else int(starts[elig])], dtype="Int64"),
-                "elig_as_of": pd.array([None if elig is None else int(as_of[elig])], dtype="Int64"),
-                "stamp": pd.array([st["stamp"]], dtype="Int64"),
+                "start_b": [nan if st["start"] is None else float(st["start"])],
+                "last_elig_b": [nan if elig is None else float(starts[elig])],
+                "elig_as_of": [nan if elig is None else float(as_of[elig])],
+                "stamp": [nan if st["stamp"] is None else float(st["stamp"])],
             }
         )
 
@@ -227,6 +240,16 @@ def lifecycles(
     fdv: str = "fdv",
 ) -> DataFrame:
     """Per token id: survival, surviving-history start, last rescore batch and final stamp."""
+    rows = lifecycle_inputs(tokens_df, history, admitted, fdv)
+    # The walk is Python work per row, so the width is fixed explicitly: adaptive coalescing sizes
+    # partitions by bytes and would fold a small input into one Python task. The grouping reuses
+    # this hash partitioning, so no further exchange is added.
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return rows.repartition(width, "id").groupBy("id").applyInPandas(_lifecycle_fn(cal, t, purging), LIFECYCLE_DDL)
+
+
+def lifecycle_inputs(tokens_df: DataFrame, history: DataFrame, admitted: DataFrame, fdv: str = "fdv") -> DataFrame:
+    """The walk's input: one row per stored token, per history token and per (token, batch)."""
     null_long = F.lit(None).cast("long")
     null_double = F.lit(None).cast("double")
     has_fields = "created_timestamp" in tokens_df.columns
@@ -275,8 +298,7 @@ def lifecycles(
         "repeated",
         null_long.alias("stamp"),
     )
-    rows = token_rows.unionByName(history_rows).unionByName(batch_rows).filter(F.col("id").isNotNull())
-    return rows.groupBy("id").applyInPandas(_lifecycle_fn(cal, t, purging), LIFECYCLE_DDL)
+    return token_rows.unionByName(history_rows).unionByName(batch_rows).filter(F.col("id").isNotNull())
 
 
 def replay(
