@@ -44,7 +44,7 @@ def land_pair_feed(spark: SparkSession, folder: str) -> DataFrame:
     landed = feed.land_feed(_responses(spark, folder)).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("pair")).otherwise(F.lit("reject"))
     )
-    landed.write.partitionBy("outcome").mode("overwrite").parquet(out)
+    landed.write.partitionBy("outcome").parquet(out)
     written = spark.read.parquet(out)
     return written.filter(F.col("outcome") == "pair").select(*feed.LANDED_COLUMNS)
 
@@ -76,9 +76,9 @@ def batch_dedup_counts(spark: SparkSession, folder: str) -> DataFrame:
 def _write_documents(spark: SparkSession, job: str, docs: DataFrame, rejects: DataFrame | None) -> DataFrame:
     out = run_folder(spark, job)
     table = write_table(docs, f"{out}/documents_table")
-    table.select("doc").write.mode("overwrite").text(f"{out}/documents")
+    table.select("doc").write.text(f"{out}/documents")
     if rejects is not None:
-        rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+        rejects.write.parquet(f"{out}/rejects")
     return table
 
 
@@ -239,7 +239,7 @@ def feed_to_slim_state(spark: SparkSession, folder: str) -> DataFrame:
     """Feed records replayed batch by batch into the slim token table and four-column history."""
     records, rejects = jobs.feed_records(_responses(spark, folder))
     run = run_folder(spark, "feed_to_slim_state")
-    rejects.write.mode("overwrite").parquet(f"{run}/rejects")
+    rejects.write.parquet(f"{run}/rejects")
     log = jobs.slim_log(records)
     slim = T.slim_tokens_from(T.tokens(spark, folder))
     hist = T.snapshots(spark, folder).select(*S.names_of(S.SLIM_SNAPSHOT_DDL))

@@ -58,7 +58,7 @@ class _Fs:
         return bool(self.fs.exists(p) and self.fs.getFileStatus(p).isDirectory())
 
     def touch(self, path: str) -> None:
-        self.fs.create(self._Path(path), True).close()
+        self.fs.create(self._Path(path), False).close()
 
     def children(self, path: str) -> list[str]:
         p = self._Path(path)
@@ -78,8 +78,12 @@ class VersionedTables:
     def _vdir(self, version: int) -> str:
         return f"{self.root}/v{version:012d}"
 
+    def _attempt(self, version: int) -> str | None:
+        marks = sorted(n for n in self._fs.children(self._vdir(version)) if n.startswith(MARKER + "-"))
+        return marks[0][len(MARKER) + 1 :] if marks else None
+
     def is_committed(self, version: int) -> bool:
-        return self._fs.exists(f"{self._vdir(version)}/{MARKER}")
+        return self._attempt(version) is not None
 
     def committed_versions(self) -> list[int]:
         out = []
@@ -95,26 +99,33 @@ class VersionedTables:
         return versions[-1] if versions else None
 
     def commit(self, version: int, tables: dict[str, DataFrame]) -> bool:
-        """Write all tables of a version, then mark it committed.
+        """Write all tables of a version as a new attempt, then mark that attempt committed.
 
         Returns False, writing nothing, when the version is already committed.
         """
         if self.is_committed(version):
             return False
-        vdir = self._vdir(version)
+        attempt = uuid.uuid4().hex[:12]
+        adir = f"{self._vdir(version)}/{attempt}"
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{vdir}/{name}")
-        self._fs.touch(f"{vdir}/{MARKER}")
+            df.write.mode("errorifexists").parquet(f"{adir}/{name}")
+        self._fs.touch(f"{self._vdir(version)}/{MARKER}-{attempt}")
         return True
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         version = self.latest() if version is None else version
-        if version is None or not self.is_committed(version):
+        attempt = None if version is None else self._attempt(version)
+        if attempt is None:
             raise FileNotFoundError(f"no committed version of {name} under {self.root}")
-        return self.spark.read.parquet(f"{self._vdir(version)}/{name}")
+        return self.spark.read.parquet(f"{self._vdir(version)}/{attempt}/{name}")
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a table to a new path and return it read back, cutting the lineage."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def attempt_path(folder: str) -> str:
+    """A new, unique subfolder for one attempt at writing a part of a table."""
+    return f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex[:12]}"

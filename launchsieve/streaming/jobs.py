@@ -21,7 +21,7 @@ from launchsieve.config import DEFAULTS, Thresholds
 from launchsieve.operators import admission, feed, scoring
 from launchsieve.plans import batch_jobs as jobs
 from launchsieve.plans import replay
-from launchsieve.sources.store import VersionedTables, _Fs
+from launchsieve.sources.store import VersionedTables, _Fs, attempt_path
 
 
 def _run(query) -> dict | None:
@@ -123,9 +123,10 @@ def feed_dedup(
     closing = _closing_windows(spark, responses_path, mark, t.batch_seconds, filtered=False).join(
         emitted.select("batch_start").distinct(), "batch_start", "left_anti"
     )
-    closing.write.mode("overwrite").parquet(f"{root}/closing")
+    closing_path = attempt_path(f"{root}/closing")
+    closing.write.parquet(closing_path)
     cols = ["batch_start", *feed.LANDED_COLUMNS]
-    return emitted.select(*cols).unionByName(spark.read.parquet(f"{root}/closing").select(*cols))
+    return emitted.select(*cols).unionByName(spark.read.parquet(closing_path).select(*cols))
 
 
 def feed_export(
@@ -145,7 +146,7 @@ def feed_export(
 
     def write_documents(batch: DataFrame, batch_id: int) -> None:
         docs = feed.store_documents(feed.normalize_pairs(batch), t.max_rows_per_document)
-        docs.write.mode("overwrite").parquet(f"{root}/documents/batch={batch_id}")
+        docs.write.parquet(attempt_path(f"{root}/documents/batch={batch_id}"))
 
     query = (
         firsts.writeStream.outputMode("append")
@@ -160,14 +161,16 @@ def feed_export(
     cols = ["batch_start", "chunk", "n_records", "doc"]
     parts = []
     if fs.exists(f"{root}/documents"):
-        parts.append(spark.read.parquet(f"{root}/documents").select(*cols))
+        # A replayed batch id may have left a second, identical attempt.
+        parts.append(spark.read.parquet(f"{root}/documents").select(*cols).dropDuplicates(["batch_start", "chunk"]))
     emitted_windows = parts[0].select("batch_start").distinct() if parts else None
     closing = _closing_windows(spark, responses_path, mark, t.batch_seconds, filtered=True)
     if emitted_windows is not None:
         closing = closing.join(emitted_windows, "batch_start", "left_anti")
     docs = feed.store_documents(feed.normalize_pairs(closing), t.max_rows_per_document)
-    docs.write.mode("overwrite").parquet(f"{root}/closing")
-    parts.append(spark.read.parquet(f"{root}/closing").select(*cols))
+    closing_path = attempt_path(f"{root}/closing")
+    docs.write.parquet(closing_path)
+    parts.append(spark.read.parquet(closing_path).select(*cols))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -243,7 +246,9 @@ def ingest(
         cal = replay.calendar_of(todo, prog["as_of"])
         tokens_now, history_now = store.read("tokens", last), store.read("history", last)
         if cal.size:
-            tokens_now, history_now = replay.replay(tokens_now, history_now, todo.drop("batch"), cal, id_base, t)
+            tokens_now, history_now = replay.replay(
+                tokens_now, history_now, todo.drop("batch", "attempt"), cal, id_base, t
+            )
             new_prog = _progress(spark, int(cal.starts[-1]), int(cal.as_of[-1]), max_arrival)
         else:
             new_prog = _progress(spark, applied, prog["as_of"], max_arrival)
@@ -251,7 +256,9 @@ def ingest(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         tagged = replay.log_batches(batch, seconds)
-        tagged.write.mode("overwrite").parquet(f"{root}/pending/batch={batch_id}")
+        # A replayed batch id lands a second attempt; its rows repeat seq values, which every
+        # step downstream treats as one observation.
+        tagged.write.parquet(attempt_path(f"{root}/pending/batch={batch_id}"))
         apply_closed(batch_id + 1, close_all=False)
 
     query = (
