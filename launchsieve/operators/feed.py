@@ -18,18 +18,20 @@ LANDED_COLUMNS = ["response_id", "fetched_at", "pos", *S.PAIR_FIELDS]
 REJECT_COLUMNS = ["response_id", "pos", "reason"]
 
 
-def _body_reason(keys: Column, data: Column, body: Column) -> Column:
-    """Why a body yields no pairs, or null for a good body."""
-    return (
+def _body_reason(data: Column, body: Column) -> Column:
+    """Why a body yields no pairs, or null for a good body.
+
+    Only bodies whose ``data`` did not parse as an array of pairs reach the
+    extra JSON checks, so good bodies are parsed once.
+    """
+    keys = F.json_object_keys(body)
+    why = (
         F.when(keys.isNull(), F.lit("malformed_body"))
         .when(~F.array_contains(keys, "data"), F.lit("no_data_field"))
-        .when(
-            data.isNull(),
-            F.when(F.get_json_object(body, "$.data").isNull(), F.lit("null_data")).otherwise(
-                F.lit("data_not_array")
-            ),
-        )
+        .when(F.get_json_object(body, "$.data").isNull(), F.lit("null_data"))
+        .otherwise(F.lit("data_not_pair_array"))
     )
+    return F.when(data.isNull(), why)
 
 
 def land_feed(responses: DataFrame) -> DataFrame:
@@ -43,10 +45,9 @@ def land_feed(responses: DataFrame) -> DataFrame:
     parsed = responses.select(
         "response_id",
         "fetched_at",
-        F.json_object_keys("body").alias("_keys"),
         F.from_json("body", BODY_TYPE).getField("data").alias("_data"),
         "body",
-    ).withColumn("_body_reason", _body_reason(F.col("_keys"), F.col("_data"), F.col("body")))
+    ).withColumn("_body_reason", _body_reason(F.col("_data"), F.col("body")))
     one_null = F.array(F.lit(None).cast(PAIR_TYPE))
     elements = F.when(F.col("_body_reason").isNull(), F.col("_data")).otherwise(one_null)
     exploded = parsed.select(
