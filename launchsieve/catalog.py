@@ -49,6 +49,11 @@ def land_pair_feed(spark: SparkSession, folder: str) -> DataFrame:
     return written.filter(F.col("outcome") == "pair").select(*feed.LANDED_COLUMNS)
 
 
+def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined response bodies and id-less pair elements, with the reason for each."""
+    return feed.rejects_of(feed.land_feed(_responses(spark, folder)))
+
+
 def last_pair(spark: SparkSession, folder: str) -> DataFrame:
     return feed.last_pair(_responses(spark, folder))
 
@@ -106,6 +111,11 @@ def admission_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(rejects, run_folder(spark, "admission_rejects"))
 
 
+def admission_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many observations each admission rule rejects, alone or with others."""
+    return admission.admission_rule_counts(_distinct_obs(spark, folder))
+
+
 def admit_slim(spark: SparkSession, folder: str) -> DataFrame:
     return admission.admit_slim(T.slim_observations(spark, folder).dropDuplicates(["seq"]))
 

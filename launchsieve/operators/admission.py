@@ -70,6 +70,31 @@ def admission_rejects(obs: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     return obs.filter(rejected(t)).select("seq", "id", "observed_at", hits.alias("rules"))
 
 
+def admission_rule_counts(obs: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Per rule: how many observations it rejects, and how many it alone rejects."""
+    rules = admission_rules(t)
+    hits = obs.select(*[rule.cast("int").alias(name) for name, rule in rules])
+    total = sum((F.col(name) for name, _ in rules), F.lit(0))
+    sums = hits.agg(
+        *[F.sum(name).alias(f"n_{name}") for name, _ in rules],
+        *[F.sum(F.when(total == 1, F.col(name)).otherwise(0)).alias(f"o_{name}") for name, _ in rules],
+    )
+    per_rule = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(i + 1).alias("rule_no"),
+                    F.lit(name).alias("rule"),
+                    F.coalesce(F.col(f"n_{name}"), F.lit(0)).cast("long").alias("rejected"),
+                    F.coalesce(F.col(f"o_{name}"), F.lit(0)).cast("long").alias("only_rule"),
+                )
+                for i, (name, _) in enumerate(rules)
+            ]
+        )
+    )
+    return sums.select(per_rule.alias("r")).select("r.*")
+
+
 def admit_slim(slim: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     """Slim records whose burn is at least the minimum or unknown."""
     return slim.filter(~is_true(F.col("lp_burned_perc") < F.lit(t.min_burn_perc)))

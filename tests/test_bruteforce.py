@@ -160,3 +160,15 @@ def test_feed_to_slim_state_matches_batch_loop(spark):
         cur_t = spark.read.parquet(f"{work}/t{k}")
     got = catalog.feed_to_slim_state(spark, folder).toPandas()
     assert_same(got, cur_t.toPandas()[S.SLIM_TOKEN_COLUMNS], ["id"])
+
+
+def test_rule_counts_match_rejects(spark):
+    folder = data_dir("odd")
+    rejects = catalog.admission_rejects(spark, folder).toPandas()
+    per_rule = Counter(r for rules in rejects["rules"] for r in rules)
+    alone = Counter(rules[0] for rules in rejects["rules"] if len(rules) == 1)
+    got = {r["rule"]: (r["rejected"], r["only_rule"]) for r in catalog.admission_rule_counts(spark, folder).collect()}
+    assert len(got) == 10
+    assert all(got[k] == (per_rule.get(k, 0), alone.get(k, 0)) for k in got)
+    fr = catalog.feed_rejects(spark, folder).toPandas()
+    assert set(fr["reason"]) <= {"malformed_body", "no_data_field", "null_data", "data_not_pair_array", "missing_id"}

@@ -96,3 +96,11 @@ def test_streams_equal_their_batch_jobs(spark):
     built = catalog.build_snapshots(spark, folder)
     cols = [c for c in built.columns if c != "id"]
     assert_same(snaps.select(*cols).toPandas(), built.select(*cols).toPandas(), ["seq"])
+
+
+def test_stream_ingest_restart_keeps_final_state(spark):
+    folder = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="stream-restart-")
+    first = catalog.stream_ingest(spark, folder, root).toPandas()
+    second = catalog.stream_ingest(spark, folder, root).toPandas()
+    _tokens_equal(second, first)
