@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states, in plain SQL, what several jobs return.
+"""Shared pieces of the SQL that states, in plain SQL, what several jobs return.
 
 The SQL is written for DuckDB over the tables registered as views under their
 own names. Tests compare the Spark jobs with it.

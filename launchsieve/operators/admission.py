@@ -117,7 +117,7 @@ def blacklist_exclusion(
     return kept.join(by_pool, kept["address"] == by_pool["_pool"], "left_anti")
 
 
-# Reference SQL: admitted observations, rejected ones with their rule names, admitted slim records.
+# SQL stating the result: admitted observations, rejected ones with their rule names, admitted slim records.
 ADMITTED_OBSERVATIONS_SQL = f"""
 WITH obs AS ({_sql.DISTINCT_OBSERVATIONS_SQL})
 SELECT * FROM obs WHERE NOT ({_sql.ANY_REJECT_SQL})

@@ -83,7 +83,7 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     return out.select("tbl", "chk", "col", F.col("violations").cast("long"))
 
 
-# Reference SQL: history rows pointing at no token.
+# SQL stating the result: history rows pointing at no token.
 ORPHAN_SNAPSHOTS_SQL = """
 SELECT * FROM snapshots s
 WHERE token_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM token_state t WHERE t.id = s.token_id)

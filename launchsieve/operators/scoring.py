@@ -161,7 +161,7 @@ def score_stats(history: DataFrame, as_of: int | str, rate: float = DEFAULTS.dec
     )
 
 
-# Reference SQL: raw features, raw score, history rows, and per-token history aggregates.
+# SQL stating the result: raw features, raw score, history rows, and per-token history aggregates.
 OBSERVATION_FEATURES_SQL = f"""
 WITH obs AS ({_sql.DISTINCT_OBSERVATIONS_SQL})
 SELECT seq, id, observed_at, {_sql.FEATURES_SELECT_SQL} FROM obs

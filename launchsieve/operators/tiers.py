@@ -113,7 +113,7 @@ def review_packets(staging_df: DataFrame) -> DataFrame:
     ).orderBy("vip_priority_level", "id")
 
 
-# Reference SQL: classes and tiers, staging candidates, review sheet.
+# SQL stating the result: classes and tiers, staging candidates, review sheet.
 TOKEN_CLASSES_SQL = """
 SELECT id, score_class, growth_class, cap_class, points,
        CASE WHEN points >= 12 THEN 1 WHEN points BETWEEN 9 AND 11 THEN 2

@@ -99,7 +99,7 @@ def word_counts(obs: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-# Reference SQL: the words of every name, and the words shared by tier 1 and 2 names.
+# SQL stating the result: the words of every name, and the words shared by tier 1 and 2 names.
 NAME_WORDS_SQL = _sql.NAME_WORDS_OF_SQL.format(source="token_state")
 
 SHARED_WORDS_SQL = f"""
