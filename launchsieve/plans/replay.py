@@ -39,9 +39,10 @@ from launchsieve.operators import admission, scoring
 from launchsieve.plans.batch_jobs import slim_history_rows
 from launchsieve.sources.store import work_root
 
-# Largest number of batches replayed in one segment; the calendar of one
-# segment is shipped to every task, at 16 bytes per batch.
-MAX_SEGMENT_BATCHES = 2_000_000
+# Largest number of batches replayed in one segment (about 11.6 days of 5-second
+# batches). It bounds both the calendar shipped to every task (16 bytes per
+# batch) and the walk input of any one token (one row per batch it appears in).
+MAX_SEGMENT_BATCHES = 200_000
 
 LIFECYCLE_DDL = (
     "id string, alive boolean, purged_ever boolean, in_initial boolean, start_b bigint, "
@@ -444,6 +445,41 @@ def backfill(
     return cur_tokens, cur_history
 
 
+def replay_segments(
+    tokens_df: DataFrame,
+    history: DataFrame,
+    log: DataFrame,
+    batch_seconds: int,
+    id_base: int,
+    carry: int | None,
+    t: Thresholds = DEFAULTS,
+    slim: bool = False,
+    segment_batches: int = MAX_SEGMENT_BATCHES,
+) -> tuple[DataFrame, DataFrame, int | None, int | None]:
+    """Replay ``log`` in fixed time segments, each bounded to ``segment_batches`` batches.
+
+    Returns the token table, the history, the last replayed batch start and the
+    running evaluation time, for callers that carry state across calls.
+    """
+    span = log.agg(F.min("_b"), F.max("_b")).first()
+    if span[0] is None:
+        return tokens_df, history, None, carry
+    first_b, last_b = int(span[0]), int(span[1])
+    width = segment_batches * batch_seconds
+    cur_tokens, cur_history, last = tokens_df, history, None
+    for seg in range((last_b - first_b) // width + 1):
+        lo = first_b + seg * width
+        seg_log = log.filter((F.col("_b") >= lo) & (F.col("_b") < lo + width))
+        cal = calendar_of(seg_log, carry)
+        if not cal.size:
+            continue
+        carry, last = int(cal.as_of[-1]), int(cal.starts[-1])
+        cur_tokens, cur_history = replay(cur_tokens, cur_history, seg_log, cal, id_base, t, slim)
+        if seg < (last_b - first_b) // width:
+            cur_tokens, cur_history = cur_tokens.checkpoint(), cur_history.checkpoint()
+    return cur_tokens, cur_history, last, carry
+
+
 def _max_or(seg_log: DataFrame, carry: int | None) -> int | None:
     m = seg_log.agg(F.max("observed_at")).first()[0]
     if m is None:

@@ -243,15 +243,11 @@ def ingest(
             if max_arrival is None:
                 return
             todo = todo.filter(F.col("_b") + seconds <= F.lit(max_arrival - delay_seconds))
-        cal = replay.calendar_of(todo, prog["as_of"])
         tokens_now, history_now = store.read("tokens", last), store.read("history", last)
-        if cal.size:
-            tokens_now, history_now = replay.replay(
-                tokens_now, history_now, todo.drop("batch", "attempt"), cal, id_base, t
-            )
-            new_prog = _progress(spark, int(cal.starts[-1]), int(cal.as_of[-1]), max_arrival)
-        else:
-            new_prog = _progress(spark, applied, prog["as_of"], max_arrival)
+        tokens_now, history_now, last_b, as_of = replay.replay_segments(
+            tokens_now, history_now, todo.drop("batch", "attempt"), seconds, id_base, prog["as_of"], t
+        )
+        new_prog = _progress(spark, applied if last_b is None else last_b, as_of, max_arrival)
         store.commit(version, {"history": history_now, "tokens": tokens_now, "progress": new_prog})
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:

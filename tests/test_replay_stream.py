@@ -104,3 +104,16 @@ def test_stream_ingest_restart_keeps_final_state(spark):
     first = catalog.stream_ingest(spark, folder, root).toPandas()
     second = catalog.stream_ingest(spark, folder, root).toPandas()
     _tokens_equal(second, first)
+
+
+def test_segmented_backfill_equals_one_segment(spark):
+    folder = data_dir("sf0.001")
+    log = replay.log_batches(T.observations(spark, folder), 5)
+    whole_store = VersionedTables(spark, tempfile.mkdtemp(prefix="whole-"))
+    whole, _ = replay.backfill(whole_store, T.tokens(spark, folder), T.snapshots(spark, folder), log, 5)
+    parts_store = VersionedTables(spark, tempfile.mkdtemp(prefix="parts-"))
+    parts, _ = replay.backfill(
+        parts_store, T.tokens(spark, folder), T.snapshots(spark, folder), log, 5, segment_batches=600
+    )
+    assert len(parts_store.committed_versions()) > 1
+    _tokens_equal(parts.toPandas(), whole.toPandas())
