@@ -61,3 +61,23 @@ FROM (
   SELECT id, words, unnest(generate_series(1, least(len(words), 5)))::INT AS pos
   FROM (SELECT id, string_split(name, ' ') AS words FROM {source} WHERE name IS NOT NULL)
 )"""
+
+
+def conform_sql(table: str, ddl: str, renames: dict[str, str] | None = None) -> str:
+    """Projection of a stored table onto a declared schema (all declared columns present)."""
+    renames = renames or {}
+    types = {"string": "VARCHAR", "double": "DOUBLE", "int": "INTEGER", "bigint": "BIGINT", "boolean": "BOOLEAN"}
+    cols = []
+    for f in S.struct_of(ddl).fields:
+        src = renames.get(f.name, f.name)
+        cols.append(f'CAST("{src}" AS {types[f.dataType.simpleString()]}) AS "{f.name}"')
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+# Null-safe junk test of a token row at the default evaluation time.
+JUNK_SQL = (
+    f"coalesce(fdv < 10000 AND {AS_OF} - created_timestamp >= 3600, false)"
+    f" OR coalesce(internal_update_timestamp IS NULL AND {AS_OF} - created_timestamp >= 300, false)"
+    " OR coalesce(CASE WHEN fdv = 0 THEN NULL ELSE cur_liq_usd / fdv END < 3e-2, false)"
+    f" OR coalesce({AS_OF} - created_timestamp >= 172800, false)"
+)

@@ -140,3 +140,11 @@ REVIEW_PACKETS_SQL = """
 SELECT id, vip_priority_level, symbol, name, twitter, website, telegram, imgUrl, medium, reddit
 FROM staging_tokens ORDER BY vip_priority_level, id
 """
+
+CLASSIFIED_TOKENS_SQL = """
+WITH c AS (SELECT id, tier FROM (""" + TOKEN_CLASSES_SQL + """))
+SELECT t.* REPLACE (
+  CASE WHEN c.id IS NOT NULL THEN c.tier::DOUBLE ELSE t.priority_level END AS priority_level,
+  CASE WHEN c.id IS NOT NULL THEN 1772420400 ELSE t.internal_update_timestamp END AS internal_update_timestamp)
+FROM token_state t LEFT JOIN c ON c.id = t.id
+"""

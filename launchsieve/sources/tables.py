@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchsieve import schemas as S
+from launchsieve.functions import sql as _sql
 from launchsieve.functions.columns import nan_to_null
 
 
@@ -82,3 +83,14 @@ def clean_doubles(df: DataFrame) -> DataFrame:
 def empty(spark: SparkSession, ddl: str) -> DataFrame:
     """An empty frame with a declared schema."""
     return spark.createDataFrame([], S.struct_of(ddl))
+
+
+# SQL stating what the conform jobs return over the stored tables.
+CONFORMED_TOKEN_STATE_SQL = _sql.conform_sql("token_state", S.TOKEN_DDL)
+CONFORMED_SLIM_TOKENS_SQL = _sql.conform_sql("token_state", S.SLIM_TOKEN_DDL, {"marketCap": "fdv"})
+CONFORMED_SNAPSHOTS_SQL = _sql.conform_sql("snapshots", S.SNAPSHOT_DDL)
+CONFORMED_STAGING_SQL = _sql.conform_sql("staging_tokens", S.STAGING_DDL)
+CONFORMED_BLACKLIST_SQL = _sql.conform_sql("blacklist", S.BLACKLIST_DDL)
+CONFORMED_DELETE_LOGS_SQL = _sql.conform_sql("delete_logs", S.DELETE_LOG_DDL)
+CONFORMED_GOLDEN_SQL = _sql.conform_sql("golden_tokens", S.GOLDEN_DDL)
+CONFORMED_SILVER_SQL = _sql.conform_sql("silver_tokens", S.SILVER_DDL)
