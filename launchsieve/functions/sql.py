@@ -81,3 +81,11 @@ JUNK_SQL = (
     " OR coalesce(CASE WHEN fdv = 0 THEN NULL ELSE cur_liq_usd / fdv END < 3e-2, false)"
     f" OR coalesce({AS_OF} - created_timestamp >= 172800, false)"
 )
+
+
+def over_table(source_sql: str, statement: str, table: str = "token_state", alias: str = "_source") -> str:
+    """A statement written over ``table``, run over the rows of ``source_sql`` instead."""
+    body = statement.replace(table, alias).lstrip()
+    if body.startswith("WITH"):
+        return f"WITH {alias} AS ({source_sql}),\n" + body[len("WITH") :]
+    return f"WITH {alias} AS ({source_sql})\n" + body

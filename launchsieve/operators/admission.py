@@ -135,3 +135,22 @@ ADMITTED_SLIM_SQL = f"""
 WITH obs AS ({_sql.DISTINCT_SLIM_OBSERVATIONS_SQL})
 SELECT * FROM obs WHERE NOT coalesce(lp_burned_perc < 97, false)
 """
+
+BLACKLIST_EXCLUDED_SQL = f"""
+WITH obs AS ({_sql.DISTINCT_OBSERVATIONS_SQL}),
+bl AS (SELECT * FROM blacklist WHERE status = 'confirmed')
+SELECT * FROM obs o
+WHERE NOT EXISTS (SELECT 1 FROM bl WHERE bl.tokenAddress = o.tokenAddress)
+  AND NOT EXISTS (SELECT 1 FROM bl WHERE bl.adress = o.address)
+"""
+
+RULE_COUNTS_SQL = f"""
+WITH obs AS ({_sql.DISTINCT_OBSERVATIONS_SQL}),
+hits AS (SELECT {", ".join(f"({rule})::INT AS r{i}" for i, (_, rule) in enumerate(_sql.REJECT_RULES_SQL))} FROM obs),
+tot AS (SELECT *, {" + ".join(f"r{i}" for i in range(len(_sql.REJECT_RULES_SQL)))} AS n FROM hits)
+{" UNION ALL ".join(
+    f"SELECT {i + 1} AS rule_no, '{name}' AS rule, coalesce(sum(r{i}), 0)::BIGINT AS rejected, "
+    f"coalesce(sum(CASE WHEN n = 1 THEN r{i} ELSE 0 END), 0)::BIGINT AS only_rule FROM tot"
+    for i, (name, _) in enumerate(_sql.REJECT_RULES_SQL)
+)}
+"""

@@ -197,3 +197,18 @@ FROM (
 CUMULATIVE_GROWTH_SQL = f"""
 SELECT token_id, sum(pct_change) AS growth FROM ({SCORE_CHANGES_SQL}) GROUP BY token_id
 """
+
+BUILT_SNAPSHOTS_SQL = f"""
+WITH obs AS ({_sql.DISTINCT_OBSERVATIONS_SQL}),
+adm AS (SELECT * FROM obs WHERE NOT ({_sql.ANY_REJECT_SQL})),
+f AS (SELECT seq, id, observed_at, {_sql.FEATURES_SELECT_SQL} FROM adm)
+SELECT seq AS id, id AS token_id,
+       coalesce(liquidity_growth, 1e-1) AS liquidity_growth,
+       coalesce(volume_to_fdv_ratio, 1e-1) AS volume_to_fdv_ratio,
+       coalesce(buy_sell_ratio, 1) AS buy_sell_ratio,
+       coalesce(fdv_growth, 1e-1) AS fdv_growth,
+       coalesce(price_momentum, 1e-1) AS price_momentum,
+       coalesce({_sql.SCORE_OF_FEATURES_SQL}, 1e-1) AS composite_score,
+       observed_at AS created_timestamp, seq
+FROM f
+"""

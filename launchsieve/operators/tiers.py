@@ -148,3 +148,27 @@ SELECT t.* REPLACE (
   CASE WHEN c.id IS NOT NULL THEN 1772420400 ELSE t.internal_update_timestamp END AS internal_update_timestamp)
 FROM token_state t LEFT JOIN c ON c.id = t.id
 """
+
+STAGED_SQL = """
+SELECT * FROM staging_tokens
+UNION ALL
+SELECT * RENAME (priority_level AS vip_priority_level) FROM token_state
+WHERE priority_level IN (5e-1, 1, 2) AND id NOT IN (SELECT id FROM staging_tokens WHERE id IS NOT NULL)
+"""
+
+
+def _tier_views() -> tuple[str, str]:
+    from launchsieve.functions import sql
+    from launchsieve.operators import words
+
+    boosted = sql.over_table(CLASSIFIED_TOKENS_SQL, words.BOOSTED_TOKENS_SQL)
+    distribution = f"SELECT priority_level, count(*) AS n FROM ({boosted}) GROUP BY priority_level"
+    changes = f"""
+SELECT b.id, b.name, b.priority_level AS old_priority, a.priority_level AS new_priority
+FROM token_state b JOIN ({boosted}) a ON a.id = b.id
+WHERE b.priority_level IS DISTINCT FROM a.priority_level
+"""
+    return distribution, changes
+
+
+TIER_DISTRIBUTION_SQL, TIER_CHANGES_SQL = _tier_views()

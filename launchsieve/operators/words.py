@@ -108,3 +108,20 @@ FROM ({_sql.NAME_WORDS_OF_SQL.format(source="(SELECT * FROM token_state WHERE pr
 WHERE nbytes >= 3 AND word NOT IN ({_sql.STOP_WORDS_SQL})
 GROUP BY word HAVING count(*) > 1
 """
+
+MATCHED_TOKENS_SQL = f"""
+WITH shared AS ({SHARED_WORDS_SQL}),
+top AS (SELECT id, priority_level, lower(name) AS lname FROM token_state WHERE priority_level IN (1, 2) AND name IS NOT NULL)
+SELECT id, any_value(priority_level) AS priority_level, list_sort(list_distinct(list(word))) AS words
+FROM top JOIN shared ON contains(top.lname, shared.word)
+GROUP BY id
+"""
+
+BOOSTED_TOKENS_SQL = f"""
+WITH m AS ({MATCHED_TOKENS_SQL})
+SELECT t.* REPLACE (
+  CASE WHEN m.id IS NOT NULL THEN 5e-1 ELSE t.priority_level END AS priority_level,
+  CASE WHEN m.id IS NOT NULL THEN {_sql.AS_OF} ELSE t.internal_update_timestamp END AS internal_update_timestamp)
+FROM token_state t LEFT JOIN m ON m.id = t.id
+"""
+
