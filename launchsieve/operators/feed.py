@@ -214,3 +214,67 @@ def store_documents(records: DataFrame, max_rows: int = DEFAULTS.max_rows_per_do
         F.size("_recs").cast("int").alias("n_records"),
         doc.alias("doc"),
     )
+
+
+def _json_structure() -> str:
+    duck = {"string": "VARCHAR", "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "boolean": "BOOLEAN"}
+    parts = []
+    for f in PAIR_TYPE.fields:
+        if f.name == "links":
+            parts.append('"links": {"twitter": "VARCHAR", "website": "VARCHAR"}')
+        else:
+            parts.append(f'"{f.name}": "{duck[f.dataType.simpleString()]}"')
+    return '{"data": [{' + ", ".join(parts) + "}]}"
+
+
+_PAIR_COLUMNS_SQL = ", ".join(f'p."{f}" AS "{f}"' for f in S.PAIR_FIELDS)
+
+# SQL stating the feed jobs' results: good bodies are JSON objects whose data is an array.
+GOOD_BODIES_SQL = f"""
+SELECT response_id, fetched_at, json_transform(body, '{_json_structure()}').data AS data
+FROM pair_responses
+WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY'
+"""
+
+LANDED_PAIRS_SQL = f"""
+WITH el AS (
+  SELECT response_id, fetched_at, unnest(data) AS p, unnest(generate_series(0, len(data) - 1)) AS pos
+  FROM ({GOOD_BODIES_SQL}))
+SELECT response_id, fetched_at, pos::INT AS pos, {_PAIR_COLUMNS_SQL}
+FROM el WHERE p.id IS NOT NULL
+"""
+
+LAST_PAIRS_SQL = f"""
+SELECT response_id, fetched_at, (len(data) - 1)::INT AS pos, {_PAIR_COLUMNS_SQL}
+FROM (SELECT response_id, fetched_at, data, data[len(data)] AS p FROM ({GOOD_BODIES_SQL}) WHERE len(data) > 0)
+"""
+
+DISCOVERED_PAIRS_SQL = f"""
+SELECT * FROM ({LANDED_PAIRS_SQL})
+WHERE chainId = 1399811149 AND mint_authority = false AND freeze_authority = false
+"""
+
+NORMALIZED_PAIRS_SQL = f"""
+SELECT response_id, fetched_at, pos, id, NULL::DOUBLE AS volume, buys AS buys_count, sells AS sells_count,
+       address, marketCapUSD AS marketCap, name, symbol, liquidityUSD AS cur_liq_usd,
+       liquidityPoolBurnPercentage AS lp_burned_perc, top10HoldersSupplyPerc AS top_holders_perc,
+       nullif(links.twitter, '') AS twitter, nullif(links.website, '') AS website,
+       poolCreationBlockTimestamp AS created_timestamp
+FROM ({LANDED_PAIRS_SQL})
+"""
+
+BATCHED_PAIRS_SQL = f"""
+SELECT *, make_timestamp((floor(epoch_us(fetched_at) / 5000000) * 5000000)::BIGINT) AS batch_start
+FROM ({LANDED_PAIRS_SQL})
+"""
+
+FIRST_ARRIVALS_SQL = f"""
+SELECT batch_start, response_id, fetched_at, pos, {", ".join(f'"{f}"' for f in S.PAIR_FIELDS)}
+FROM ({BATCHED_PAIRS_SQL})
+QUALIFY row_number() OVER (PARTITION BY batch_start, id ORDER BY fetched_at, response_id, pos) = 1
+"""
+
+BATCH_COUNTS_SQL = f"""
+SELECT batch_start, count(*) AS pairs, count(DISTINCT id) AS kept, count(*) - count(DISTINCT id) AS dropped
+FROM ({BATCHED_PAIRS_SQL}) GROUP BY batch_start
+"""

@@ -29,6 +29,8 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.tz_convert(None) if v.tzinfo is not None else v
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, (np.integer,)):
