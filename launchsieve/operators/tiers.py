@@ -172,3 +172,45 @@ WHERE b.priority_level IS DISTINCT FROM a.priority_level
 
 
 TIER_DISTRIBUTION_SQL, TIER_CHANGES_SQL = _tier_views()
+
+
+def _live_top_tiers_sql() -> str:
+    from launchsieve.functions import sql
+    from launchsieve.operators import state
+
+    empty_state = "SELECT * FROM token_state WHERE false"
+    ingested = sql.over_table(empty_state, state.INGESTED_TOKENS_SQL)
+    ingested = sql.over_table("SELECT * FROM snapshots WHERE false", ingested, "snapshots", "_history")
+    classified = sql.over_table(ingested, CLASSIFIED_TOKENS_SQL, alias="_ingested")
+    return f"""
+SELECT id, name, priority_level, weighted_avg_composite_score, cumulative_composite_growth, fdv
+FROM ({classified}) WHERE priority_level IN (1, 2) ORDER BY priority_level, id
+"""
+
+
+LIVE_TOP_TIERS_SQL = _live_top_tiers_sql()
+
+
+def _shortlist_sql() -> tuple[str, str]:
+    from launchsieve.functions import sql
+    from launchsieve.operators import state, words
+
+    def shortlisted(tokens_sql: str) -> tuple[str, str]:
+        classified = sql.over_table(tokens_sql, CLASSIFIED_TOKENS_SQL, alias="_tokens")
+        boosted = sql.over_table(classified, words.BOOSTED_TOKENS_SQL, alias="_classified")
+        marked = f"""
+SELECT * REPLACE (
+  CASE WHEN priority_level IN (5e-1, 1, 2) THEN 5e0 ELSE priority_level END AS priority_level,
+  CASE WHEN priority_level IN (5e-1, 1, 2) THEN 1772420400 ELSE internal_update_timestamp END
+    AS internal_update_timestamp)
+FROM ({boosted})"""
+        staged = sql.over_table(boosted, STAGED_SQL, alias="_boosted")
+        return marked, staged
+
+    tokens_after, _ = shortlisted("SELECT * FROM token_state")
+    _, staged_after_ingest = shortlisted(state.INGESTED_TOKENS_SQL)
+    return tokens_after, staged_after_ingest
+
+
+# The token table after a shortlist, and the staging table after ingest plus shortlist.
+SHORTLISTED_TOKENS_SQL, SCREENED_STAGING_SQL = _shortlist_sql()
