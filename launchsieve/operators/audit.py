@@ -88,3 +88,29 @@ ORPHAN_SNAPSHOTS_SQL = """
 SELECT * FROM snapshots s
 WHERE token_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM token_state t WHERE t.id = s.token_id)
 """
+
+
+def _audit_sql() -> str:
+    parts = []
+    for name, (ddl, key, required) in TABLE_RULES.items():
+        checks = [("null_key", key, f'count_if("{key}" IS NULL)')]
+        checks += [("not_null", c, f'count_if("{c}" IS NULL)') for c in required]
+        if name == "blacklist":
+            checks.append(("enum", "status", "count_if(status IS NOT NULL AND status NOT IN ('pending', 'confirmed'))"))
+        for field in S.struct_of(ddl).fields:
+            if field.dataType.typeName() == "string" and (name, field.name) not in UNBOUNDED_TEXT:
+                checks.append(("too_long", field.name, f'count_if(length("{field.name}") > {MAX_VARCHAR})'))
+        for chk, col, expr in checks:
+            parts.append(f"SELECT '{name}' AS tbl, '{chk}' AS chk, '{col}' AS col, coalesce({expr}, 0)::BIGINT AS violations FROM {name}")
+        parts.append(
+            f"SELECT '{name}', 'duplicate_key', '{key}', coalesce(sum(n), 0)::BIGINT FROM "
+            f'(SELECT count(*) AS n FROM {name} WHERE "{key}" IS NOT NULL GROUP BY "{key}" HAVING count(*) > 1)'
+        )
+    parts.append(
+        "SELECT 'snapshots', 'orphan', 'token_id', count(*)::BIGINT FROM snapshots s "
+        "WHERE token_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM token_state t WHERE t.id = s.token_id)"
+    )
+    return "\nUNION ALL\n".join(parts)
+
+
+AUDIT_SQL = _audit_sql()

@@ -278,3 +278,19 @@ BATCH_COUNTS_SQL = f"""
 SELECT batch_start, count(*) AS pairs, count(DISTINCT id) AS kept, count(*) - count(DISTINCT id) AS dropped
 FROM ({BATCHED_PAIRS_SQL}) GROUP BY batch_start
 """
+
+FEED_REJECTS_SQL = f"""
+WITH bodies AS (
+  SELECT response_id, body,
+         CASE WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'malformed_body'
+              WHEN json_type(body, '$.data') IS NULL THEN 'no_data_field'
+              WHEN json_type(body, '$.data') = 'NULL' THEN 'null_data'
+              WHEN json_type(body, '$.data') <> 'ARRAY' THEN 'data_not_pair_array' END AS reason
+  FROM pair_responses),
+elements AS (
+  SELECT response_id, unnest(data) AS p, unnest(generate_series(0, len(data) - 1)) AS pos
+  FROM ({GOOD_BODIES_SQL}))
+SELECT response_id, NULL::INT AS pos, reason FROM bodies WHERE reason IS NOT NULL
+UNION ALL
+SELECT response_id, pos::INT, 'missing_id' FROM elements WHERE p.id IS NULL
+"""
