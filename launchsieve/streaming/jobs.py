@@ -41,9 +41,11 @@ def _watermark_seconds(progress: dict | None) -> float | None:
     return datetime.fromisoformat(mark.replace("Z", "+00:00")).timestamp()
 
 
-def _file_stream(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+def _file_stream(spark: SparkSession, path: str, ddl: str, files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over a table that is one file or a folder of files."""
     reader = spark.readStream.schema(S.struct_of(ddl))
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if not _Fs(spark, path).is_dir(path):
         # A file stream watches a folder; a one-character glob class selects exactly this file.
         path = f"{path[:-1]}[{path[-1]}]"
@@ -177,10 +179,10 @@ def feed_export(
     return out
 
 
-def observations_stream(spark: SparkSession, path: str) -> DataFrame:
+def observations_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     from launchsieve.sources.tables import clean_doubles
 
-    return clean_doubles(_file_stream(spark, path, S.OBSERVATION_DDL))
+    return clean_doubles(_file_stream(spark, path, S.OBSERVATION_DDL, files_per_trigger))
 
 
 def snapshots(
@@ -213,6 +215,7 @@ def ingest(
     root: str,
     delay_seconds: int = 600,
     t: Thresholds = DEFAULTS,
+    files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply the ingest job to each closed arrival window of the observation stream.
 
@@ -235,9 +238,16 @@ def ingest(
             return
         last = store.latest()
         prog = store.read("progress", last).first()
-        pending = spark.read.parquet(f"{root}/pending")
-        max_arrival = pending.agg(F.max(F.unix_seconds("arrived_at"))).first()[0]
         applied = prog["applied_through"]
+        # One summary row per landed micro-batch: micro-batches whose latest window is already
+        # applied are pruned by partition, so each step reads only rows it may still need.
+        landed = spark.read.parquet(f"{root}/landed")
+        max_arrival = landed.agg(F.max("max_arrival")).first()[0]
+        open_batches = landed if applied is None else landed.filter(F.col("max_b") > F.lit(applied))
+        first_open = open_batches.agg(F.min("batch")).first()[0]
+        if first_open is None:
+            return
+        pending = spark.read.parquet(f"{root}/pending").filter(F.col("batch") >= F.lit(first_open))
         todo = pending if applied is None else pending.filter(F.col("_b") > F.lit(applied))
         if not close_all:
             if max_arrival is None:
@@ -251,21 +261,26 @@ def ingest(
         store.commit(version, {"history": history_now, "tokens": tokens_now, "progress": new_prog})
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = replay.log_batches(batch, seconds)
+        tagged = replay.log_batches(batch, seconds).persist()
         # A replayed batch id lands a second attempt; its rows repeat seq values, which every
         # step downstream treats as one observation.
         tagged.write.parquet(attempt_path(f"{root}/pending/batch={batch_id}"))
+        summary = tagged.agg(
+            F.max("_b").alias("max_b"), F.max(F.unix_seconds("arrived_at")).alias("max_arrival")
+        )
+        summary.write.parquet(attempt_path(f"{root}/landed/batch={batch_id}"))
+        tagged.unpersist()
         apply_closed(batch_id + 1, close_all=False)
 
     query = (
-        observations_stream(spark, observations_path)
+        observations_stream(spark, observations_path, files_per_trigger)
         .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    if _Fs(spark, root).exists(f"{root}/pending"):
+    if _Fs(spark, root).exists(f"{root}/landed"):
         apply_closed(store.latest() + 1, close_all=True)
     return store.read("tokens"), store.read("history")
 

@@ -117,3 +117,34 @@ def test_segmented_backfill_equals_one_segment(spark):
     )
     assert len(parts_store.committed_versions()) > 1
     _tokens_equal(parts.toPandas(), whole.toPandas())
+
+
+def test_stream_ingest_over_several_micro_batches(spark):
+    import time
+
+    from launchsieve.streaming import jobs as streams
+
+    folder = data_dir("sf0.001")
+    obs = T.read_table(spark, folder, "observations")
+    src = tempfile.mkdtemp(prefix="obs-files-")
+    edges = obs.select(F.percentile_approx(F.unix_seconds("arrived_at"), [0.25, 0.5, 0.75])).first()[0]
+    bounds = [None, *edges, None]
+    for i in range(4):
+        part = obs
+        if bounds[i] is not None:
+            part = part.filter(F.unix_seconds("arrived_at") > bounds[i])
+        if bounds[i + 1] is not None:
+            part = part.filter(F.unix_seconds("arrived_at") <= bounds[i + 1])
+        part.coalesce(1).write.mode("append").parquet(src)
+        time.sleep(1.1)
+    root = tempfile.mkdtemp(prefix="stream-multi-")
+    streamed, _ = streams.ingest(
+        spark, src, T.tokens(spark, folder), T.snapshots(spark, folder), root, files_per_trigger=1
+    )
+    store = VersionedTables(spark, f"{root}/state")
+    assert len(store.committed_versions()) >= 4
+    log = replay.log_batches(T.observations(spark, folder), 5)
+    batch, _ = replay.backfill(
+        VersionedTables(spark, tempfile.mkdtemp(prefix="bf-")), T.tokens(spark, folder), T.snapshots(spark, folder), log, 5
+    )
+    _tokens_equal(streamed.toPandas(), batch.toPandas())
