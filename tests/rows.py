@@ -1,4 +1,7 @@
-"""Builders of small frames with declared schemas; unspecified columns are null."""
+"""Builders of small frames with declared schemas; unspecified columns are null.
+
+All ids, addresses and values built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

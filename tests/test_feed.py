@@ -49,6 +49,7 @@ def responses(spark, bodies):
 def test_land_feed_sets_bad_bodies_aside(spark):
     no_links = pair("c")
     del no_links["links"]
+    # Made-up response bodies for the test; some are deliberately broken.
     bodies = [
         (0, json.dumps({"data": [pair("a"), pair("b", name="Café")]})),
         (1, json.dumps({"data": [pair("b", name="Café")]}, ensure_ascii=False)),
