@@ -172,3 +172,29 @@ def test_rule_counts_match_rejects(spark):
     assert all(got[k] == (per_rule.get(k, 0), alone.get(k, 0)) for k in got)
     fr = catalog.feed_rejects(spark, folder).toPandas()
     assert set(fr["reason"]) <= {"malformed_body", "no_data_field", "null_data", "data_not_pair_array", "missing_id"}
+
+
+def test_store_documents_round_trip(spark):
+    import json
+
+    folder = data_dir("sf0.01")
+    docs = catalog.feed_to_store(spark, folder).collect()
+    got = defaultdict(list)
+    for r in sorted(docs, key=lambda r: (r["batch_start"], r["chunk"])):
+        recs = json.loads(r["doc"])["tokens"]
+        assert len(recs) == r["n_records"] <= 1000
+        assert all(list(rec) == S.SLIM_FIELDS for rec in recs)
+        got[r["batch_start"]].extend(recs)
+    records, _ = jobs.feed_records(T.conform(T.read_table(spark, folder, "pair_responses"), S.RESPONSE_DDL))
+    want = defaultdict(list)
+    for r in records.orderBy("batch_start", "fetched_at", "response_id", "pos").collect():
+        want[r["batch_start"]].append({f: r[f] for f in S.SLIM_FIELDS})
+    assert set(got) == set(want)
+    for b in want:
+        assert [x["id"] for x in got[b]] == [x["id"] for x in want[b]]
+        for a, e in zip(got[b], want[b]):
+            for f in S.SLIM_FIELDS:
+                if isinstance(e[f], float):
+                    assert math.isclose(a[f], e[f], rel_tol=1e-12)
+                else:
+                    assert a[f] == e[f], (f, a[f], e[f])
