@@ -75,10 +75,10 @@ def batch_of(ts_seconds, seconds: int):
 def calendar_of(log: DataFrame, carry: int | None = None) -> Calendar:
     """Batch starts and running maximum observation time, collected after a size check."""
     per_batch = log.groupBy("_b").agg(F.max("observed_at").alias("_m"))
-    n = per_batch.count()
-    if n > MAX_SEGMENT_BATCHES:
-        raise ValueError(f"{n} batches exceed one segment; replay the log in segments")
-    pdf = per_batch.toPandas().sort_values("_b")
+    pdf = per_batch.limit(MAX_SEGMENT_BATCHES + 1).toPandas()
+    if len(pdf) > MAX_SEGMENT_BATCHES:
+        raise ValueError("more batches than one segment holds; replay the log in segments")
+    pdf = pdf.sort_values("_b")
     starts = pdf["_b"].to_numpy(dtype="int64")
     maxima = pdf["_m"].to_numpy(dtype="float64")
     if carry is not None:
