@@ -107,10 +107,30 @@ def decay_weight(ts: Column, as_of: int | Column, rate: float = DEFAULTS.decay_p
     return F.exp(F.lit(-rate) * (as_of - ts).cast("double") / F.lit(3600.0))
 
 
+def _with_latest(history: DataFrame) -> DataFrame:
+    """Add each token's latest snapshot time (null token ids form their own group)."""
+    latest = history.groupBy(F.col("token_id").alias("_tid")).agg(F.max("created_timestamp").alias("_latest"))
+    joined = history.join(latest, history["token_id"].eqNullSafe(latest["_tid"]))
+    return joined.drop("_tid")
+
+
+def _relative_weight(rate: float) -> Column:
+    """exp(-rate * hours before the token's latest snapshot).
+
+    The ratio sum(s*w) / sum(w) is the same whether ages are measured from the
+    evaluation time or from the latest snapshot, but measured from the latest
+    snapshot one weight is always 1, so old histories cannot underflow to 0/0.
+    """
+    return decay_weight(F.col("created_timestamp"), F.col("_latest"), rate)
+
+
 def decayed_average(history: DataFrame, as_of: int, rate: float = DEFAULTS.decay_per_hour) -> DataFrame:
-    """Exponentially time-weighted mean score per token: sum(s*w) / sum(w)."""
-    w = decay_weight(F.col("created_timestamp"), as_of, rate)
-    return history.groupBy("token_id").agg(
+    """Exponentially time-weighted mean score per token: sum(s*w) / sum(w).
+
+    ``w = exp(-rate * age in hours at as_of)``; ``as_of`` cancels out of the ratio.
+    """
+    w = _relative_weight(rate)
+    return _with_latest(history).groupBy("token_id").agg(
         (F.sum(F.col("composite_score") * w) / F.sum(w)).alias("weighted_avg")
     )
 
@@ -143,13 +163,14 @@ def score_stats(history: DataFrame, as_of: int | str, rate: float = DEFAULTS.dec
     """Count, latest time, decayed average and growth per token, in one aggregation.
 
     ``as_of`` is epoch seconds, or the name of a history column holding each
-    token's own evaluation time.
+    token's own evaluation time; the average does not depend on it (see
+    ``decayed_average``), and it is kept in the signature for callers that
+    evaluate several tokens at different times.
     """
     extra = [as_of] if isinstance(as_of, str) else []
-    at = F.col(as_of) if isinstance(as_of, str) else F.lit(as_of)
-    w = decay_weight(F.col("created_timestamp"), at, rate)
+    w = _relative_weight(rate)
     return (
-        _lagged(history, extra)
+        _with_latest(_lagged(history, extra))
         .withColumn("pct_change", _pct_change())
         .groupBy("token_id")
         .agg(

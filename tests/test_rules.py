@@ -205,3 +205,13 @@ def test_live_top_tiers_counts_on_small_tables(spark):
     assert out.filter(~F.col("priority_level").isin(1.0, 2.0)).count() == 0
     ids = [r["id"] for r in out.collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_decayed_average_of_a_very_old_history(spark):
+    old = AS_OF - 400 * 86400
+    h = _history(spark, "t", [(0.2, old - 36000), (0.8, old)])
+    assert math.isclose(scoring.decayed_average(h, AS_OF).first()["weighted_avg"], 0.638635, abs_tol=1e-6)
+    tokens_df = frame(spark, S.TOKEN_DDL, [token(id="t")])
+    fresh = _history(spark, "t", [(0.5, old)] * 5 + [(0.5, AS_OF - 1)] * 5)
+    row = state.refresh_scores(tokens_df, fresh, AS_OF).first()
+    assert math.isclose(row["weighted_avg_composite_score"], 0.5)
