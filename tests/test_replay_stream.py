@@ -3,8 +3,8 @@
 import json
 import tempfile
 
-import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from launchsieve import catalog
@@ -25,8 +25,9 @@ def _tokens_equal(a: pd.DataFrame, b: pd.DataFrame):
     assert_same(a, b, ["id"])
 
 
-def test_replay_matches_batch_loop(spark):
-    folder = data_dir("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_replay_matches_batch_loop(spark, scale):
+    folder = data_dir(scale)
     tokens_df, history = T.tokens(spark, folder), T.snapshots(spark, folder)
     log = replay.log_batches(T.observations(spark, folder), 1800)
     cal = replay.calendar_of(log)
