@@ -83,15 +83,19 @@ def test_streams_equal_their_batch_jobs(spark):
     key = ["response_id", "pos"]
     assert landed.join(batch, key, "left_anti").count() == 0
 
-    dedup = catalog.stream_feed_dedup(spark, folder, tempfile.mkdtemp(prefix="dedup-"))
+    dedup_root = tempfile.mkdtemp(prefix="dedup-")
+    dedup = catalog.stream_feed_dedup(spark, folder, dedup_root)
     expected = catalog.dedup_first(spark, folder)
     assert_same(dedup.toPandas(), expected.toPandas(), ["batch_start", "id"])
+    assert_same(catalog.stream_feed_dedup(spark, folder, dedup_root).toPandas(), expected.toPandas(), ["batch_start", "id"])
 
-    docs = catalog.stream_feed_export(spark, folder, tempfile.mkdtemp(prefix="export-"))
+    export_root = tempfile.mkdtemp(prefix="export-")
     want = catalog.feed_to_store(spark, folder)
-    got = {(r["batch_start"], r["chunk"]): json.loads(r["doc"]) for r in docs.collect()}
     exp = {(r["batch_start"], r["chunk"]): json.loads(r["doc"]) for r in want.collect()}
-    assert got == exp
+    for _ in range(2):
+        docs = catalog.stream_feed_export(spark, folder, export_root).collect()
+        got = {(r["batch_start"], r["chunk"]): json.loads(r["doc"]) for r in docs}
+        assert len(docs) == len(got) and got == exp
 
     snaps = catalog.stream_snapshots(spark, folder, tempfile.mkdtemp(prefix="snaps-"))
     built = catalog.build_snapshots(spark, folder)
