@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from launchsieve import schemas as S
 from launchsieve.config import DEFAULTS, Thresholds
 from launchsieve.operators import admission, feed, scoring
-from launchsieve.plans import batch_jobs as jobs
 from launchsieve.plans import replay
 from launchsieve.sources.store import VersionedTables, _Fs, attempt_path
 
