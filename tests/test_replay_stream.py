@@ -153,3 +153,15 @@ def test_stream_ingest_over_several_micro_batches(spark):
         VersionedTables(spark, tempfile.mkdtemp(prefix="bf-")), T.tokens(spark, folder), T.snapshots(spark, folder), log, 5
     )
     _tokens_equal(streamed.toPandas(), batch.toPandas())
+
+
+def test_streamed_rejects_equal_batch_rejects(spark):
+    from launchsieve.streaming import jobs as streams
+
+    folder = data_dir("odd")
+    root = tempfile.mkdtemp(prefix="land-rejects-")
+    pairs, rejects = streams.land_pairs(spark, T.table_path(folder, "pair_responses"), root)
+    batch = catalog.feed_rejects(spark, folder)
+    key = ["response_id", "pos"]
+    assert_same(rejects.toPandas(), batch.toPandas(), key)
+    assert pairs.count() == catalog.land_pair_feed(spark, folder).count()
