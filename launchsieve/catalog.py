@@ -166,11 +166,14 @@ def purge(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("tokens")
 
 
-def delete_log_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """New deletion-log rows for a purge at the evaluation time; the log is written with them appended."""
+def delete_log_entries(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """New deletion-log rows for a purge at the evaluation time; the log is written with them appended.
+
+    Version 0 under ``root`` holds the new entries, version 1 the whole appended log.
+    """
     logs = T.conform(T.read_table(spark, folder, "delete_logs"), S.DELETE_LOG_DDL)
     entries = state.delete_log_entries(T.tokens(spark, folder), logs, DEFAULT_AS_OF)
-    store = VersionedTables(spark, run_folder(spark, "delete_log_entries"))
+    store = VersionedTables(spark, root or run_folder(spark, "delete_log_entries"))
     store.commit(0, {"entries": entries})
     written = store.read("entries")
     store.commit(1, {"delete_logs": logs.unionByName(written)})

@@ -198,3 +198,15 @@ def test_store_documents_round_trip(spark):
                     assert math.isclose(a[f], e[f], rel_tol=1e-12)
                 else:
                     assert a[f] == e[f], (f, a[f], e[f])
+
+
+def test_deletion_log_is_written_with_new_rows_appended(spark):
+    from launchsieve.sources.store import VersionedTables
+
+    folder = data_dir("odd")
+    root = tempfile.mkdtemp(prefix="delete-log-")
+    entries = catalog.delete_log_entries(spark, folder, root)
+    log = VersionedTables(spark, root).read("delete_logs", 1)
+    before = T.read_table(spark, folder, "delete_logs").count()
+    assert log.count() == before + entries.count()
+    assert log.join(entries.select("adress"), "adress").count() == entries.count()
