@@ -22,6 +22,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(least.withColumnRenamed("m", "b"))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one edge up, to a node that has none."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up * down > 0").isEmpty()
+
+
 def components(edges: DataFrame, scratch: Scratch, name: str = "components") -> DataFrame:
     """(node, component) of every node in ``edges`` (a, b); component is the smallest node reachable.
 
@@ -31,12 +38,9 @@ def components(edges: DataFrame, scratch: Scratch, name: str = "components") ->
     allowed; an empty table gives an empty result.
     """
     current = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    current, seen, step = scratch.store(current, f"{name}-0"), None, 0
-    while True:
-        mark = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if mark == seen or not mark[0]:
-            break
-        seen, step = mark, step + 1
+    current, step = scratch.store(current, f"{name}-0"), 0
+    while not _are_stars(current):
+        step += 1
         current = scratch.store(_small_star(_large_star(current)).distinct(), f"{name}-{step}")
         scratch.drop(f"{name}-{step - 1}")
     roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()

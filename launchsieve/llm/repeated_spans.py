@@ -108,7 +108,7 @@ def _rank(choose: Callable, length: int, buckets: int):
             if not ranks or not sum(map(len, ranks)):
                 continue
             ranks, owners, starts = map(np.concatenate, (ranks, owners, starts))
-            order = np.argsort(ranks)
+            order, unsorted = np.argsort(ranks), ranks
             ranks = ranks[order]
             first = np.concatenate([[True], ranks[1:] != ranks[:-1]])
             bucket = (ranks >> np.uint64(32)).astype(np.int64) * buckets >> 32
@@ -118,8 +118,8 @@ def _rank(choose: Callable, length: int, buckets: int):
                 some = np.flatnonzero(some)
                 ends = np.searchsorted(bucket[some], np.arange(buckets + 1))
                 for b in np.flatnonzero(np.diff(ends)):
-                    own = np.sort(order[some[ends[b] : ends[b + 1]]]) if known else order[some[ends[b] : ends[b + 1]]]
-                    sent = b"" if known else ranks[some[ends[b] : ends[b + 1]]].tobytes()
+                    own = np.sort(order[some[ends[b] : ends[b + 1]]])  # document order compresses better
+                    sent = b"" if known else unsorted[own].tobytes()
                     yield pa.record_batch(
                         [pa.array([b], pa.int32()), pa.array([known]), pa.array([sent], pa.binary()), pa.array([owners[own].tobytes()], pa.binary()), pa.array([starts[own].tobytes()], pa.binary())],
                         ["bucket", "known", "ranks", "owners", "starts"],
@@ -268,14 +268,20 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
         rows = rows.withColumn("part", (F.col("owner") % parts).cast("int")) if "part" not in rows.columns else rows
         schema = ", ".join(f"{c} {t}" for c, t in rows.dtypes) + f", {name} binary"
         out = rows.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(_attach(name, inner), schema)
-        return scratch.store(out, f"with-{name}")
+        out = scratch.store(out, f"with-{name}")
+        scratch.free_shuffles()
+        return out
 
     need = length - modulus + 1
     found = scratch.store(ties(texts, _sampled(modulus, need), need), "ties")
+    scratch.free_shuffles()
     marked = attach(texts, found, "ties", inner=True)
+    scratch.drop("ties")
     hits = attach(marked, ties(marked, _tied(length), length), "hits")
     asked = hits.mapInArrow(_ask(modulus, length, need, parts), _SENT).groupBy("bucket").applyInArrow(_asked(parts), _FOUND)
+    scratch.drop("with-ties")
     asked = attach(hits, asked, "asked")
+    scratch.drop("with-hits")
     edges = attach(asked, ties(asked, _edges(modulus, length), length), "edges")
     cut = edges.mapInArrow(_cut(length), "owner long, n_removed long, spans array<array<long>>, kept_sha256 string").dropDuplicates(["owner"])
     return docs.join(cut, "owner", "left").select(

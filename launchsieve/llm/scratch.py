@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from launchsieve.sources.store import run_folder
@@ -34,3 +36,8 @@ class Scratch:
                 path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
                 path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
                 self._made.remove(name)
+
+    def free_shuffles(self) -> None:
+        """Let Spark delete the shuffle files of finished steps now, not when the driver next collects garbage."""
+        gc.collect()
+        self.spark.sparkContext._jvm.System.gc()

@@ -23,9 +23,11 @@ from launchsieve.llm.graph import components
 from launchsieve.llm.scratch import Scratch
 from launchsieve.llm.textbytes import Slice, mix, shingles, slices, words
 
-CELL_BITS = 18
+CELL_BITS = 20
 PARTS = 16
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 1
+#: Entries on either side in a list that are tried before an entry is kept without trial.
+NEIGHBOURS = 32
 MEMBERS_PER_TASK = 512
 
 _COUNTS = "slice int, counts binary"
@@ -69,7 +71,7 @@ def _summarise(size: int):
                 )
         none = pa.nulls(PARTS, pa.int64())
         if cells.any():
-            blobs = [x.tobytes() for x in cells.reshape(PARTS, -1)]
+            blobs = [x.tobytes() for x in np.minimum(cells, 65535).astype(np.uint16).reshape(PARTS, -1)]
             yield pa.record_batch([none, none, none, pa.array(range(PARTS), pa.int32()), pa.array(blobs, pa.binary())], ["doc_id", "n_shingles", "set_id", "slice", "counts"])
 
     return run
@@ -80,8 +82,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for k, blob in zip(batch.column("slice").to_pylist(), batch.column("counts"), strict=True):
-            block = np.frombuffer(blob.as_buffer(), np.int64)
-            total[k] = total[k] + block if k in total else block.copy()
+            total[k] = total.get(k, np.int64(0)) + np.frombuffer(blob.as_buffer(), np.uint16)
     yield pa.record_batch([pa.array(total, pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], ["slice", "counts"])
 
 
@@ -123,6 +124,22 @@ def _index(size: int, percent: int, levels: np.ndarray):
     return run
 
 
+def _promising(token: np.ndarray, n: np.ndarray, pos: np.ndarray, percent: int) -> np.ndarray:
+    """Entries with a near neighbour in their list that sizes and positions do not rule out.
+
+    Entries of long lists and at either end of the batch stay, as they may have partners further off.
+    """
+    keep = np.zeros(len(token), bool)
+    keep[: NEIGHBOURS + 1] = keep[-NEIGHBOURS - 1 :] = True
+    for d in range(1, min(NEIGHBOURS + 2, len(token))):
+        same = token[d:] == token[:-d]
+        if d <= NEIGHBOURS:
+            same &= (100 + percent) * np.minimum(n[:-d] - pos[:-d], n[d:] - pos[d:]) >= percent * (n[:-d] + n[d:])
+        keep[:-d] |= same
+        keep[d:] |= same
+    return keep
+
+
 def _shared_lists(percent: int):
     """From entries sorted by token, size and set: those with a neighbour of a size that could link, each once."""
 
@@ -137,6 +154,7 @@ def _shared_lists(percent: int):
             near = (token[1:] == token[:-1]) & (100 * n[:-1] >= percent * n[1:])
             keep = np.concatenate([[joined], near]) | np.concatenate([near, [False]])
             held, joined = table.slice(len(token) - 1), bool(keep[-1])
+            keep &= _promising(token, n, table.column("pos").to_numpy(), percent)
             yield from table.slice(0, len(token) - 1).filter(pa.array(keep[:-1])).combine_chunks().to_batches()
         if held is not None and joined:
             yield from held.combine_chunks().to_batches()
