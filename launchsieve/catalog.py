@@ -103,7 +103,8 @@ def feed_to_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def admit(spark: SparkSession, folder: str) -> DataFrame:
-    return admission.admit(_distinct_obs(spark, folder))
+    # Rows that share seq are copies, so rejecting first leaves fewer rows to shuffle.
+    return admission.admit(T.observations(spark, folder)).dropDuplicates(["seq"])
 
 
 def admission_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +118,7 @@ def admission_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def admit_slim(spark: SparkSession, folder: str) -> DataFrame:
-    return admission.admit_slim(T.slim_observations(spark, folder).dropDuplicates(["seq"]))
+    return admission.admit_slim(T.slim_observations(spark, folder)).dropDuplicates(["seq"])
 
 
 def observation_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +130,7 @@ def composite_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.build_snapshots(admission.admit(_distinct_obs(spark, folder)))
+    return scoring.build_snapshots(admit(spark, folder))
 
 
 def blacklist_exclusion(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,14 @@ def _chunk_window(key: str) -> Window:
     return Window.partitionBy(key).orderBy(CHUNK)
 
 
+def _join_chunks(local: DataFrame, summary: DataFrame) -> DataFrame:
+    """Left join of a per-chunk summary (key, chunk, values); rows with a null key have one too."""
+    key = summary.columns[0]
+    named = summary.withColumnsRenamed({key: "_chunk_key", CHUNK: "_chunk_no"})
+    same = local[key].eqNullSafe(named["_chunk_key"]) & (local[CHUNK] == named["_chunk_no"])
+    return local.join(named, same, "left").drop("_chunk_key", "_chunk_no")
+
+
 def with_previous(
     df: DataFrame,
     key: str,
@@ -75,7 +83,7 @@ def with_previous(
     carry = tails.select(
         key, CHUNK, *[F.lag(f"_tail_{out}").over(cw).alias(f"_carry_{out}") for out in values]
     )
-    joined = local.join(carry, [key, CHUNK], "left")
+    joined = _join_chunks(local, carry)
     for out in values:
         joined = joined.withColumn(
             out, F.when(F.col(rn) == 1, F.col(f"_carry_{out}")).otherwise(F.col(out))
@@ -94,7 +102,7 @@ def with_running_max(
     before = _chunk_window(key).rowsBetween(Window.unboundedPreceding, -1)
     carry = maxima.select(key, CHUNK, F.max("_chunk_max").over(before).alias("_carry"))
     return (
-        local.join(carry, [key, CHUNK], "left")
+        _join_chunks(local, carry)
         .withColumn(out, F.greatest(F.col("_local_max"), F.col("_carry")))
         .drop("_local_max", "_carry", CHUNK)
     )
@@ -111,7 +119,7 @@ def with_position(
     before = _chunk_window(key).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(key, CHUNK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
-        local.join(offsets, [key, CHUNK], "left")
+        _join_chunks(local, offsets)
         .withColumn(out, (F.col("_local") + F.col("_offset")).cast("long"))
         .drop("_local", "_offset", CHUNK)
     )

@@ -222,10 +222,12 @@ def ingest(
     window the watermark (latest arrival minus ``delay_seconds``) has closed,
     in window order, onto the last committed state, and commits token table,
     history and progress together as version ``batch id``. A batch id that is
-    already committed is skipped. When the input ends, the remaining windows
-    are applied as one final version.
+    already committed is skipped. When the input ends, the windows still open are
+    applied to a result of their own: the resumable state only advances with the
+    watermark, so a later run with more input still finds its windows open.
     """
     store = VersionedTables(spark, f"{root}/state")
+    results = VersionedTables(spark, f"{root}/result")
     seconds = t.batch_seconds
     top = history.agg(F.max("id")).first()[0]
     id_base = 0 if top is None else int(top) + 1
@@ -233,7 +235,8 @@ def ingest(
         store.commit(0, {"history": history, "tokens": tokens_df, "progress": _progress(spark, None, None, None)})
 
     def apply_closed(version: int, close_all: bool) -> None:
-        if store.is_committed(version):
+        target = results if close_all else store
+        if target.is_committed(version):
             return
         last = store.latest()
         prog = store.read("progress", last).first()
@@ -257,7 +260,7 @@ def ingest(
             tokens_now, history_now, todo.drop("batch", "attempt"), seconds, id_base, prog["as_of"], t
         )
         new_prog = _progress(spark, applied if last_b is None else last_b, as_of, max_arrival)
-        store.commit(version, {"history": history_now, "tokens": tokens_now, "progress": new_prog})
+        target.commit(version, {"history": history_now, "tokens": tokens_now, "progress": new_prog})
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         tagged = replay.log_batches(batch, seconds).persist()
@@ -280,7 +283,11 @@ def ingest(
     )
     _run(query)
     if _Fs(spark, root).exists(f"{root}/landed"):
-        apply_closed(store.latest() + 1, close_all=True)
+        last = results.latest()
+        version = 0 if last is None else last + 1
+        apply_closed(version, close_all=True)
+        if results.is_committed(version):
+            return results.read("tokens", version), results.read("history", version)
     return store.read("tokens"), store.read("history")
 
 
