@@ -26,6 +26,9 @@ from launchsieve.llm.textbytes import rolling, slices, span_hash
 #: Text bytes per bucket of ranks and per part of documents.
 BUCKET_BYTES = 12_000_000
 
+#: Ranks that a task holds before it deals them to their buckets.
+SENT_AT_ONCE = 1_000_000
+
 _SENT = "bucket int, known boolean, ranks binary, owners binary, starts binary"
 _FOUND = "part int, owners binary, starts binary"
 
@@ -89,11 +92,29 @@ def _starts(column: pa.Array, k: int) -> np.ndarray:
 
 
 def _rank(choose: Callable, length: int, buckets: int):
-    """Sends the ranks of the chosen starts to their buckets, each rank of a batch once."""
+    """Sends the ranks of the chosen starts to their buckets, each rank at most twice at once."""
+
+    def deal(ranks: np.ndarray, owners: np.ndarray, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order, unsorted = np.argsort(ranks), ranks
+        ranks = ranks[order]
+        first = np.concatenate([[True], ranks[1:] != ranks[:-1]])
+        bucket = (ranks >> np.uint64(32)).astype(np.int64) * buckets >> 32
+        # The first of equal ranks stands for all; the second goes along so that the tie shows.
+        second = ~first & np.concatenate([[False], first[:-1]])
+        for known, some in ((False, first | second), (True, ~first & ~second)):
+            some = np.flatnonzero(some)
+            ends = np.searchsorted(bucket[some], np.arange(buckets + 1))
+            for b in np.flatnonzero(np.diff(ends)):
+                own = np.sort(order[some[ends[b] : ends[b + 1]]])  # document order compresses better
+                sent = b"" if known else unsorted[own].tobytes()
+                yield pa.record_batch(
+                    [pa.array([b], pa.int32()), pa.array([known]), pa.array([sent], pa.binary()), pa.array([owners[own].tobytes()], pa.binary()), pa.array([starts[own].tobytes()], pa.binary())],
+                    ["bucket", "known", "ranks", "owners", "starts"],
+                )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ranks, owners, starts = [], [], []
+            ranks, owners, starts, held = [], [], [], 0
             ids, stated = batch.column("owner").to_numpy(), [c for c in ("ties", "hits", "asked") if c in batch.schema.names]
             for part in slices(batch.column("text")):
                 chosen, sums = [], rolling(part.data)
@@ -105,25 +126,12 @@ def _rank(choose: Callable, length: int, buckets: int):
                 owners.append(np.repeat(ids[part.first : part.last], count))
                 at = at + np.repeat(part.offsets[:-1], count)
                 ranks.append(span_hash(sums, at, at + length))
-            if not ranks or not sum(map(len, ranks)):
-                continue
-            ranks, owners, starts = map(np.concatenate, (ranks, owners, starts))
-            order, unsorted = np.argsort(ranks), ranks
-            ranks = ranks[order]
-            first = np.concatenate([[True], ranks[1:] != ranks[:-1]])
-            bucket = (ranks >> np.uint64(32)).astype(np.int64) * buckets >> 32
-            # The first of equal ranks stands for all; the second goes along so that the tie shows.
-            second = ~first & np.concatenate([[False], first[:-1]])
-            for known, some in ((False, first | second), (True, ~first & ~second)):
-                some = np.flatnonzero(some)
-                ends = np.searchsorted(bucket[some], np.arange(buckets + 1))
-                for b in np.flatnonzero(np.diff(ends)):
-                    own = np.sort(order[some[ends[b] : ends[b + 1]]])  # document order compresses better
-                    sent = b"" if known else unsorted[own].tobytes()
-                    yield pa.record_batch(
-                        [pa.array([b], pa.int32()), pa.array([known]), pa.array([sent], pa.binary()), pa.array([owners[own].tobytes()], pa.binary()), pa.array([starts[own].tobytes()], pa.binary())],
-                        ["bucket", "known", "ranks", "owners", "starts"],
-                    )
+                held += len(at)
+                if held >= SENT_AT_ONCE:
+                    yield from deal(*map(np.concatenate, (ranks, owners, starts)))
+                    ranks, owners, starts, held = [], [], [], 0
+            if held:
+                yield from deal(*map(np.concatenate, (ranks, owners, starts)))
 
     return run
 
@@ -134,7 +142,7 @@ def _ask(modulus: int, length: int, need: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("owner").to_numpy()
-            for part in slices(batch.column("text"), 8 << 20):
+            for part in slices(batch.column("text")):
                 sums, sent = rolling(part.data), []
                 for k in range(part.first, part.last):
                     a, b = part.offsets[k - part.first : k - part.first + 2]
