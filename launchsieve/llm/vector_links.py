@@ -2,12 +2,14 @@
 
 Every vector is projected on many random directions. Two vectors with a high
 cosine fall into each other's window on nearly every projection, so the number of
-projections on which they collide, counted around each query vector, tells
-candidates apart; only pairs that reach a count calibrated for recall are
-verified with exact cosines. Sorted cells on the first projections bring the
-vectors of a window together. Tight groups collapse into balls beforehand: all
-members of a ball link with each other, so thousands of near copies cost one
-comparison each instead of one per pair.
+projections on which they collide, counted around each vector, tells candidates
+apart; only pairs that reach a count calibrated for recall are verified with exact
+cosines. Counting takes place among the vectors that share a cell on several
+further projections. There are as many such projections as keep the number of
+chance partners in a cell constant, and as many tables of cells as recall at the
+threshold asks for, so the work per vector grows far slower than their number.
+Tight groups collapse into balls beforehand: all members of a ball link with each
+other, so thousands of near copies cost one comparison each instead of one per pair.
 """
 
 from __future__ import annotations
@@ -16,26 +18,33 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchsieve.llm.graph import components
 from launchsieve.llm.scratch import Scratch
+from launchsieve.llm.textbytes import mix
 
 PROJECTIONS = 24
 #: Half the window in which two vectors collide, in standard deviations at the cosine asked for.
 WINDOW = 2.0
-#: Projections whose sorted cells bring vectors together, and half their wider window.
-DEALT, DEALT_WINDOW = 2, 3.2
+#: Width of a cell on each projection that brings vectors together, in the same unit.
+CELL = 4.5
+#: Chance partners that a vector should meet in a cell.
+PARTNERS = 50
+#: Share of the pairs at the threshold that must share a cell in some table.
+MET = 0.98
 #: Share of the pairs at the threshold that must reach the count of collisions.
 RECALL = 0.995
 #: Balls hold vectors within this cosine of their centre.
 BALL = 0.998
-QUERIES_PER_TASK = 4096
+#: Vectors of a cell that are compared at once; fuller cells are compared block by block.
+BLOCK = 2048
 _STEP = 0.04
 _SLACK = 1e-9
+#: Columns that hold the steps of eight projections each.
+_PACKED = [f"steps_{k}" for k in range(PROJECTIONS // 8)]
 
 
 def collisions_needed(recall: float = RECALL) -> int:
@@ -60,6 +69,10 @@ def _unit_rows(column: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarra
     return at[good], values / np.sqrt((values * values).sum(1))[:, None]
 
 
+def _vectors(column: pa.Array) -> np.ndarray:
+    return np.stack([np.frombuffer(x.as_buffer(), np.float64) for x in column])
+
+
 def _balls(dimensions: int):
     """Groups the vectors of a batch around centres; each row names its centre."""
 
@@ -92,76 +105,97 @@ def _directions(dimensions: int) -> np.ndarray:
     return np.random.default_rng(11).standard_normal((PROJECTIONS, dimensions))
 
 
-def _deal(dimensions: int, chord: float, largest: float):
-    """Each ball in the cell it lies in, and as a query in every cell its window meets."""
+def cell_tables(vectors: int, chord: float) -> tuple[int, int]:
+    """Projections per cell and number of tables for so many vectors, linked within ``chord``."""
+
+    def together(distance: float) -> float:
+        x = CELL * chord / distance
+        return math.erf(x / math.sqrt(2)) - math.sqrt(2 / math.pi) / x * (1 - math.exp(-x * x / 2))
+
+    depth = max(1, math.ceil(math.log(max(1, vectors / PARTNERS)) / -math.log(together(math.sqrt(2)))))
+    return depth, math.ceil(math.log(1 - MET) / math.log(1 - together(chord) ** depth))
+
+
+def _deal(dimensions: int, chord: float, depth: int, tables: int):
+    """Each ball once per table: its cell there, and its steps on the counted projections packed into longs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draw = np.random.default_rng(12)
+        lines = draw.standard_normal((tables, dimensions, depth))
+        shifts = draw.random((tables, depth))
+        odd = draw.integers(1, 1 << 62, (tables, depth), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         for batch in batches:
             if not batch.num_rows:
                 continue
-            unit = np.stack([np.frombuffer(x.as_buffer(), np.float64) for x in batch.column("unit")])
-            reach = DEALT_WINDOW * (chord + largest + batch.column("radius").to_numpy())
-            lines = unit @ _directions(dimensions)[:DEALT].T
-            width = 2 * DEALT_WINDOW * chord
-            cell = lambda values: np.floor(values / width).astype(np.int64)
-            key = lambda cells: sum(c * 1_000_003**k for k, c in enumerate(cells.T))
-            rows, keys, asks = [np.arange(len(unit))], [key(cell(lines))], [np.zeros(len(unit), bool)]
-            low, high = cell(lines - reach[:, None]), cell(lines + reach[:, None])
-            todo = [(np.arange(len(unit)), np.zeros((len(unit), 0), np.int64))]
-            for d in range(DEALT):
-                grown = []
-                for at, cells in todo:
-                    for step in range(int((high - low)[:, d].max()) + 1):
-                        some = low[at, d] + step <= high[at, d]
-                        grown.append((at[some], np.column_stack([cells[some], low[at[some], d] + step])))
-                todo = grown
-            for at, cells in todo:
-                rows.append(at)
-                keys.append(key(cells))
-                asks.append(np.ones(len(at), bool))
-            out = batch.take(pa.array(np.concatenate(rows)))
-            yield pa.record_batch([*out.columns, pa.array(np.concatenate(keys)), pa.array(np.concatenate(asks))], [*out.schema.names, "cell", "asks"])
+            unit = _vectors(batch.column("unit"))
+            steps = np.clip(np.round(unit @ _directions(dimensions).T / _STEP) + 128, 0, 255).astype(np.uint8)
+            packed = [pa.array(x) for x in np.ascontiguousarray(steps).view(np.int64).T]
+            for k in range(tables):
+                place = np.floor(unit @ lines[k] / (CELL * chord) + shifts[k]).astype(np.int64).view(np.uint64)
+                cell = mix((place * odd[k]).sum(1) + np.uint64(k)).view(np.int64)
+                yield pa.record_batch([pa.array(cell), batch.column("ball"), batch.column("radius"), *packed], ["cell", "ball", "radius", *_PACKED])
 
     return run
 
 
-def _match(dimensions: int, angle: float, chord: float):
-    """Counts collisions of a share of a cell's queries with the balls of the cell, and verifies those that pass."""
-    needed, directions = collisions_needed(), _directions(dimensions)
-
-    def steps(unit: np.ndarray) -> np.ndarray:
-        return np.clip(np.round(unit @ directions.T / _STEP) + 128, 0, 255).astype(np.uint8)
-
-    def match(base: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(base) and len(asked):
-            b, q = (np.stack([np.frombuffer(x, np.float64) for x in f["unit"]]) for f in (base, asked))
-            rb, rq = base["radius"].to_numpy(), asked["radius"].to_numpy()
-            lb, lq = np.ascontiguousarray(steps(b).T), steps(q)
-            wide = np.ceil(WINDOW * (chord + rq) / _STEP + 1).astype(np.uint8)
-            more = np.ceil(WINDOW * rb / _STEP).astype(np.uint8)
-            ids_b, ids_q, held = base["ball"].to_numpy(), asked["ball"].to_numpy(), base["members"].to_numpy()
-            for x in range(0, len(q), 64):
-                for y in range(0, len(b), 4096):
-                    reach = wide[x : x + 64, None] + more[None, y : y + 4096]
-                    count = np.zeros(reach.shape, np.uint8)
-                    for k in range(PROJECTIONS):
-                        one, two = lq[x : x + 64, k, None], lb[k, None, y : y + 4096]
-                        count += np.maximum(one, two) - np.minimum(one, two) <= reach
-                    i, j = np.nonzero(count >= needed)
-                    i, j = i + x, j + y
-                    other = ids_q[i] != ids_b[j]
-                    i, j = i[other], j[other]
-                    dot, slack = np.einsum("ij,ij->i", q[i], b[j]), rq[i] + rb[j]
-                    far = np.arccos(np.clip(dot, -1, 1))
-                    certain = np.where(slack == 0, dot >= np.cos(angle), far + slack <= angle - _SLACK)
-                    keep = certain | ((slack > 0) & (far - slack <= angle + _SLACK))
-                    i, j = i[keep], j[keep]
-                    out.append(pd.DataFrame({"ball": ids_q[i], "other": ids_b[j], "members": held[j], "certain": certain[keep]}))
-        none = pd.DataFrame({"ball": pd.Series(dtype="int64"), "other": pd.Series(dtype="int64"), "members": pd.Series(dtype="int64"), "certain": pd.Series(dtype="bool")})
-        return pd.concat(out) if out else none
-
-    return match
+def _collide(chord: float, largest: float):
+    """Pairs of a group (cell, low, high) that collide on enough projections; groups arrive whole, one after another."""
+    needed = collisions_needed()
+    widest = math.ceil(WINDOW * (chord + 2 * largest) / _STEP + 1)
+
+    def pairs(table: pa.Table, group: np.ndarray) -> Iterator[pa.RecordBatch]:
+        steps = np.stack([table.column(c).to_numpy() for c in _PACKED], 1).view(np.uint8)
+        order = np.lexsort((steps[:, 0], group))
+        steps, group = steps[order], group[order]
+        ball, radius, share, low, high = (table.column(c).to_numpy()[order] for c in ("ball", "radius", "share", "low", "high"))
+        at, ahead = np.arange(len(group)), 0
+        # Rows are sorted by the first projection, so a row is done once the next one lies outside its window.
+        while len(at):
+            ahead += 1
+            at = at[: np.searchsorted(at, len(group) - ahead)]
+            at = at[(group[at] == group[at + ahead]) & (steps[at + ahead, 0] - steps[at, 0] <= widest)]
+            i = at[(low[at] == high[at]) | (share[at] != share[at + ahead])]
+            one, two = steps[i], steps[i + ahead]
+            reach = np.ceil(WINDOW * (chord + radius[i] + radius[i + ahead]) / _STEP + 1)
+            i = i[(np.maximum(one, two) - np.minimum(one, two) <= reach.astype(np.uint8)[:, None]).sum(1) >= needed]
+            if len(i):
+                a, b = ball[i], ball[i + ahead]
+                yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch])
+            table = table if held is None else pa.concat_tables([held, table])
+            keys = np.stack([table.column(c).to_numpy().astype(np.int64) for c in ("cell", "low", "high")], 1)
+            group = np.concatenate([[0], np.cumsum((keys[1:] != keys[:-1]).any(1))])
+            whole = int(np.searchsorted(group, group[-1]))
+            yield from pairs(table.slice(0, whole), group[:whole])
+            held = table.slice(whole)
+        if held is not None:
+            yield from pairs(held, np.zeros(len(held), np.int64))
+
+    return run
+
+
+def _settle(angle: float):
+    """Exact check of two balls: certain if all their members link, dropped if none can."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            dot = np.einsum("ij,ij->i", _vectors(batch.column("x")), _vectors(batch.column("y")))
+            slack = batch.column("slack").to_numpy()
+            far = np.arccos(np.clip(dot, -1, 1))
+            certain = np.where(slack == 0, dot >= np.cos(angle), far + slack <= angle - _SLACK)
+            keep = certain | ((slack > 0) & (far - slack <= angle + _SLACK))
+            out = batch.select(["a", "b", "members_a", "members_b"]).append_column("certain", pa.array(certain))
+            yield out.filter(pa.array(keep))
+
+    return run
 
 
 def link_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
@@ -171,7 +205,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     is the smallest vec_id reachable over links, and kept marks it. Vectors that
     are null, zero, or hold null or non-finite components link with nothing.
     vec_id is taken to be unique; of repeated ids one row stays. An empty table
-    gives an empty result. Every link returned is verified; the windows may miss a
+    gives an empty result. Every link returned is verified; the cells and windows may miss a
     small share of the links near the threshold.
     """
     spark = vectors.sparkSession
@@ -184,18 +218,24 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     grouped = scratch.store(grouped, "members")
     sizes = grouped.groupBy("ball").agg(F.count("*").alias("members"), F.max("radius").alias("radius"))
     balls = grouped.where("vec_id = ball").select("ball", "unit").join(sizes, "ball").select("ball", "members", "radius", "unit")
-    schema = "ball long, members long, radius double, unit binary"
-    largest = float(grouped.agg(F.max("radius")).first()[0] or 0.0)
-    dealt = scratch.store(balls.mapInArrow(_deal(dimensions, chord, largest), f"{schema}, cell long, asks boolean"), "dealt")
-    shares = dealt.where("asks").groupBy("cell").agg(F.expr(f"cast(count(*) div {QUERIES_PER_TASK} as int)").alias("last"))
-    asked = dealt.where("asks").join(shares, "cell").withColumn("share", F.pmod(F.xxhash64("ball"), F.col("last") + 1).cast("int"))
-    base = dealt.where("not asks").join(shares, "cell").withColumn("share", F.explode(F.sequence(F.lit(0), "last")))
-    columns = ["cell", "share", "ball", "members", "radius", "unit"]
-    base, asked = (x.select(*columns).toDF(*columns).groupBy("cell", "share") for x in (base, asked))
-    pairs = base.cogroup(asked).applyInPandas(
-        _match(dimensions, angle, chord), "ball long, other long, members long, certain boolean"
-    )
-    pairs = scratch.store(pairs, "pairs")
+    balls = scratch.store(balls, "balls")
+    largest = float(balls.agg(F.max("radius")).first()[0] or 0.0)
+    depth, tables = cell_tables(balls.count(), chord)
+    packed = ", ".join(f"{c} long" for c in _PACKED)
+    dealt = balls.mapInArrow(_deal(dimensions, chord, depth, tables), f"cell long, ball long, radius double, {packed}")
+    full = dealt.groupBy("cell").count().where(F.col("count") > BLOCK).select("cell", F.expr(f"cast(count div {BLOCK} as int)").alias("last"))
+    full = scratch.store(full, "full-cells")
+    last = F.coalesce("last", F.lit(0))
+    dealt = dealt.join(full, "cell", "left").withColumn("share", F.pmod(F.xxhash64("ball"), last + 1).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    dealt = dealt.select("cell", F.least("share", "other").alias("low"), F.greatest("share", "other").alias("high"), "share", "ball", "radius", *_PACKED)
+    dealt = dealt.repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high")
+    near = scratch.store(dealt.mapInArrow(_collide(chord, largest), "a long, b long").distinct(), "near")
+    one, two = (balls.toDF(x, f"members_{x}", f"radius_{x}", unit) for x, unit in (("a", "x"), ("b", "y")))
+    near = near.join(one, "a").join(two, "b").withColumn("slack", F.col("radius_a") + F.col("radius_b"))
+    near = scratch.store(near.mapInArrow(_settle(angle), "a long, b long, members_a long, members_b long, certain boolean"), "settled")
+    pairs = near.select(F.col("a").alias("ball"), F.col("b").alias("other"), F.col("members_b").alias("members"), "certain")
+    pairs = pairs.unionByName(near.select(F.col("b").alias("ball"), F.col("a").alias("other"), F.col("members_a").alias("members"), "certain"))
     # Balls that link only in part are settled member by member.
     partly = pairs.where("not certain").select("ball", "other")
     one = grouped.select("ball", F.col("vec_id").alias("a"), F.col("unit").alias("x"))
