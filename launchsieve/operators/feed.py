@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from launchsieve import schemas as S
 from launchsieve.config import DEFAULTS, HOME_CHAIN_ID
@@ -12,19 +12,45 @@ from launchsieve.functions.columns import empty_to_null
 from launchsieve.functions.ordered import with_position
 
 PAIR_TYPE = S.struct_of(S.PAIR_DDL)
-BODY_TYPE = StructType([StructField("data", ArrayType(PAIR_TYPE), True)])
+BODY_TYPE = StructType([StructField("data", ArrayType(PAIR_TYPE), True), StructField("end", BooleanType(), True)])
 ARRIVAL_ORDER = ("fetched_at", "response_id", "pos")
 LANDED_COLUMNS = ["response_id", "fetched_at", "pos", *S.PAIR_FIELDS]
 REJECT_COLUMNS = ["response_id", "pos", "reason"]
 
 
+def _object_text(body: Column) -> Column:
+    """The body if it is one JSON object with nothing after it, else null.
+
+    The parser stops at the end of a value, so a closing mark put behind the body
+    shows whether the body itself ends there.
+    """
+    parts = F.from_json(F.concat(F.lit("["), body, F.lit(',"end"]')), "array<string>")
+    whole = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == "end") & body.rlike(r"^\s*\{")
+    return F.when(whole, F.get(parts, F.lit(0)))
+
+
+def _pair_elements(body: Column) -> Column:
+    """Typed elements of the body's ``data`` array; null if the body has none.
+
+    A body of well-formed pairs is parsed once. In any other, each element is
+    judged alone, so a bad one becomes a pair without an id and its neighbours stay.
+    """
+    typed = F.from_json(F.concat(F.lit("["), body, F.lit(',{"end":true}]')), ArrayType(BODY_TYPE))
+    well_formed = (F.size(typed) == 2) & F.get(typed, F.lit(1)).getField("end")
+    texts = F.from_json(_object_text(body), "data array<string>").getField("data")
+    return F.coalesce(
+        F.when(well_formed, F.get(typed, F.lit(0)).getField("data")),
+        F.transform(texts, lambda element: F.from_json(element, PAIR_TYPE)),
+    )
+
+
 def _body_reason(data: Column, body: Column) -> Column:
     """Why a body yields no pairs, or null for a good body.
 
     Only bodies whose ``data`` did not parse as an array of pairs reach the
     extra JSON checks, so good bodies are parsed once.
     """
-    keys = F.json_object_keys(body)
+    keys = F.json_object_keys(_object_text(body))
     why = (
         F.when(keys.isNull(), F.lit("malformed_body"))
         .when(~F.array_contains(keys, "data"), F.lit("no_data_field"))
@@ -37,15 +63,16 @@ def _body_reason(data: Column, body: Column) -> Column:
 def land_feed(responses: DataFrame) -> DataFrame:
     """One row per pair element or rejected body, from landed response bodies.
 
-    Bodies are parsed once with an explicit schema. Good pair rows have a null
+    Bodies are parsed with an explicit schema. Good pair rows have a null
     ``reason``; a bad body gives one row with its reason and null ``pos``; an
-    element without an id keeps its ``pos`` and gets reason ``missing_id``.
+    element without an id, or that is no object, keeps its ``pos`` and gets reason
+    ``missing_id``. Text after the body's closing brace makes it malformed.
     ``{"data": []}`` gives no row at all.
     """
     parsed = responses.select(
         "response_id",
         "fetched_at",
-        F.from_json("body", BODY_TYPE).getField("data").alias("_data"),
+        _pair_elements(F.col("body")).alias("_data"),
         "body",
     ).withColumn("_body_reason", _body_reason(F.col("_data"), F.col("body")))
     one_null = F.array(F.lit(None).cast(PAIR_TYPE))
@@ -83,7 +110,7 @@ def read_pairs(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def last_pair(responses: DataFrame) -> DataFrame:
     """The last element of each good, non-empty body (id-less elements count)."""
-    data = F.from_json("body", BODY_TYPE).getField("data")
+    data = _pair_elements(F.col("body"))
     with_data = responses.select("response_id", "fetched_at", data.alias("_data")).filter(
         F.size("_data") > 0
     )

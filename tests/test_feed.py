@@ -78,6 +78,34 @@ def test_land_feed_sets_bad_bodies_aside(spark):
     assert last == {0: 1, 1: 0, 7: 1}
 
 
+def test_each_element_and_the_end_of_a_body_are_judged(spark):
+    good = json.dumps(pair("a"))
+    # Made-up response bodies for the test; some are deliberately broken.
+    bodies = [
+        (0, f'{{"data": [{good}, 5]}}'),
+        (1, '{"data": [1, 2]}'),
+        (2, f'{{"data": [{good}]}} junk'),
+        (3, f'{{"data": [{good}]}}, {{"data": []}}'),
+        (4, f'[{{"data": [{good}]}}]'),
+        (5, f' {{"data": [null, {good}]}}\n'),
+        (6, '{"data": {"id": "a"}}'),
+    ]
+    pairs, rejects = feed.read_pairs(responses(spark, bodies))
+    assert sorted((r.response_id, r.pos, r.id, r.buys) for r in pairs.collect()) == [(0, 0, "a", 1), (5, 1, "a", 1)]
+    assert {(r.response_id, r.pos): r.reason for r in rejects.collect()} == {
+        (0, 1): "missing_id",
+        (1, 0): "missing_id",
+        (1, 1): "missing_id",
+        (2, None): "malformed_body",
+        (3, None): "malformed_body",
+        (4, None): "malformed_body",
+        (5, 0): "missing_id",
+        (6, None): "data_not_pair_array",
+    }
+    last = {r.response_id: (r.pos, r.id) for r in feed.last_pair(responses(spark, bodies)).collect()}
+    assert last == {0: (1, None), 1: (1, None), 5: (1, "a")}
+
+
 def test_discovery_filter_and_normalise(spark):
     bodies = [
         (
