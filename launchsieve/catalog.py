@@ -18,7 +18,7 @@ from launchsieve.operators import admission, audit, feed, insights, scoring, sta
 from launchsieve.plans import batch_jobs as jobs
 from launchsieve.plans import replay
 from launchsieve.sources import tables as T
-from launchsieve.sources.store import VersionedTables, run_folder, write_table
+from launchsieve.sources.store import Attempt, VersionedTables, run_folder, write_table
 
 DEDUP_COLUMNS = ["batch_start", "response_id", "fetched_at", "pos", *S.PAIR_FIELDS]
 
@@ -207,24 +207,39 @@ def cumulative_growth(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest jobs
 
 
-def _ingest(spark: SparkSession, folder: str, job: str, batch_id: int = 0) -> tuple[VersionedTables, DataFrame]:
-    store = VersionedTables(spark, run_folder(spark, job))
-    if not store.is_committed(batch_id):
-        new_tokens, new_history = jobs.ingest_batch(
-            T.tokens(spark, folder), T.snapshots(spark, folder), T.observations(spark, folder), DEFAULT_AS_OF
-        )
-        store.commit(batch_id, {"snapshots": new_history, "tokens": new_tokens})
-    return store, store.read("tokens", batch_id)
+def _ingest_into(
+    spark: SparkSession, folder: str, store: VersionedTables, batch_id: int
+) -> tuple[Attempt, DataFrame]:
+    """Ingest the folder's observations onto the state before ``batch_id``; the history is written, the tokens are not."""
+    before = store.latest(before=batch_id)
+    if before is None:
+        tokens_df, history = T.tokens(spark, folder), T.snapshots(spark, folder)
+    else:
+        tokens_df, history = store.read("tokens", before), store.read("snapshots", before)
+    attempt = store.attempt(batch_id)
+    new_tokens, _ = jobs.ingest_batch(
+        tokens_df, history, T.observations(spark, folder), DEFAULT_AS_OF, keep_history=lambda h: attempt.write("snapshots", h)
+    )
+    return attempt, new_tokens
+
 
+def ingest_batch(spark: SparkSession, folder: str, root: str | None = None, batch_id: int = 0) -> DataFrame:
+    """All observations as one batch onto the stored tables; token and history tables committed together.
 
-def ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """All observations as one batch onto the stored tables; token and history tables committed together."""
-    return _ingest(spark, folder, "ingest_batch")[1]
+    With a ``root``, the batch continues from the last batch committed there before
+    ``batch_id`` (the first one from the folder's tables), and a batch id already
+    committed is not run again.
+    """
+    store = VersionedTables(spark, root or run_folder(spark, "ingest_batch"))
+    if not store.is_committed(batch_id):
+        attempt, new_tokens = _ingest_into(spark, folder, store, batch_id)
+        attempt.write("tokens", new_tokens)
+        attempt.commit()
+    return store.read("tokens", batch_id)
 
 
 def state_changes(spark: SparkSession, folder: str) -> DataFrame:
-    _, after = _ingest(spark, folder, "state_changes")
-    return jobs.state_changes(T.tokens(spark, folder), after)
+    return jobs.state_changes(T.tokens(spark, folder), ingest_batch(spark, folder))
 
 
 def ingest_slim_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,24 +256,41 @@ def live_top_tiers(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.live_top_tiers(T.observations(spark, folder), DEFAULT_AS_OF)
 
 
-def backfill_ingest(spark: SparkSession, folder: str, batch_seconds: int = DEFAULTS.batch_seconds) -> DataFrame:
-    """Replay the observation log in epoch-aligned arrival batches onto the stored tables."""
+def backfill_ingest(
+    spark: SparkSession,
+    folder: str,
+    batch_seconds: int = DEFAULTS.batch_seconds,
+    root: str | None = None,
+    segment_batches: int = replay.MAX_SEGMENT_BATCHES,
+) -> DataFrame:
+    """Replay the observation log in epoch-aligned arrival batches onto the stored tables.
+
+    The state is committed after every ``segment_batches`` batches; a run stopped
+    under a given ``root`` continues there from the last commit.
+    """
     log = replay.log_batches(T.observations(spark, folder), batch_seconds)
-    store = VersionedTables(spark, run_folder(spark, "backfill_ingest"))
-    tokens_df, _ = replay.backfill(store, T.tokens(spark, folder), T.snapshots(spark, folder), log, batch_seconds)
+    store = VersionedTables(spark, root or run_folder(spark, "backfill_ingest"))
+    tokens_df, _ = replay.backfill(
+        store, T.tokens(spark, folder), T.snapshots(spark, folder), log, batch_seconds, segment_batches=segment_batches
+    )
     return tokens_df
 
 
-def feed_to_slim_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed records replayed batch by batch into the slim token table and four-column history."""
+def feed_to_slim_state(
+    spark: SparkSession, folder: str, root: str | None = None, segment_batches: int = replay.MAX_SEGMENT_BATCHES
+) -> DataFrame:
+    """Feed records replayed batch by batch into the slim token table and four-column history.
+
+    Commits and continues under ``root`` as ``backfill_ingest`` does.
+    """
     records, rejects = jobs.feed_records(_responses(spark, folder))
-    run = run_folder(spark, "feed_to_slim_state")
-    rejects.write.parquet(f"{run}/rejects")
+    run = root or run_folder(spark, "feed_to_slim_state")
+    VersionedTables(spark, f"{run}/rejects").commit(0, {"rejects": rejects})
     log = jobs.slim_log(records)
     slim = T.slim_tokens_from(T.tokens(spark, folder))
     hist = T.snapshots(spark, folder).select(*S.names_of(S.SLIM_SNAPSHOT_DDL))
     store = VersionedTables(spark, f"{run}/state")
-    tokens_df, _ = replay.backfill(store, slim, hist, log, DEFAULTS.batch_seconds, slim=True)
+    tokens_df, _ = replay.backfill(store, slim, hist, log, DEFAULTS.batch_seconds, slim=True, segment_batches=segment_batches)
     return tokens_df
 
 
@@ -306,17 +338,21 @@ def shortlist(spark: SparkSession, folder: str) -> DataFrame:
     return _versioned(spark, "shortlist", {"staging": new_staging, "tokens": marked}, "tokens")
 
 
-def screen_and_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest one batch, then shortlist; token, history and staging tables committed together."""
-    store = VersionedTables(spark, run_folder(spark, "screen_and_stage"))
-    ingested, history = jobs.ingest_batch(
-        T.tokens(spark, folder), T.snapshots(spark, folder), T.observations(spark, folder), DEFAULT_AS_OF
-    )
-    scratch = VersionedTables(spark, run_folder(spark, "screen_and_stage_ingest"))
-    scratch.commit(0, {"snapshots": history, "tokens": ingested})
-    marked, new_staging = jobs.shortlist(scratch.read("tokens"), T.staging(spark, folder), DEFAULT_AS_OF)
-    store.commit(0, {"snapshots": scratch.read("snapshots"), "staging": new_staging, "tokens": marked})
-    return store.read("staging")
+def screen_and_stage(spark: SparkSession, folder: str, root: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Ingest one batch, then shortlist; token, history and staging tables committed together.
+
+    Continues under ``root`` as ``ingest_batch`` does.
+    """
+    store = VersionedTables(spark, root or run_folder(spark, "screen_and_stage"))
+    if not store.is_committed(batch_id):
+        before = store.latest(before=batch_id)
+        staged = T.staging(spark, folder) if before is None else store.read("staging", before)
+        attempt, ingested = _ingest_into(spark, folder, store, batch_id)
+        marked, new_staging = jobs.shortlist(attempt.write("ingested", ingested), staged, DEFAULT_AS_OF)
+        attempt.write("staging", new_staging)
+        attempt.write("tokens", marked)
+        attempt.commit()
+    return store.read("staging", batch_id)
 
 
 def review_packets(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +32,13 @@ def ingest_batch(
     as_of: int,
     t: Thresholds = DEFAULTS,
     id_base: int | None = None,
+    keep_history: Callable[[DataFrame], DataFrame] = lambda history: history,
 ) -> tuple[DataFrame, DataFrame]:
     """Admit one batch, upsert tokens, append history, purge junk, rescore.
 
     Purge and rescore run even when nothing is admitted. Returns the new token
-    table and the new history (9 declared columns).
+    table and the new history (9 declared columns). ``keep_history`` may write the
+    new history and return the written table, which then serves the rescore.
     """
     admitted = admission.admit(obs, t)
     if id_base is None:
@@ -48,6 +52,7 @@ def ingest_batch(
     new_rows = scoring.build_snapshots(distinct, id_base).select(*S.SNAPSHOT_COLUMNS)
     grown = history.select(*S.SNAPSHOT_COLUMNS).unionByName(new_rows)
     kept_tokens, kept_history = state.purge(upserted, grown, as_of, t)
+    kept_history = keep_history(kept_history)
     return state.refresh_scores(kept_tokens, kept_history, as_of, t), kept_history
 
 

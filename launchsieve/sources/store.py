@@ -1,8 +1,9 @@
 """Shared work folders and versioned table sets with commit markers.
 
 Parquet has no transactional update, so every job writes a complete new version
-of the tables it changes under ``<root>/v<version>/<table>`` and then drops a
-``_COMMITTED`` marker in the version folder. Readers only see committed
+of the tables it changes under ``<root>/v<version>/<attempt>/<table>`` and then
+creates the one ``_COMMITTED`` marker of the version, which names the attempt; of
+two writers only one can create it. Readers only see committed
 versions; a version that was written but not committed is rewritten on retry,
 and a committed version is never written again, which makes replays of the
 same batch id no-ops. Paths being read are never overwritten.
@@ -13,6 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_COMMITTED"
@@ -57,8 +59,32 @@ class _Fs:
         p = self._Path(path)
         return bool(self.fs.exists(p) and self.fs.getFileStatus(p).isDirectory())
 
-    def touch(self, path: str) -> None:
-        self.fs.create(self._Path(path), False).close()
+    def create_once(self, path: str, text: str) -> bool:
+        """Write a small file unless a written one exists; False if it does.
+
+        An empty file is what a writer leaves that died while writing, so it is replaced.
+        """
+        p = self._Path(path)
+        if self.read_text(path):
+            return False
+        try:
+            out = self.fs.create(p, self.exists(path))
+        except Py4JJavaError:
+            if self.exists(path):
+                return False
+            raise
+        out.writeUTF(text)
+        out.close()
+        return True
+
+    def read_text(self, path: str) -> str | None:
+        p = self._Path(path)
+        if not self.fs.exists(p) or not self.fs.getFileStatus(p).getLen():
+            return None
+        source = self.fs.open(p)
+        text = source.readUTF()
+        source.close()
+        return text
 
     def children(self, path: str) -> list[str]:
         p = self._Path(path)
@@ -67,6 +93,23 @@ class _Fs:
         return [s.getPath().getName() for s in self.fs.listStatus(p)]
 
 
+class Attempt:
+    """Tables written for one version, which readers see once ``commit`` has succeeded."""
+
+    def __init__(self, store: VersionedTables, version: int):
+        self._store = store
+        self._name = uuid.uuid4().hex[:12]
+        self._folder = store._vdir(version)
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table and return it read back."""
+        return write_table(df, f"{self._folder}/{self._name}/{name}")
+
+    def commit(self) -> bool:
+        """Make this attempt the version's result; False if another attempt already is."""
+        return self._store._fs.create_once(f"{self._folder}/{MARKER}", self._name)
+
+
 class VersionedTables:
     """A set of tables committed together per version (a batch id)."""
 
@@ -79,8 +122,7 @@ class VersionedTables:
         return f"{self.root}/v{version:012d}"
 
     def _attempt(self, version: int) -> str | None:
-        marks = sorted(n for n in self._fs.children(self._vdir(version)) if n.startswith(MARKER + "-"))
-        return marks[0][len(MARKER) + 1 :] if marks else None
+        return self._fs.read_text(f"{self._vdir(version)}/{MARKER}")
 
     def is_committed(self, version: int) -> bool:
         return self._attempt(version) is not None
@@ -94,8 +136,9 @@ class VersionedTables:
                     out.append(v)
         return sorted(out)
 
-    def latest(self) -> int | None:
-        versions = self.committed_versions()
+    def latest(self, before: int | None = None) -> int | None:
+        """The newest committed version, or the newest one below ``before``."""
+        versions = [v for v in self.committed_versions() if before is None or v < before]
         return versions[-1] if versions else None
 
     def commit(self, version: int, tables: dict[str, DataFrame]) -> bool:
@@ -105,12 +148,14 @@ class VersionedTables:
         """
         if self.is_committed(version):
             return False
-        attempt = uuid.uuid4().hex[:12]
-        adir = f"{self._vdir(version)}/{attempt}"
+        attempt = self.attempt(version)
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{adir}/{name}")
-        self._fs.touch(f"{self._vdir(version)}/{MARKER}-{attempt}")
-        return True
+            attempt.write(name, df)
+        return attempt.commit()
+
+    def attempt(self, version: int) -> Attempt:
+        """A new attempt at a version, for jobs that read back one of its tables to build the next."""
+        return Attempt(self, version)
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         version = self.latest() if version is None else version
