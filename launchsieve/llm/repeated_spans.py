@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ BUCKET_BYTES = 12_000_000
 #: Ranks that a task holds before it deals them to their buckets.
 SENT_AT_ONCE = 1_000_000
 
+#: Rounds in which the edges' buckets are sorted; each round's ranks leave the disk before the next.
+ROUNDS = 2
+
 _SENT = "bucket int, known boolean, ranks binary, owners binary, starts binary"
 _FOUND = "part int, owners binary, starts binary"
 
@@ -91,8 +95,11 @@ def _starts(column: pa.Array, k: int) -> np.ndarray:
     return np.frombuffer(column[k].as_buffer(), np.uint32).astype(np.int64)
 
 
-def _rank(choose: Callable, length: int, buckets: int):
-    """Sends the ranks of the chosen starts to their buckets, each rank at most twice at once."""
+def _rank(choose: Callable, length: int, buckets: int, turn: int, turns: int):
+    """Sends the ranks of the chosen starts to their buckets, each rank at most twice at once.
+
+    Of several turns, each serves an equal range of the ranks.
+    """
 
     def deal(ranks: np.ndarray, owners: np.ndarray, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
         order, unsorted = np.argsort(ranks), ranks
@@ -126,7 +133,10 @@ def _rank(choose: Callable, length: int, buckets: int):
                 owners.append(np.repeat(ids[part.first : part.last], count))
                 at = at + np.repeat(part.offsets[:-1], count)
                 ranks.append(span_hash(sums, at, at + length))
-                held += len(at)
+                if turns > 1:
+                    due = (ranks[-1] >> np.uint64(32)).astype(np.int64) * turns >> 32 == turn
+                    ranks[-1], owners[-1], starts[-1] = ranks[-1][due], owners[-1][due], starts[-1][due]
+                held += len(ranks[-1])
                 if held >= SENT_AT_ONCE:
                     yield from deal(*map(np.concatenate, (ranks, owners, starts)))
                     ranks, owners, starts, held = [], [], [], 0
@@ -269,14 +279,16 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     size = int(docs.agg(F.sum("n_bytes")).first()[0] or 0)
     parts = max(16, size // BUCKET_BYTES)
 
-    def ties(rows: DataFrame, choose: Callable, need: int) -> DataFrame:
-        return rows.mapInArrow(_rank(choose, need, parts), _SENT).groupBy("bucket").applyInArrow(_ties(parts), _FOUND)
+    def ties(rows: DataFrame, choose: Callable, need: int, turn: int = 0, turns: int = 1) -> DataFrame:
+        return rows.mapInArrow(_rank(choose, need, parts, turn, turns), _SENT).groupBy("bucket").applyInArrow(_ties(parts), _FOUND)
 
-    def attach(rows: DataFrame, found: DataFrame, name: str, inner: bool = False) -> DataFrame:
+    def joined(rows: DataFrame, found: DataFrame, name: str, inner: bool = False) -> DataFrame:
         rows = rows.withColumn("part", (F.col("owner") % parts).cast("int")) if "part" not in rows.columns else rows
         schema = ", ".join(f"{c} {t}" for c, t in rows.dtypes) + f", {name} binary"
-        out = rows.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(_attach(name, inner), schema)
-        out = scratch.store(out, f"with-{name}")
+        return rows.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(_attach(name, inner), schema)
+
+    def attach(rows: DataFrame, found: DataFrame, name: str, inner: bool = False) -> DataFrame:
+        out = scratch.store(joined(rows, found, name, inner), f"with-{name}")
         scratch.free_shuffles()
         return out
 
@@ -290,8 +302,15 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     scratch.drop("with-ties")
     asked = attach(hits, asked, "asked")
     scratch.drop("with-hits")
-    edges = attach(asked, ties(asked, _edges(modulus, length), length), "edges")
-    cut = edges.mapInArrow(_cut(length), "owner long, n_removed long, spans array<array<long>>, kept_sha256 string").dropDuplicates(["owner"])
+    open_ends = []
+    for turn in range(ROUNDS):
+        open_ends.append(scratch.store(ties(asked, _edges(modulus, length), length, turn, ROUNDS), f"edges-{turn}"))
+        scratch.free_shuffles()
+    edges = joined(asked.select("owner", "text", "part", "hits"), reduce(DataFrame.unionByName, open_ends), "edges")
+    cut = edges.mapInArrow(_cut(length), "owner long, n_removed long, spans array<array<long>>, kept_sha256 string")
+    cut = scratch.store(cut.dropDuplicates(["owner"]), "cut")
+    scratch.drop("with-asked")
+    scratch.free_shuffles()
     return docs.join(cut, "owner", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("spans", F.array().cast("array<array<long>>")).alias("spans"), F.coalesce("kept_sha256", "whole").alias("kept_sha256"),
