@@ -10,6 +10,7 @@ from launchsieve.llm.language import identify_languages
 from launchsieve.llm.licenses import license_report
 from launchsieve.llm.mixing import mix_report, word_count
 from launchsieve.llm.packing import pack
+from launchsieve.llm.pages import main_texts
 from launchsieve.llm.repeated_spans import repeated_spans
 from launchsieve.llm.secrets import secret_report
 from launchsieve.llm.shingle_join import shingle_join
@@ -81,3 +82,8 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials found in every document."""
     return secret_report(_documents(spark, folder))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_texts(spark.read.parquet(f"{folder}/pages.parquet"))
