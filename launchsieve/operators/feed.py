@@ -37,11 +37,15 @@ def _pair_elements(body: Column) -> Column:
     """
     typed = F.from_json(F.concat(F.lit("["), body, F.lit(',{"end":true}]')), ArrayType(BODY_TYPE))
     well_formed = (F.size(typed) == 2) & F.get(typed, F.lit(1)).getField("end")
-    texts = F.from_json(_object_text(body), "data array<string>").getField("data")
-    return F.coalesce(
-        F.when(well_formed, F.get(typed, F.lit(0)).getField("data")),
-        F.transform(texts, lambda element: F.from_json(element, PAIR_TYPE)),
-    )
+    whole = _object_text(body)
+    texts = F.from_json(whole, "data array<string>").getField("data")
+    kinds = F.transform(F.from_json(whole, "data array<variant>").getField("data"), F.schema_of_variant)
+
+    def pair(text: Column, place: Column) -> Column:
+        # A string that holds an object's text reads like that object, but is none.
+        return F.when(F.get(kinds, place).startswith("OBJECT"), F.from_json(text, PAIR_TYPE))
+
+    return F.coalesce(F.when(well_formed, F.get(typed, F.lit(0)).getField("data")), F.transform(texts, pair))
 
 
 def _body_reason(data: Column, body: Column) -> Column:

@@ -51,6 +51,9 @@ class _Fs:
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self.fs = self._Path(path).getFileSystem(conf)
+        self._files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self.fs.getUri(), conf)
+        option = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+        self._no_options = spark.sparkContext._gateway.new_array(option, 0)
 
     def exists(self, path: str) -> bool:
         return bool(self.fs.exists(self._Path(path)))
@@ -60,21 +63,25 @@ class _Fs:
         return bool(self.fs.exists(p) and self.fs.getFileStatus(p).isDirectory())
 
     def create_once(self, path: str, text: str) -> bool:
-        """Write a small file unless a written one exists; False if it does.
+        """Make a small file with this text appear at once; False if the path exists.
 
-        An empty file is what a writer leaves that died while writing, so it is replaced.
+        The text goes to a file of its own first, which then takes the path's name
+        unless something has it, so no reader or writer ever meets half a file.
         """
-        p = self._Path(path)
-        if self.read_text(path):
+        if self.exists(path):
             return False
+        folder, _, name = path.rpartition("/")
+        draft = self._Path(f"{folder}/.{name}-{uuid.uuid4().hex[:12]}")
+        out = self.fs.create(draft, False)
+        out.writeUTF(text)
+        out.close()
         try:
-            out = self.fs.create(p, self.exists(path))
+            self._files.rename(draft, self._Path(path), self._no_options)
         except Py4JJavaError:
+            self.fs.delete(draft, False)
             if self.exists(path):
                 return False
             raise
-        out.writeUTF(text)
-        out.close()
         return True
 
     def read_text(self, path: str) -> str | None:
@@ -165,6 +172,16 @@ class VersionedTables:
         return self.spark.read.parquet(f"{self._vdir(version)}/{attempt}/{name}")
 
 
+class TableLog(VersionedTables):
+    """Tables that only grow: every version adds its rows, and a reader sees those of all committed versions."""
+
+    def read_all(self, name: str, through: int | None = None) -> DataFrame | None:
+        """Rows of all versions up to ``through``, or None if there is no version."""
+        versions = [v for v in self.committed_versions() if through is None or v <= through]
+        paths = [f"{self._vdir(v)}/{self._attempt(v)}/{name}" for v in versions]
+        return self.spark.read.parquet(*paths) if paths else None
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a table to a new path and return it read back, cutting the lineage."""
     df.write.mode("errorifexists").parquet(path)

@@ -13,6 +13,8 @@ with the batch operators, so the final result covers every window once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,24 +22,11 @@ from launchsieve import schemas as S
 from launchsieve.config import DEFAULTS, Thresholds
 from launchsieve.operators import admission, feed, scoring
 from launchsieve.plans import replay
-from launchsieve.sources.store import VersionedTables, _Fs, attempt_path
+from launchsieve.sources.store import TableLog, VersionedTables, _Fs, attempt_path
 
 
-def _run(query) -> dict | None:
+def _run(query) -> None:
     query.awaitTermination()
-    return query.lastProgress
-
-
-def _watermark_seconds(progress: dict | None) -> float | None:
-    """Final event-time watermark of a finished query, in epoch seconds."""
-    if not progress:
-        return None
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    from datetime import datetime
-
-    return datetime.fromisoformat(mark.replace("Z", "+00:00")).timestamp()
 
 
 def _file_stream(spark: SparkSession, path: str, ddl: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -91,91 +80,108 @@ def _first_arrivals_stream(pairs: DataFrame, seconds: int, delay: str) -> DataFr
     )
 
 
-def _closing_windows(
-    spark: SparkSession, responses_path: str, watermark: float | None, seconds: int, filtered: bool
-) -> DataFrame:
-    """First arrivals of the windows the watermark had not closed when the input ended."""
-    pairs = feed.pairs_of(feed.land_feed(spark.read.schema(S.struct_of(S.RESPONSE_DDL)).parquet(responses_path)))
-    if filtered:
-        pairs = feed.discovery_filter(pairs)
-    batched = feed.assign_batches(pairs, seconds)
-    if watermark is not None:
-        cutoff = F.timestamp_seconds(F.lit(int(watermark // seconds * seconds)))
-        batched = batched.filter(F.col("batch_start") >= cutoff)
-    return feed.dedup_first(batched)
+class WindowLog:
+    """Rows of closed windows, each window on disk once however often the job is stopped and run.
 
+    A micro-batch is a version under twice its id, and the end of a run is the
+    version after its last micro-batch. Each version keeps the start of the latest
+    window that was closed by then; what the stream gives for such a window later
+    was late and is dropped, and a version that exists is not written again.
+    """
 
-def feed_dedup(
-    spark: SparkSession, responses_path: str, root: str, delay: str = "10 seconds", t: Thresholds = DEFAULTS
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._log = TableLog(spark, root)
+
+    def _closed(self, version: int) -> int | None:
+        """Epoch microseconds of the latest closed window before a version."""
+        before = self._log.latest(before=version)
+        return None if before is None else self._log.read("closed", before).first()[0]
+
+    def _deliver(self, version: int, rows: Callable[[int | None], DataFrame], last: Callable[[DataFrame], DataFrame]) -> None:
+        if self._log.is_committed(version):
+            return
+        closed = self._closed(version)
+        attempt = self._log.attempt(version)
+        written = attempt.write("rows", rows(closed))
+        latest = last(written).agg(F.max(F.unix_micros("batch_start"))).first()[0]
+        latest = max((c for c in (closed, latest) if c is not None), default=None)
+        attempt.write("closed", self._spark.createDataFrame([(latest,)], "through bigint"))
+        attempt.commit()
+
+    def micro_batch(self, rows: DataFrame, batch_id: int, finish: Callable[[DataFrame], DataFrame]) -> None:
+        """Deliver the windows that the watermark closed in a micro-batch."""
+        rows = rows.persist()  # a second evaluation would run the stream's state again
+        self._deliver(2 * batch_id, lambda closed: finish(_after(rows, closed)), lambda written: written)
+        rows.unpersist()
+
+    def end_of_input(self, pairs: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> None:
+        """Deliver the windows of ``pairs``, all of the input, that are still open."""
+        done = self._log.latest()
+        version = 1 if done is None else done + 1 - done % 2
+        if done is None or done % 2 == 0:
+            self._deliver(version, lambda closed: finish(feed.dedup_first(_after(pairs, closed))), lambda _: pairs)
+
+    def rows(self) -> DataFrame:
+        return self._log.read_all("rows")
+
+
+def _after(batched: DataFrame, closed: int | None) -> DataFrame:
+    return batched if closed is None else batched.filter(F.unix_micros("batch_start") > closed)
+
+
+def _deliver_windows(
+    spark: SparkSession,
+    responses_path: str,
+    root: str,
+    delay: str,
+    t: Thresholds,
+    keep: Callable[[DataFrame], DataFrame],
+    finish: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """First arrival per id in each window, emitted once per window as the watermark closes it."""
-    pairs = feed.pairs_of(feed.land_feed(responses_stream(spark, responses_path)))
-    firsts = _first_arrivals_stream(pairs, t.batch_seconds, delay)
+    """First arrivals of every closed window through ``finish``; the end of the input closes all windows."""
+    windows = WindowLog(spark, f"{root}/windows")
+    pairs = keep(feed.pairs_of(feed.land_feed(responses_stream(spark, responses_path))))
     query = (
-        firsts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{root}/windows")
+        _first_arrivals_stream(pairs, t.batch_seconds, delay)
+        .writeStream.outputMode("append")
+        .foreachBatch(lambda rows, batch_id: windows.micro_batch(rows, batch_id, finish))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    mark = _watermark_seconds(_run(query))
-    emitted = spark.read.parquet(f"{root}/windows")
-    closing = _closing_windows(spark, responses_path, mark, t.batch_seconds, filtered=False).join(
-        emitted.select("batch_start").distinct(), "batch_start", "left_anti"
-    )
-    closing_path = attempt_path(f"{root}/closing")
-    closing.write.parquet(closing_path)
+    _run(query)
+    landed = feed.land_feed(spark.read.schema(S.struct_of(S.RESPONSE_DDL)).parquet(responses_path))
+    windows.end_of_input(feed.assign_batches(keep(feed.pairs_of(landed)), t.batch_seconds), finish)
+    return windows.rows()
+
+
+def feed_dedup(
+    spark: SparkSession, responses_path: str, root: str, delay: str = "10 seconds", t: Thresholds = DEFAULTS
+) -> DataFrame:
+    """First arrival per id in each window, delivered once per window as the watermark closes it."""
     cols = ["batch_start", *feed.LANDED_COLUMNS]
-    return emitted.select(*cols).unionByName(spark.read.parquet(closing_path).select(*cols))
+    return _deliver_windows(spark, responses_path, root, delay, t, lambda pairs: pairs, lambda firsts: firsts.select(*cols))
 
 
 def feed_export(
     spark: SparkSession, responses_path: str, root: str, delay: str = "10 seconds", t: Thresholds = DEFAULTS
 ) -> DataFrame:
-    """Store documents per closed window, written once per micro-batch id; rejects quarantined."""
-    landed = feed.land_feed(responses_stream(spark, responses_path))
+    """Store documents per closed window, each written once; rejects quarantined."""
     rejects_query = (
-        feed.rejects_of(landed)
+        feed.rejects_of(feed.land_feed(responses_stream(spark, responses_path)))
         .writeStream.format("parquet")
         .option("path", f"{root}/rejects")
         .option("checkpointLocation", f"{root}/checkpoint_rejects")
         .trigger(availableNow=True)
         .start()
     )
-    firsts = _first_arrivals_stream(feed.discovery_filter(feed.pairs_of(landed)), t.batch_seconds, delay)
+    _run(rejects_query)
 
-    def write_documents(batch: DataFrame, batch_id: int) -> None:
-        docs = feed.store_documents(feed.normalize_pairs(batch), t.max_rows_per_document)
-        docs.write.parquet(attempt_path(f"{root}/documents/batch={batch_id}"))
+    def documents(firsts: DataFrame) -> DataFrame:
+        return feed.store_documents(feed.normalize_pairs(firsts), t.max_rows_per_document)
 
-    query = (
-        firsts.writeStream.outputMode("append")
-        .foreachBatch(write_documents)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    mark = _watermark_seconds(_run(query))
-    _run(rejects_query)
-    fs = _Fs(spark, root)
-    cols = ["batch_start", "chunk", "n_records", "doc"]
-    parts = []
-    if fs.exists(f"{root}/documents"):
-        # A replayed batch id may have left a second, identical attempt.
-        parts.append(spark.read.parquet(f"{root}/documents").select(*cols).dropDuplicates(["batch_start", "chunk"]))
-    emitted_windows = parts[0].select("batch_start").distinct() if parts else None
-    closing = _closing_windows(spark, responses_path, mark, t.batch_seconds, filtered=True)
-    if emitted_windows is not None:
-        closing = closing.join(emitted_windows, "batch_start", "left_anti")
-    docs = feed.store_documents(feed.normalize_pairs(closing), t.max_rows_per_document)
-    closing_path = attempt_path(f"{root}/closing")
-    docs.write.parquet(closing_path)
-    parts.append(spark.read.parquet(closing_path).select(*cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _deliver_windows(spark, responses_path, root, delay, t, feed.discovery_filter, documents)
 
 
 def observations_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
