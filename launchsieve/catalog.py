@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from launchsieve import schemas as S
 from launchsieve.config import DEFAULT_AS_OF, DEFAULTS
-from launchsieve.operators import admission, audit, feed, insights, scoring, state, tiers, words
+from launchsieve.operators import admission, audit, families, feed, insights, outcomes, scoring, state, tiers, words
 from launchsieve.plans import batch_jobs as jobs
-from launchsieve.plans import replay
+from launchsieve.plans import ledger, replay
 from launchsieve.sources import tables as T
 from launchsieve.sources.store import Attempt, VersionedTables, run_folder, write_table
 
@@ -208,34 +208,29 @@ def cumulative_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ingest_into(
-    spark: SparkSession, folder: str, store: VersionedTables, batch_id: int
+    spark: SparkSession, folder: str, store: VersionedTables, batch_id: int, extra: dict[str, DataFrame] | None = None
 ) -> tuple[Attempt, DataFrame]:
-    """Ingest the folder's observations onto the state before ``batch_id``; the history is written, the tokens are not."""
-    before = store.latest(before=batch_id)
-    if before is None:
-        tokens_df, history = T.tokens(spark, folder), T.snapshots(spark, folder)
-    else:
-        tokens_df, history = store.read("tokens", before), store.read("snapshots", before)
-    attempt = store.attempt(batch_id)
-    new_tokens, _ = jobs.ingest_batch(
-        tokens_df, history, T.observations(spark, folder), DEFAULT_AS_OF, keep_history=lambda h: attempt.write("snapshots", h)
-    )
-    return attempt, new_tokens
+    """Ingest the folder's observations as batch ``batch_id``; the new token table is returned, not written yet.
+
+    Version 0 holds the folder's tables and version k + 1 those after batch k.
+    """
+    replay.start_state(store, T.tokens(spark, folder), T.snapshots(spark, folder), extra)
+    return jobs.ingest_next(store, batch_id + 1, T.observations(spark, folder), DEFAULT_AS_OF)
 
 
 def ingest_batch(spark: SparkSession, folder: str, root: str | None = None, batch_id: int = 0) -> DataFrame:
-    """All observations as one batch onto the stored tables; token and history tables committed together.
+    """All observations as one batch onto the stored tables; tokens and history committed together.
 
     With a ``root``, the batch continues from the last batch committed there before
     ``batch_id`` (the first one from the folder's tables), and a batch id already
-    committed is not run again.
+    committed is not run again. The history is a log to which each batch adds its rows.
     """
     store = VersionedTables(spark, root or run_folder(spark, "ingest_batch"))
-    if not store.is_committed(batch_id):
+    if not store.is_committed(batch_id + 1):
         attempt, new_tokens = _ingest_into(spark, folder, store, batch_id)
         attempt.write("tokens", new_tokens)
         attempt.commit()
-    return store.read("tokens", batch_id)
+    return store.read("tokens", batch_id + 1)
 
 
 def state_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,6 +271,29 @@ def backfill_ingest(
     return tokens_df
 
 
+def ingest_ledger(spark: SparkSession, folder: str, split: int = 1772415000, root: str | None = None) -> DataFrame:
+    """Ingest the observation log in two runs, cut at arrival time ``split``, with one account row per batch.
+
+    The second run starts from what the first committed; batches that are accounted for
+    under ``root`` are not run again.
+    """
+    seconds = DEFAULTS.batch_seconds
+    log = replay.log_batches(T.observations(spark, folder), seconds)
+    history = T.snapshots(spark, folder)
+    store = VersionedTables(spark, root or run_folder(spark, "ingest_ledger"))
+    ledger.start_ledger(store, T.tokens(spark, folder), history)
+    id_base = jobs.snapshot_id_base(history, log)
+    for run, part in ((1, log.filter(F.col("_b") < split)), (2, log.filter(F.col("_b") >= split))):
+        ledger.ingest_run(store, part, run, id_base, seconds)
+    return store.read_all("ledger")
+
+
+def purge_regret(spark: SparkSession, folder: str, factor: float = 2) -> DataFrame:
+    """How often each retention rule removed a token that came back, or gained in price, over the whole log."""
+    log = replay.log_batches(T.observations(spark, folder), DEFAULTS.batch_seconds)
+    return ledger.purge_regret(T.tokens(spark, folder), T.snapshots(spark, folder), log, replay.calendar_of(log), factor)
+
+
 def feed_to_slim_state(
     spark: SparkSession, folder: str, root: str | None = None, segment_batches: int = replay.MAX_SEGMENT_BATCHES
 ) -> DataFrame:
@@ -344,15 +362,15 @@ def screen_and_stage(spark: SparkSession, folder: str, root: str | None = None,
     Continues under ``root`` as ``ingest_batch`` does.
     """
     store = VersionedTables(spark, root or run_folder(spark, "screen_and_stage"))
-    if not store.is_committed(batch_id):
-        before = store.latest(before=batch_id)
-        staged = T.staging(spark, folder) if before is None else store.read("staging", before)
-        attempt, ingested = _ingest_into(spark, folder, store, batch_id)
+    version = batch_id + 1
+    if not store.is_committed(version):
+        attempt, ingested = _ingest_into(spark, folder, store, batch_id, {"staging": T.staging(spark, folder)})
+        staged = store.read("staging", store.latest(before=version))
         marked, new_staging = jobs.shortlist(attempt.write("ingested", ingested), staged, DEFAULT_AS_OF)
         attempt.write("staging", new_staging)
         attempt.write("tokens", marked)
         attempt.commit()
-    return store.read("staging", batch_id)
+    return store.read("staging", version)
 
 
 def review_packets(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,6 +471,28 @@ def price_drawdown(spark: SparkSession, folder: str) -> DataFrame:
     return insights.price_drawdown(T.observations(spark, folder))
 
 
+def link_families(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Families of tokens tied by links; the blacklist is written with the members of blocked families appended."""
+    obs, blacklist = T.observations(spark, folder), T.conform(T.read_table(spark, folder, "blacklist"), S.BLACKLIST_DDL)
+    store = VersionedTables(spark, root or run_folder(spark, "link_families"))
+    if not store.is_committed(0):
+        attempt = store.attempt(0)
+        found = attempt.write("families", families.link_families(obs, blacklist))
+        attempt.write("blacklist", blacklist.unionByName(families.suspects(found, obs, blacklist)))
+        attempt.commit()
+    return store.read("families", 0)
+
+
+def score_backtest(spark: SparkSession, folder: str, horizon: int = 300) -> DataFrame:
+    """Price change ``horizon`` seconds after each admitted observation, by score class."""
+    return outcomes.score_backtest(T.observations(spark, folder), horizon)
+
+
+def crash_survival(spark: SparkSession, folder: str, floor: float = 0.2, split: float = 50) -> DataFrame:
+    """How long tokens last before their price falls to ``floor`` times its peak, by the top holders' share."""
+    return outcomes.crash_survival(T.observations(spark, folder), floor, split)
+
+
 def approx_active_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return insights.approx_active_tokens(T.observations(spark, folder))
 

@@ -123,3 +123,16 @@ def with_position(
         .withColumn(out, (F.col("_local") + F.col("_offset")).cast("long"))
         .drop("_local", "_offset", CHUNK)
     )
+
+
+def median_per_key(df: DataFrame, key: str, value: str) -> DataFrame:
+    """(key, median) of the known values of each key: the middle one, or the mean of the middle two.
+
+    Only the middle rows are picked from the sorted chunks; no task holds a key's values.
+    """
+    known = df.select(key, value).where(F.col(value).isNotNull())
+    placed = with_position(known, key, [value], "_place")
+    counts = known.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_count"))
+    joined = placed.join(counts, F.col(key).eqNullSafe(F.col("_key")))
+    middle = F.col("_place").between(F.floor((F.col("_count") - 1) / 2), F.floor(F.col("_count") / 2))
+    return joined.where(middle).groupBy(key).agg(F.avg(value).alias("median"))

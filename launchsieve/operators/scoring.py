@@ -101,27 +101,31 @@ def eligible(n: Column, latest: Column, as_of: int | Column, t: Thresholds = DEF
     return F.coalesce((n >= t.min_snapshots) & ((as_of - latest) < t.fresh_seconds), F.lit(False))
 
 
-def decay_weight(ts: Column, as_of: int | Column, rate: float = DEFAULTS.decay_per_hour) -> Column:
-    """exp(-rate * age in hours)."""
-    as_of = as_of if isinstance(as_of, Column) else F.lit(as_of)
-    return F.exp(F.lit(-rate) * (as_of - ts).cast("double") / F.lit(3600.0))
+def _span_end(rate: float) -> Column:
+    """End of the fixed span of time that a snapshot falls in.
 
+    Weights are first summed against the end of a span short enough that none
+    underflows, and the few sums per token are then moved to its latest snapshot.
+    """
+    span = max(1, int(50 * 3600 / rate)) if rate > 0 else 1 << 40
+    return (F.floor(F.col("created_timestamp") / span) * span + span).cast("long")
 
-def _with_latest(history: DataFrame) -> DataFrame:
-    """Add each token's latest snapshot time (null token ids form their own group)."""
-    latest = history.groupBy(F.col("token_id").alias("_tid")).agg(F.max("created_timestamp").alias("_latest"))
-    joined = history.join(latest, history["token_id"].eqNullSafe(latest["_tid"]))
-    return joined.drop("_tid")
 
+def _decay(from_: Column, to: Column, rate: float) -> Column:
+    return F.exp(F.lit(-rate) * (to - from_).cast("double") / F.lit(3600.0))
 
-def _relative_weight(rate: float) -> Column:
-    """exp(-rate * hours before the token's latest snapshot).
 
-    The ratio sum(s*w) / sum(w) is the same whether ages are measured from the
-    evaluation time or from the latest snapshot, but measured from the latest
-    snapshot one weight is always 1, so old histories cannot underflow to 0/0.
-    """
-    return decay_weight(F.col("created_timestamp"), F.col("_latest"), rate)
+def _weight_sums(rate: float) -> list[Column]:
+    w = _decay(F.col("created_timestamp"), F.col("_end"), rate)
+    return [F.sum(w).alias("weight"), F.sum(F.col("composite_score") * w).alias("weighted")]
+
+
+def _moved(name: str, rate: float) -> Column:
+    """Sum of a token's span sums in ``_spans``, weighted as of its latest snapshot."""
+    moved = F.transform("_spans", lambda s: s[name] * _decay(s["_end"], F.col("latest"), rate))
+    # Null sums (no score known) are skipped, as an aggregate would.
+    known = F.filter(moved, lambda v: v.isNotNull())
+    return F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda total, v: total + v))
 
 
 def decayed_average(history: DataFrame, as_of: int, rate: float = DEFAULTS.decay_per_hour) -> DataFrame:
@@ -129,10 +133,12 @@ def decayed_average(history: DataFrame, as_of: int, rate: float = DEFAULTS.decay
 
     ``w = exp(-rate * age in hours at as_of)``; ``as_of`` cancels out of the ratio.
     """
-    w = _relative_weight(rate)
-    return _with_latest(history).groupBy("token_id").agg(
-        (F.sum(F.col("composite_score") * w) / F.sum(w)).alias("weighted_avg")
+    spans = history.withColumn("_end", _span_end(rate)).groupBy("token_id", "_end")
+    sums = spans.agg(F.max("created_timestamp").alias("_latest"), *_weight_sums(rate))
+    tokens = sums.groupBy("token_id").agg(
+        F.max("_latest").alias("latest"), F.collect_list(F.struct("_end", "weight", "weighted")).alias("_spans")
     )
+    return tokens.select("token_id", (_moved("weighted", rate) / _moved("weight", rate)).alias("weighted_avg"))
 
 
 def _pct_change() -> Column:
@@ -142,14 +148,10 @@ def _pct_change() -> Column:
     )
 
 
-def _lagged(history: DataFrame, extra: list[str]) -> DataFrame:
-    base = history.select("id", "token_id", "created_timestamp", "composite_score", *extra)
-    return with_previous(base, "token_id", list(HISTORY_ORDER), {"prev_score": "composite_score"})
-
-
 def score_changes(history: DataFrame) -> DataFrame:
     """Previous score and percentage change of every snapshot, per token in (time, id) order."""
-    return _lagged(history, []).select(
+    base = history.select("id", "token_id", "created_timestamp", "composite_score")
+    return with_previous(base, "token_id", list(HISTORY_ORDER), {"prev_score": "composite_score"}).select(
         "id", "token_id", "created_timestamp", "composite_score", "prev_score", _pct_change().alias("pct_change")
     )
 
@@ -159,29 +161,60 @@ def cumulative_growth(history: DataFrame) -> DataFrame:
     return score_changes(history).groupBy("token_id").agg(F.sum("pct_change").alias("growth"))
 
 
-def score_stats(history: DataFrame, as_of: int | str, rate: float = DEFAULTS.decay_per_hour) -> DataFrame:
-    """Count, latest time, decayed average and growth per token, in one aggregation.
+def running_scores(
+    history: DataFrame, before: DataFrame | None = None, rate: float = DEFAULTS.decay_per_hour
+) -> DataFrame:
+    """Per token what later snapshots need to know of all earlier ones.
 
-    ``as_of`` is epoch seconds, or the name of a history column holding each
-    token's own evaluation time; the average does not depend on it (see
-    ``decayed_average``), and it is kept in the signature for callers that
-    evaluate several tokens at different times.
+    Gives token_id, n_snapshots, latest, last_id and last_score (of the latest
+    snapshot), weight and weighted (sums of w and s*w with w = 1 at ``latest``) and
+    growth. ``before`` holds such rows for snapshots that all precede those of
+    ``history``; the result covers both, equal to a run over all snapshots, while only
+    ``history`` is read and put in order.
     """
-    extra = [as_of] if isinstance(as_of, str) else []
-    w = _relative_weight(rate)
-    return (
-        _with_latest(_lagged(history, extra))
+    columns = ["id", "token_id", "created_timestamp", "composite_score"]
+    rows = history.select(*columns, F.lit(False).alias("_known"))
+    if before is not None:
+        last = [F.col("last_id").alias("id"), "token_id", F.col("latest").alias("created_timestamp"), F.col("last_score").alias("composite_score")]
+        rows = rows.unionByName(before.select(*last, F.lit(True).alias("_known")))
+    lagged = with_previous(rows, "token_id", list(HISTORY_ORDER), {"prev_score": "composite_score"})
+    last = F.struct("created_timestamp", "id", "composite_score")
+    sums = (
+        lagged.where("not _known")
         .withColumn("pct_change", _pct_change())
-        .groupBy("token_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_snapshots"),
-            F.max("created_timestamp").alias("latest"),
-            (F.sum(F.col("composite_score") * w) / F.sum(w)).alias("weighted_avg"),
-            F.sum("pct_change").alias("growth"),
+        .withColumn("_end", _span_end(rate))
+        .groupBy("token_id", "_end")
+        .agg(F.count(F.lit(1)).alias("n_snapshots"), F.max(last).alias("_last"), F.sum("pct_change").alias("growth"), *_weight_sums(rate))
+    )
+    if before is not None:
+        known = F.struct(F.col("latest").alias("created_timestamp"), F.col("last_id").alias("id"), F.col("last_score").alias("composite_score"))
+        sums = sums.unionByName(
+            before.select("token_id", F.col("latest").alias("_end"), "n_snapshots", known.alias("_last"), "growth", "weight", "weighted")
         )
+    tokens = sums.groupBy("token_id").agg(
+        F.sum("n_snapshots").alias("n_snapshots"),
+        F.max("_last").alias("_last"),
+        F.sum("growth").alias("growth"),
+        F.collect_list(F.struct("_end", "weight", "weighted")).alias("_spans"),
+    ).withColumn("latest", F.col("_last.created_timestamp"))
+    return tokens.select(
+        "token_id",
+        "n_snapshots",
+        "latest",
+        F.col("_last.id").alias("last_id"),
+        F.col("_last.composite_score").alias("last_score"),
+        _moved("weight", rate).alias("weight"),
+        _moved("weighted", rate).alias("weighted"),
+        "growth",
     )
 
 
+def score_stats(history: DataFrame, before: DataFrame | None = None, rate: float = DEFAULTS.decay_per_hour) -> DataFrame:
+    """Count, latest time, decayed average and growth per token; ``before`` as in ``running_scores``."""
+    average = (F.col("weighted") / F.col("weight")).alias("weighted_avg")
+    return running_scores(history, before, rate).select("token_id", "n_snapshots", "latest", average, "growth")
+
+
 # SQL stating the result: raw features, raw score, history rows, and per-token history aggregates.
 OBSERVATION_FEATURES_SQL = f"""
 WITH obs AS ({_sql.DISTINCT_OBSERVATIONS_SQL})

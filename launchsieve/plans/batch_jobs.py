@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchsieve import schemas as S
 from launchsieve.config import DEFAULTS, Thresholds
 from launchsieve.operators import admission, feed, scoring, state, tiers, words
-from launchsieve.sources.store import work_root
+from launchsieve.plans.history import HistoryLog
+from launchsieve.sources.store import Attempt, VersionedTables, work_root
 
 
 def snapshot_id_base(history: DataFrame, obs: DataFrame) -> int:
@@ -32,13 +31,11 @@ def ingest_batch(
     as_of: int,
     t: Thresholds = DEFAULTS,
     id_base: int | None = None,
-    keep_history: Callable[[DataFrame], DataFrame] = lambda history: history,
 ) -> tuple[DataFrame, DataFrame]:
     """Admit one batch, upsert tokens, append history, purge junk, rescore.
 
     Purge and rescore run even when nothing is admitted. Returns the new token
-    table and the new history (9 declared columns). ``keep_history`` may write the
-    new history and return the written table, which then serves the rescore.
+    table and the new history (9 declared columns).
     """
     admitted = admission.admit(obs, t)
     if id_base is None:
@@ -52,10 +49,36 @@ def ingest_batch(
     new_rows = scoring.build_snapshots(distinct, id_base).select(*S.SNAPSHOT_COLUMNS)
     grown = history.select(*S.SNAPSHOT_COLUMNS).unionByName(new_rows)
     kept_tokens, kept_history = state.purge(upserted, grown, as_of, t)
-    kept_history = keep_history(kept_history)
     return state.refresh_scores(kept_tokens, kept_history, as_of, t), kept_history
 
 
+def ingest_next(store: VersionedTables, version: int, obs: DataFrame, as_of: int, t: Thresholds = DEFAULTS) -> tuple[Attempt, DataFrame]:
+    """``ingest_batch`` onto the version before ``version``, whose history grows by this batch only.
+
+    Writes what the batch adds to the history and deletes from it, and returns the open
+    attempt with the new token table, which is still to be written and committed.
+    """
+    before, history = store.latest(before=version), HistoryLog(store)
+    admitted = admission.admit(obs, t)
+    top = store.read_all("added", before).agg(F.max("id")).first()[0]
+    low = admitted.agg(F.min("seq")).first()[0]
+    id_base = 0 if top is None or low is None else max(0, int(top) - int(low) + 1)
+    work_root(obs.sparkSession)
+    upserted = state.upsert(store.read("tokens", before), admitted).checkpoint()
+    junk = upserted.filter(state.is_junk(as_of, t)).select(F.col("id").alias("token_id"))
+    built = scoring.build_snapshots(admission.distinct_observations(admitted), id_base).select(*S.SNAPSHOT_COLUMNS)
+    attempt = store.attempt(version)
+    past = history.past(before, built)
+    added = history.append(attempt, version, past, built.join(junk, "token_id", "left_anti"), junk, as_of)
+    left = past.without(junk)
+    new = added.groupBy("token_id").agg(F.count(F.lit(1)).alias("n"), F.max("created_timestamp").alias("latest"))
+    activity = left.activity().unionByName(new).groupBy("token_id").agg(F.sum("n").alias("n"), F.max("latest").alias("latest"))
+    fresh = left.of(activity.filter(scoring.eligible(F.col("n"), F.col("latest"), as_of, t)).select("token_id"))
+    rows = fresh.recent.select(added.columns).unionByName(added)
+    stats = scoring.score_stats(rows, fresh.settled, t.decay_per_hour)
+    return attempt, state.write_scores(upserted.filter(~state.is_junk(as_of, t)), stats, as_of, t)
+
+
 def ingest_slim_batch(
     slim_tokens: DataFrame,
     slim_history: DataFrame,

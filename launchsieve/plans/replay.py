@@ -26,7 +26,9 @@ replay resume from its last committed segment.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -37,7 +39,8 @@ from launchsieve import schemas as S
 from launchsieve.config import DEFAULTS, Thresholds
 from launchsieve.operators import admission, scoring
 from launchsieve.plans.batch_jobs import slim_history_rows
-from launchsieve.sources.store import work_root
+from launchsieve.plans.history import HistoryLog, Past
+from launchsieve.sources.store import VersionedTables, work_root
 
 # Largest number of batches replayed in one segment (about 11.6 days of 5-second
 # batches). It bounds both the calendar shipped to every task (16 bytes per
@@ -50,7 +53,12 @@ LIFECYCLE_DDL = (
 )
 _SUMMARY_DDL = (
     "id string, kind int, b bigint, n bigint, max_obs bigint, created bigint, fdv double, "
-    "cur double, repeated boolean, stamp bigint"
+    "cur double, price double, repeated boolean, stamp bigint"
+)
+#: What happens to a token: event, batches from_b to to_b (indexes of the calendar, to_b excluded), history rows it held then, and for a purge the rules that were true and the last price.
+EVENT_DDL = (
+    "id string, event string, from_b bigint, to_b bigint, n bigint, small boolean, never_updated boolean, "
+    "illiquid boolean, expired boolean, price double"
 )
 KIND_TOKEN, KIND_HISTORY, KIND_BATCH = 0, 1, 2
 
@@ -89,8 +97,12 @@ def calendar_of(log: DataFrame, carry: int | None = None) -> Calendar:
     return Calendar(starts, running.astype("int64"))
 
 
-def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool):
-    """The per-token walk; it closes over plain numbers and arrays only, so tasks need no package."""
+def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool, events: bool = False):
+    """The per-token walk; it closes over plain numbers and arrays only, so tasks need no package.
+
+    Gives one row of ``LIFECYCLE_DDL`` per token or, with ``events``, rows of ``EVENT_DDL``.
+    """
+    event_columns = [field.split()[0] for field in EVENT_DDL.split(", ")]
     starts, as_of = cal.starts, cal.as_of
     last_index = cal.size - 1
     min_liquidity_ratio, small_fdv, small_age = t.min_liquidity_ratio, t.small_fdv, t.small_age
@@ -115,6 +127,8 @@ def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool):
         created_col = pdf["created"].to_numpy(dtype="float64")
         fdv_col = pdf["fdv"].to_numpy(dtype="float64")
         cur_col = pdf["cur"].to_numpy(dtype="float64")
+        price_col = pdf["price"].to_numpy(dtype="float64")
+        log: list[tuple] = []
         stamp_col = pdf["stamp"].to_numpy(dtype="float64")
         repeated_col = pdf["repeated"].to_numpy()
         init = np.flatnonzero(kind == kind_token)
@@ -134,10 +148,12 @@ def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool):
             "created": None,
             "fdv": None,
             "cur": None,
+            "price": None,
         }
         if len(init):
             i = init[0]
             st["created"], st["fdv"], st["cur"] = num(created_col[i]), num(fdv_col[i]), num(cur_col[i])
+            st["price"] = num(price_col[i])
             stamp = num(stamp_col[i])
             st["stamp"] = None if stamp is None else int(stamp)
 
@@ -145,16 +161,24 @@ def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool):
             f, c = st["fdv"], st["cur"]
             return f is not None and c is not None and f != 0 and c / f < min_liquidity_ratio
 
-        def junk_at(k: int) -> bool:
+        def rules_at(k: int) -> tuple[bool, bool, bool, bool]:
             created = st["created"]
-            if created is None:
-                return illiquid()
-            age = as_of[k] - created
-            small = st["fdv"] is not None and st["fdv"] < small_fdv and age >= small_age
-            unseen = st["stamp"] is None and age >= unseen_age
-            return small or unseen or illiquid() or age >= max_age
-
-        def kill() -> None:
+            age = -1 if created is None else as_of[k] - created
+            known = created is not None
+            return (
+                known and st["fdv"] is not None and st["fdv"] < small_fdv and age >= small_age,
+                known and st["stamp"] is None and age >= unseen_age,
+                illiquid(),
+                known and age >= max_age,
+            )
+
+        def note(event: str, first: int, end: int) -> None:
+            if events:
+                log.append((tid, event, first, end, st["n"], None, None, None, None, None))
+
+        def kill(k: int) -> None:
+            if events:
+                log.append((tid, "purged", k, k + 1, st["n"], *map(bool, rules_at(k)), st["price"]))
             st.update(alive=False, purged_ever=True, in_initial=False, start=None, elig=None, n=0, latest=None)
 
         def eligible_until() -> int:
@@ -186,10 +210,11 @@ def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool):
                 purge_at = min(cands) if cands else None
             stop = e_end if purge_at is None else min(e_end, purge_at)
             if stop > a:
+                note("rescored", a, stop)
                 st["elig"] = stop - 1
                 st["stamp"] = int(as_of[stop - 1])
             if purge_at is not None:
-                kill()
+                kill(purge_at)
 
         pos = 0
         for i in batches:
@@ -197,21 +222,25 @@ def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool):
             k = int(np.searchsorted(starts, b))
             gap(pos, k - 1)
             max_obs = int(obs_col[i])
+            note("updated" if st["alive"] else "inserted", k, k + 1)
             if st["alive"]:
                 st["stamp"] = max_obs
             else:
                 st.update(alive=True, in_initial=False, start=b, elig=None)
                 st["stamp"] = max_obs if bool(repeated_col[i]) else None
-            st.update(created=num(created_col[i]), fdv=num(fdv_col[i]), cur=num(cur_col[i]))
+            st.update(created=num(created_col[i]), fdv=num(fdv_col[i]), cur=num(cur_col[i]), price=num(price_col[i]))
             st["n"] += int(n_col[i])
             st["latest"] = float(max_obs) if st["latest"] is None else max(st["latest"], float(max_obs))
-            if purging and junk_at(k):
-                kill()
+            if purging and any(rules_at(k)):
+                kill(k)
             elif eligible_until() > k:
+                note("rescored", k, k + 1)
                 st["elig"] = k
                 st["stamp"] = int(as_of[k])
             pos = k + 1
         gap(pos, last_index)
+        if events:
+            return pd.DataFrame(log, columns=event_columns)
 
         elig = st["elig"]
         nan = float("nan")
@@ -233,7 +262,7 @@ def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool):
 
 def lifecycles(
     tokens_df: DataFrame,
-    history: DataFrame,
+    past: Past,
     admitted: DataFrame,
     cal: Calendar,
     t: Thresholds = DEFAULTS,
@@ -241,15 +270,23 @@ def lifecycles(
     fdv: str = "fdv",
 ) -> DataFrame:
     """Per token id: survival, surviving-history start, last rescore batch and final stamp."""
-    rows = lifecycle_inputs(tokens_df, history, admitted, fdv)
+    return _walk(lifecycle_inputs(tokens_df, past, admitted, fdv), _lifecycle_fn(cal, t, purging), LIFECYCLE_DDL)
+
+
+def token_events(tokens_df: DataFrame, past: Past, admitted: DataFrame, cal: Calendar, t: Thresholds = DEFAULTS) -> DataFrame:
+    """Every insert, update, purge and rescore that a full replay of the batches does (``EVENT_DDL``)."""
+    return _walk(lifecycle_inputs(tokens_df, past, admitted), _lifecycle_fn(cal, t, True, events=True), EVENT_DDL)
+
+
+def _walk(rows: DataFrame, walk: Callable[[pd.DataFrame], pd.DataFrame], ddl: str) -> DataFrame:
     # The walk is Python work per row, so the width is fixed explicitly: adaptive coalescing sizes
     # partitions by bytes and would fold a small input into one Python task. The grouping reuses
     # this hash partitioning, so no further exchange is added.
     width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return rows.repartition(width, "id").groupBy("id").applyInPandas(_lifecycle_fn(cal, t, purging), LIFECYCLE_DDL)
+    return rows.repartition(width, "id").groupBy("id").applyInPandas(walk, ddl)
 
 
-def lifecycle_inputs(tokens_df: DataFrame, history: DataFrame, admitted: DataFrame, fdv: str = "fdv") -> DataFrame:
+def lifecycle_inputs(tokens_df: DataFrame, past: Past, admitted: DataFrame, fdv: str = "fdv") -> DataFrame:
     """The walk's input: one row per stored token, per history token and per (token, batch)."""
     null_long = F.lit(None).cast("long")
     null_double = F.lit(None).cast("double")
@@ -263,25 +300,26 @@ def lifecycle_inputs(tokens_df: DataFrame, history: DataFrame, admitted: DataFra
         (F.col("created_timestamp") if has_fields else null_long).cast("long").alias("created"),
         F.col(fdv).cast("double").alias("fdv"),
         F.col("cur_liq_usd").cast("double").alias("cur"),
+        (F.col("price_usd") if "price_usd" in tokens_df.columns else null_double).alias("price"),
         F.lit(None).cast("boolean").alias("repeated"),
         F.col("internal_update_timestamp").cast("long").alias("stamp"),
     )
-    history_rows = history.groupBy(F.col("token_id").alias("id")).agg(
-        F.count(F.lit(1)).alias("n"), F.max("created_timestamp").alias("max_obs")
-    ).select(
-        "id",
+    history_rows = past.activity().select(
+        F.col("token_id").alias("id"),
         F.lit(KIND_HISTORY).alias("kind"),
         null_long.alias("b"),
         "n",
-        "max_obs",
+        F.col("latest").alias("max_obs"),
         null_long.alias("created"),
         null_double.alias("fdv"),
         null_double.alias("cur"),
+        null_double.alias("price"),
         F.lit(None).cast("boolean").alias("repeated"),
         null_long.alias("stamp"),
     )
     order = F.struct(F.col("observed_at"), F.col("seq"))
-    last = F.max_by(F.struct("created_timestamp", F.col(fdv).alias("fdv"), "cur_liq_usd"), order)
+    price = F.col("price_usd") if "price_usd" in admitted.columns else null_double
+    last = F.max_by(F.struct("created_timestamp", F.col(fdv).alias("fdv"), "cur_liq_usd", price.alias("price")), order)
     batch_rows = admitted.groupBy("id", "_b").agg(
         F.count(F.lit(1)).alias("n"),
         F.max("observed_at").alias("max_obs"),
@@ -296,12 +334,21 @@ def lifecycle_inputs(tokens_df: DataFrame, history: DataFrame, admitted: DataFra
         F.col("_last.created_timestamp").cast("long").alias("created"),
         F.col("_last.fdv").alias("fdv"),
         F.col("_last.cur_liq_usd").alias("cur"),
+        F.col("_last.price").alias("price"),
         "repeated",
         null_long.alias("stamp"),
     )
     return token_rows.unionByName(history_rows).unionByName(batch_rows).filter(F.col("id").isNotNull())
 
 
+class Changes(NamedTuple):
+    """What a run of batches does to the stored tables."""
+
+    tokens: DataFrame  # the new token table
+    added: DataFrame  # new snapshots that are left at the end
+    deleted: DataFrame  # tokens (token_id) whose earlier snapshots are gone
+
+
 def replay(
     tokens_df: DataFrame,
     history: DataFrame,
@@ -311,52 +358,67 @@ def replay(
     t: Thresholds = DEFAULTS,
     slim: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """Token table and history after applying every batch of ``log`` in order.
+    """Token table and history after applying every batch of ``log`` in order to a whole history."""
+    new = snapshots_of(log, id_base, t, slim)
+    changes = replay_changes(tokens_df, Past(None, history), log, new, cal, t, slim)
+    left = history.select(*changes.added.columns).join(changes.deleted, "token_id", "left_anti")
+    return changes.tokens, left.select(*changes.added.columns).unionByName(changes.added)
+
+
+def _admitted(log: DataFrame, t: Thresholds, slim: bool) -> DataFrame:
+    if slim:
+        return admission.admit_slim(log.dropDuplicates(["seq"]), t)
+    return admission.admit(admission.distinct_observations(log), t)
+
+
+def snapshots_of(log: DataFrame, id_base: int, t: Thresholds = DEFAULTS, slim: bool = False) -> DataFrame:
+    """History rows of the admitted observations of a log, each with its batch ``_b``."""
+    admitted = _admitted(log, t, slim)
+    if slim:
+        return slim_history_rows(admitted, id_base, carry=("_b",))
+    return scoring.build_snapshots(admitted, id_base, carry=("_b",)).select(*S.SNAPSHOT_COLUMNS, "_b")
+
+
+def replay_changes(
+    tokens_df: DataFrame,
+    past: Past,
+    log: DataFrame,
+    new_rows: DataFrame,
+    cal: Calendar,
+    t: Thresholds = DEFAULTS,
+    slim: bool = False,
+) -> Changes:
+    """What applying every batch of ``log`` in order does to the token table and the history.
 
-    ``log`` carries ``_b``, the batch start of each row in epoch seconds, and
-    is already cleaned (NaN as null). Full logs go through admission, upsert,
-    history, purge and rescore; slim logs through the burn gate, slim upsert,
-    four-column history and rescore, with no purge.
+    ``log`` carries ``_b``, the batch start of each row in epoch seconds, and is
+    already cleaned (NaN as null); ``new_rows`` are its ``snapshots_of``. Full logs go
+    through admission, upsert, history, purge and rescore; slim logs through the burn
+    gate, slim upsert, four-column history and rescore, with no purge.
     """
     if slim:
-        fields, columns, hist_cols = S.SLIM_FIELDS, S.SLIM_TOKEN_COLUMNS, S.names_of(S.SLIM_SNAPSHOT_DDL)
-        admitted = admission.admit_slim(log.dropDuplicates(["seq"]), t)
-        new_rows = slim_history_rows(admitted, id_base, carry=("_b",))
-        fdv = "marketCap"
+        fields, columns, fdv = S.SLIM_FIELDS, S.SLIM_TOKEN_COLUMNS, "marketCap"
     else:
-        fields, columns, hist_cols = S.OBSERVED_FIELDS, S.TOKEN_COLUMNS, S.SNAPSHOT_COLUMNS
-        admitted = admission.admit(admission.distinct_observations(log), t)
-        new_rows = scoring.build_snapshots(admitted, id_base, carry=("_b",)).select(*hist_cols, "_b")
-        fdv = "fdv"
+        fields, columns, fdv = S.OBSERVED_FIELDS, S.TOKEN_COLUMNS, "fdv"
+    admitted = _admitted(log, t, slim)
 
-    life = lifecycles(tokens_df, history, admitted, cal, t, purging=not slim, fdv=fdv)
+    life = lifecycles(tokens_df, past, admitted, cal, t, purging=not slim, fdv=fdv)
     work_root(log.sparkSession)
     life = life.checkpoint()
     alive = life.filter("alive")
 
-    # history that survives: initial rows of never-purged ids, new rows from each survivor's start
-    purged = life.filter("purged_ever").select(F.col("id").alias("_pid"))
-    old_kept = history.select(*hist_cols).join(purged, F.col("token_id") == F.col("_pid"), "left_anti")
-    starts = alive.select(F.col("id").alias("_sid"), "start_b")
+    # history that survives: earlier rows of never-purged ids, new rows from each survivor's start
+    purged = life.filter("purged_ever").select(F.col("id").alias("token_id"))
+    starts = alive.select(F.col("id").alias("_sid"), "start_b", "last_elig_b")
     new_kept = new_rows.join(starts, F.col("token_id") == F.col("_sid")).filter(
         F.col("start_b").isNull() | (F.col("_b") >= F.col("start_b"))
     )
-    final_history = old_kept.unionByName(new_kept.select(*hist_cols))
 
     # scores as of each survivor's last rescore batch
-    scored = alive.filter(F.col("last_elig_b").isNotNull()).select(
-        F.col("id").alias("_eid"), "purged_ever", "start_b", "last_elig_b", "elig_as_of"
-    )
-    at_rescore = (
-        new_kept.select(*hist_cols, "_b")
-        .join(scored, F.col("token_id") == F.col("_eid"))
-        .filter(F.col("_b") <= F.col("last_elig_b"))
-        .select(*hist_cols, F.col("elig_as_of").alias("_as_of"))
-    )
-    old_at_rescore = old_kept.join(scored, F.col("token_id") == F.col("_eid")).select(
-        *hist_cols, F.col("elig_as_of").alias("_as_of")
-    )
-    stats = scoring.score_stats(at_rescore.unionByName(old_at_rescore), "_as_of", t.decay_per_hour).select(
+    scored = alive.filter(F.col("last_elig_b").isNotNull()).select(F.col("id").alias("token_id"))
+    known = past.without(purged).of(scored)
+    needed = [c for c in new_rows.columns if c != "_b"]
+    at_rescore = new_kept.filter(F.col("_b") <= F.col("last_elig_b")).select(*needed)
+    stats = scoring.score_stats(known.recent.select(*needed).unionByName(at_rescore), known.settled, t.decay_per_hour).select(
         F.col("token_id").alias("id"),
         F.coalesce(F.col("weighted_avg"), F.lit(0.1)).alias("_avg"),
         F.coalesce(F.col("growth"), F.lit(0.0)).alias("_growth"),
@@ -387,7 +449,7 @@ def replay(
             out.append(F.when(rescored, F.col("_growth")).when(F.col("in_initial"), F.col(c)).alias(c))
         elif c == "internal_update_timestamp":
             out.append(F.col("stamp").cast("long").alias(c))
-    return j.select(*out), final_history
+    return Changes(j.select(*out), new_kept.select(*needed), purged)
 
 
 def log_batches(log: DataFrame, seconds: int, column: str = "arrived_at") -> DataFrame:
@@ -395,93 +457,84 @@ def log_batches(log: DataFrame, seconds: int, column: str = "arrived_at") -> Dat
     return log.withColumn("_b", batch_of(F.unix_seconds(F.col(column)), seconds))
 
 
-def backfill(
-    store,
-    tokens_df: DataFrame,
-    history: DataFrame,
+def apply_log(
+    store: VersionedTables,
+    before: int,
+    version: int,
     log: DataFrame,
-    batch_seconds: int,
+    id_base: int,
+    carry: int | None,
     t: Thresholds = DEFAULTS,
     slim: bool = False,
-    segment_batches: int = MAX_SEGMENT_BATCHES,
-) -> tuple[DataFrame, DataFrame]:
-    """Replay ``log`` (tagged with ``_b``) onto a stored state, segment by segment.
-
-    Segments are fixed spans of ``segment_batches * batch_seconds`` seconds,
-    so no segment's calendar can exceed ``segment_batches`` rows. Each
-    segment's tables are committed in ``store`` (a VersionedTables) under the
-    segment number; a rerun skips committed segments and resumes from the
-    last one.
+    extra: Callable[[Calendar, Past], dict[str, DataFrame]] = lambda cal, past: {},
+) -> Calendar | None:
+    """Apply the batches of ``log`` to the state of version ``before`` and commit the result as ``version``.
+
+    The token table is written anew and the history only grows by what the log adds
+    and deletes. ``carry`` is the latest observation time before the log, and ``extra``
+    gives tables to commit along. Returns the batches applied; without any, nothing is
+    written and the result is None.
     """
-    span = log.agg(F.min("_b"), F.max("_b"), F.min("seq")).first()
-    hist_name = "history"
-    if span[0] is None:
-        store.commit(0, {"tokens": tokens_df, hist_name: history})
-        return store.read("tokens"), store.read(hist_name)
-    first_b, last_b, low_seq = int(span[0]), int(span[1]), int(span[2])
-    top = history.agg(F.max("id")).first()[0]
-    id_base = 0 if top is None else max(0, int(top) - low_seq + 1)
-    width = segment_batches * batch_seconds
-    n_segments = (last_b - first_b) // width + 1
-    carry = None
-    cur_tokens, cur_history = tokens_df, history
-    done = store.latest()
-    for seg in range(n_segments):
-        lo, hi = first_b + seg * width, first_b + (seg + 1) * width
-        seg_log = log.filter((F.col("_b") >= lo) & (F.col("_b") < hi))
-        if done is not None and seg <= done:
-            if seg == done:
-                cur_tokens, cur_history = store.read("tokens", seg), store.read(hist_name, seg)
-            carry = _max_or(seg_log, carry)
-            continue
-        cal = calendar_of(seg_log, carry)
-        if cal.size:
-            carry = int(cal.as_of[-1])
-            new_tokens, new_history = replay(cur_tokens, cur_history, seg_log, cal, id_base, t, slim)
-        else:
-            new_tokens, new_history = cur_tokens, cur_history
-        store.commit(seg, {hist_name: new_history, "tokens": new_tokens})
-        cur_tokens, cur_history = store.read("tokens", seg), store.read(hist_name, seg)
-    return cur_tokens, cur_history
-
-
-def replay_segments(
+    cal = calendar_of(log, carry)
+    if not cal.size:
+        return None
+    history = HistoryLog(store)
+    new = snapshots_of(log, id_base, t, slim)
+    past = history.past(before, new)
+    changes = replay_changes(store.read("tokens", before), past, log, new, cal, t, slim)
+    attempt = store.attempt(version)
+    history.append(attempt, version, past, changes.added, changes.deleted, int(cal.as_of[-1]))
+    attempt.write("tokens", changes.tokens)
+    for name, table in extra(cal, past).items():
+        attempt.write(name, table)
+    attempt.commit()
+    return cal
+
+
+def start_state(store: VersionedTables, tokens_df: DataFrame, history: DataFrame, extra: dict[str, DataFrame] | None = None) -> None:
+    """Commit stored tables as version 0 unless there is one."""
+    if store.latest() is not None:
+        return
+    attempt = store.attempt(0)
+    HistoryLog(store).start(attempt, 0, history)
+    for name, table in {"tokens": tokens_df, **(extra or {})}.items():
+        attempt.write(name, table)
+    attempt.commit()
+
+
+def backfill(
+    store: VersionedTables,
     tokens_df: DataFrame,
     history: DataFrame,
     log: DataFrame,
     batch_seconds: int,
-    id_base: int,
-    carry: int | None,
     t: Thresholds = DEFAULTS,
     slim: bool = False,
     segment_batches: int = MAX_SEGMENT_BATCHES,
-) -> tuple[DataFrame, DataFrame, int | None, int | None]:
-    """Replay ``log`` in fixed time segments, each bounded to ``segment_batches`` batches.
+) -> tuple[DataFrame, DataFrame]:
+    """Replay ``log`` (tagged with ``_b``) onto stored tables, segment by segment.
 
-    Returns the token table, the history, the last replayed batch start and the
-    running evaluation time, for callers that carry state across calls.
+    Segments are fixed spans of ``segment_batches * batch_seconds`` seconds, so no
+    segment's calendar can exceed ``segment_batches`` rows. Version 0 of ``store``
+    holds the tables before the log and version k those after the k-th segment; a rerun
+    skips committed segments and goes on after the last one.
     """
-    span = log.agg(F.min("_b"), F.max("_b")).first()
-    if span[0] is None:
-        return tokens_df, history, None, carry
-    first_b, last_b = int(span[0]), int(span[1])
-    width = segment_batches * batch_seconds
-    cur_tokens, cur_history, last = tokens_df, history, None
-    for seg in range((last_b - first_b) // width + 1):
-        lo = first_b + seg * width
-        seg_log = log.filter((F.col("_b") >= lo) & (F.col("_b") < lo + width))
-        cal = calendar_of(seg_log, carry)
-        if not cal.size:
-            continue
-        carry, last = int(cal.as_of[-1]), int(cal.starts[-1])
-        cur_tokens, cur_history = replay(cur_tokens, cur_history, seg_log, cal, id_base, t, slim)
-        if seg < (last_b - first_b) // width:
-            cur_tokens, cur_history = cur_tokens.checkpoint(), cur_history.checkpoint()
-    return cur_tokens, cur_history, last, carry
-
-
-def _max_or(seg_log: DataFrame, carry: int | None) -> int | None:
-    m = seg_log.agg(F.max("observed_at")).first()[0]
-    if m is None:
-        return carry
-    return int(m) if carry is None else max(carry, int(m))
+    start_state(store, tokens_df, history)
+    span = log.agg(F.min("_b"), F.max("_b"), F.min("seq")).first()
+    if span[0] is not None:
+        first_b, last_b, low_seq = int(span[0]), int(span[1]), int(span[2])
+        top = history.agg(F.max("id")).first()[0]
+        id_base = 0 if top is None else max(0, int(top) - low_seq + 1)
+        width = segment_batches * batch_seconds
+        done = store.latest()
+        carry = _latest_before(log, first_b + done * width) if done else None
+        for segment in range(done, (last_b - first_b) // width + 1):
+            lo = first_b + segment * width
+            part = log.filter((F.col("_b") >= lo) & (F.col("_b") < lo + width))
+            cal = apply_log(store, store.latest(), segment + 1, part, id_base, carry, t, slim)
+            carry = carry if cal is None else int(cal.as_of[-1])
+    return store.read("tokens"), HistoryLog(store).rows()
+
+
+def _latest_before(log: DataFrame, end: int) -> int | None:
+    return log.filter(F.col("_b") < end).agg(F.max("observed_at")).first()[0]

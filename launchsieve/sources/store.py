@@ -171,15 +171,14 @@ class VersionedTables:
             raise FileNotFoundError(f"no committed version of {name} under {self.root}")
         return self.spark.read.parquet(f"{self._vdir(version)}/{attempt}/{name}")
 
-
-class TableLog(VersionedTables):
-    """Tables that only grow: every version adds its rows, and a reader sees those of all committed versions."""
-
-    def read_all(self, name: str, through: int | None = None) -> DataFrame | None:
-        """Rows of all versions up to ``through``, or None if there is no version."""
-        versions = [v for v in self.committed_versions() if through is None or v <= through]
-        paths = [f"{self._vdir(v)}/{self._attempt(v)}/{name}" for v in versions]
-        return self.spark.read.parquet(*paths) if paths else None
+    def read_all(self, name: str, through: int | None = None) -> DataFrame:
+        """Rows of all committed versions up to ``through``, for tables to which each version adds its rows."""
+        paths = [
+            f"{self._vdir(v)}/{self._attempt(v)}/{name}" for v in self.committed_versions() if through is None or v <= through
+        ]
+        if not paths:
+            raise FileNotFoundError(f"no committed version of {name} under {self.root}")
+        return self.spark.read.parquet(*paths)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

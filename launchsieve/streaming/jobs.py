@@ -15,14 +15,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from launchsieve import schemas as S
 from launchsieve.config import DEFAULTS, Thresholds
 from launchsieve.operators import admission, feed, scoring
 from launchsieve.plans import replay
-from launchsieve.sources.store import TableLog, VersionedTables, _Fs, attempt_path
+from launchsieve.plans.history import HistoryLog, Past
+from launchsieve.sources.store import VersionedTables, _Fs, attempt_path
 
 
 def _run(query) -> None:
@@ -91,7 +92,7 @@ class WindowLog:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._log = TableLog(spark, root)
+        self._log = VersionedTables(spark, root)
 
     def _closed(self, version: int) -> int | None:
         """Epoch microseconds of the latest closed window before a version."""
@@ -224,61 +225,59 @@ def ingest(
 ) -> tuple[DataFrame, DataFrame]:
     """Apply the ingest job to each closed arrival window of the observation stream.
 
-    Each micro-batch lands its rows under its batch id, then replays every
-    window the watermark (latest arrival minus ``delay_seconds``) has closed,
-    in window order, onto the last committed state, and commits token table,
-    history and progress together as version ``batch id``. A batch id that is
-    already committed is skipped. When the input ends, the windows still open are
-    applied to a result of their own: the resumable state only advances with the
-    watermark, so a later run with more input still finds its windows open.
+    Each micro-batch lands its rows under its batch id, then applies every window that
+    the watermark (latest arrival minus ``delay_seconds``) has closed, in window order,
+    to the last committed state, and commits token table, history and progress together
+    as the next version; with no window to close it writes none. The history grows by
+    what the windows add and delete. A micro-batch that is run again finds its windows
+    applied and leaves the state alone. When the input ends, the windows still open are applied to a copy of the
+    state's last version: the resumable state only advances with the watermark, so a
+    later run with more input still finds its windows open.
     """
     store = VersionedTables(spark, f"{root}/state")
-    results = VersionedTables(spark, f"{root}/result")
     seconds = t.batch_seconds
     top = history.agg(F.max("id")).first()[0]
     id_base = 0 if top is None else int(top) + 1
-    if store.latest() is None:
-        store.commit(0, {"history": history, "tokens": tokens_df, "progress": _progress(spark, None, None, None)})
+    replay.start_state(store, tokens_df, history, {"progress": _progress(spark, None, None)})
 
-    def apply_closed(version: int, close_all: bool) -> None:
-        target = results if close_all else store
-        if target.is_committed(version):
-            return
-        last = store.latest()
-        prog = store.read("progress", last).first()
+    def open_windows() -> tuple[DataFrame | None, int | None, Row]:
+        """Landed rows that are not applied yet, the latest arrival and the progress."""
+        prog = store.read("progress").first()
         applied = prog["applied_through"]
         # One summary row per landed micro-batch: micro-batches whose latest window is already
         # applied are pruned by partition, so each step reads only rows it may still need.
         landed = spark.read.parquet(f"{root}/landed")
         max_arrival = landed.agg(F.max("max_arrival")).first()[0]
-        open_batches = landed if applied is None else landed.filter(F.col("max_b") > F.lit(applied))
-        first_open = open_batches.agg(F.min("batch")).first()[0]
-        if first_open is None:
-            return
-        pending = spark.read.parquet(f"{root}/pending").filter(F.col("batch") >= F.lit(first_open))
-        todo = pending if applied is None else pending.filter(F.col("_b") > F.lit(applied))
-        if not close_all:
-            if max_arrival is None:
-                return
-            todo = todo.filter(F.col("_b") + seconds <= F.lit(max_arrival - delay_seconds))
-        tokens_now, history_now = store.read("tokens", last), store.read("history", last)
-        tokens_now, history_now, last_b, as_of = replay.replay_segments(
-            tokens_now, history_now, todo.drop("batch", "attempt"), seconds, id_base, prog["as_of"], t
-        )
-        new_prog = _progress(spark, applied if last_b is None else last_b, as_of, max_arrival)
-        target.commit(version, {"history": history_now, "tokens": tokens_now, "progress": new_prog})
+        waiting = landed if applied is None else landed.filter(F.col("max_b") > applied)
+        first = waiting.agg(F.min("batch")).first()[0]
+        if first is None:
+            return None, max_arrival, prog
+        rows = spark.read.parquet(f"{root}/pending").filter(F.col("batch") >= first).drop("batch", "attempt")
+        return (rows if applied is None else rows.filter(F.col("_b") > applied)), max_arrival, prog
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         tagged = replay.log_batches(batch, seconds).persist()
         # A replayed batch id lands a second attempt; its rows repeat seq values, which every
         # step downstream treats as one observation.
         tagged.write.parquet(attempt_path(f"{root}/pending/batch={batch_id}"))
-        summary = tagged.agg(
-            F.max("_b").alias("max_b"), F.max(F.unix_seconds("arrived_at")).alias("max_arrival")
-        )
+        summary = tagged.agg(F.max("_b").alias("max_b"), F.max(F.unix_seconds("arrived_at")).alias("max_arrival"))
         summary.write.parquet(attempt_path(f"{root}/landed/batch={batch_id}"))
         tagged.unpersist()
-        apply_closed(batch_id + 1, close_all=False)
+        rows, max_arrival, prog = open_windows()
+        if rows is None or max_arrival is None:
+            return
+        closed = rows.filter(F.col("_b") + seconds <= max_arrival - delay_seconds)
+        first, last = closed.agg(F.min("_b"), F.max("_b")).first()
+        as_of, width = prog["as_of"], replay.MAX_SEGMENT_BATCHES * seconds
+
+        def progress(cal: replay.Calendar, _: Past) -> dict[str, DataFrame]:
+            return {"progress": _progress(spark, int(cal.starts[-1]), int(cal.as_of[-1]))}
+
+        for start in [] if first is None else range(first, last + 1, width):
+            part = closed.filter((F.col("_b") >= start) & (F.col("_b") < start + width))
+            before = store.latest()
+            cal = replay.apply_log(store, before, before + 1, part, id_base, as_of, t, extra=progress)
+            as_of = as_of if cal is None else int(cal.as_of[-1])
 
     query = (
         observations_stream(spark, observations_path, files_per_trigger)
@@ -288,15 +287,22 @@ def ingest(
         .start()
     )
     _run(query)
-    if _Fs(spark, root).exists(f"{root}/landed"):
-        last = results.latest()
-        version = 0 if last is None else last + 1
-        apply_closed(version, close_all=True)
-        if results.is_committed(version):
-            return results.read("tokens", version), results.read("history", version)
-    return store.read("tokens"), store.read("history")
-
-
-def _progress(spark: SparkSession, applied_through, as_of, max_arrival) -> DataFrame:
-    schema = "applied_through bigint, as_of bigint, max_arrival bigint"
-    return spark.createDataFrame([(applied_through, as_of, max_arrival)], schema)
+    last, log = store.latest(), HistoryLog(store)
+    rows = open_windows()[0] if _Fs(spark, root).exists(f"{root}/landed") else None
+    if rows is None:
+        return store.read("tokens", last), log.rows(last)
+    carry = store.read("progress", last).first()["as_of"]
+    new = replay.snapshots_of(rows, id_base, t)
+    cal = replay.calendar_of(rows, carry)
+    changes = replay.replay_changes(store.read("tokens", last), log.past(last, new), rows, new, cal, t)
+    results = VersionedTables(spark, f"{root}/result")
+    done = results.latest()
+    attempt = results.attempt(0 if done is None else done + 1)
+    tokens_now, added, deleted = (attempt.write(name, getattr(changes, name)) for name in changes._fields)
+    attempt.commit()
+    left = log.rows(last).join(deleted, "token_id", "left_anti").select(*added.columns)
+    return tokens_now, left.unionByName(added)
+
+
+def _progress(spark: SparkSession, applied_through: int | None, as_of: int | None) -> DataFrame:
+    return spark.createDataFrame([(applied_through, as_of)], "applied_through bigint, as_of bigint")

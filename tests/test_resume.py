@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from launchsieve import catalog
 from launchsieve.functions.ordered import with_previous
+from launchsieve.plans.history import HistoryLog
 from launchsieve.sources import tables as T
 from launchsieve.sources.store import Attempt, VersionedTables
 from launchsieve.streaming import jobs as streams
@@ -67,12 +68,12 @@ def test_committed_batches_are_skipped_and_the_next_goes_on(spark):
     folder, root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="resume-")
     catalog.screen_and_stage(spark, folder, root)
     store = VersionedTables(spark, root)
-    first = store.read("snapshots").count(), store.read("staging").count()
+    first = HistoryLog(store).rows().count(), store.read("staging").count()
     files = store.read("staging").inputFiles()
     assert catalog.screen_and_stage(spark, folder, root).inputFiles() == files
     catalog.screen_and_stage(spark, folder, root, batch_id=1)
-    assert store.committed_versions() == [0, 1]
-    assert store.read("snapshots").count() > first[0] and store.read("staging").count() >= first[1]
+    assert store.committed_versions() == [0, 1, 2]
+    assert HistoryLog(store).rows().count() > first[0] and store.read("staging").count() >= first[1]
 
 
 def test_one_attempt_wins_a_version(spark):
