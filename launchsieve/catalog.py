@@ -542,3 +542,11 @@ def stream_ingest(spark: SparkSession, folder: str, root: str | None = None) ->
         spark, T.table_path(folder, "observations"), T.tokens(spark, folder), T.snapshots(spark, folder), root
     )
     return tokens_df
+
+
+def stream_liquidity_alerts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Tokens whose liquidity halves within five minutes, from the observation stream; ``root`` resumes a stopped run."""
+    from launchsieve.streaming import alerts
+
+    root = root or run_folder(spark, "stream_liquidity_alerts")
+    return alerts.stream_liquidity_alerts(spark, T.table_path(folder, "observations"), root)
