@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from launchsieve import schemas as S
 from launchsieve.config import DEFAULT_AS_OF, DEFAULTS
-from launchsieve.operators import admission, audit, families, feed, insights, outcomes, scoring, state, tiers, words
+from launchsieve.operators import admission, audit, curation, families, feed, insights, outcomes, scoring, state, tiers, words
 from launchsieve.plans import batch_jobs as jobs
 from launchsieve.plans import ledger, replay
 from launchsieve.sources import tables as T
@@ -373,6 +373,21 @@ def screen_and_stage(spark: SparkSession, folder: str, root: str | None = None,
     return store.read("staging", version)
 
 
+def curate_lists(spark: SparkSession, folder: str, as_of: int = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Staged tokens with their risks; the golden and silver lists are written with the new ones appended."""
+    blacklist = T.conform(T.read_table(spark, folder, "blacklist"), S.BLACKLIST_DDL)
+    golden = T.conform(T.read_table(spark, folder, "golden_tokens"), S.GOLDEN_DDL, S.LIST_DEFAULTS)
+    silver = T.conform(T.read_table(spark, folder, "silver_tokens"), S.SILVER_DDL, S.LIST_DEFAULTS)
+    store = VersionedTables(spark, root or run_folder(spark, "curate_lists"))
+    if not store.is_committed(0):
+        attempt = store.attempt(0)
+        checked = attempt.write("checked", curation.check_staged(T.staging(spark, folder), T.tokens(spark, folder), blacklist, as_of))
+        for name, table in curation.extended_lists(checked, golden, silver).items():
+            attempt.write(name, table)
+        attempt.commit()
+    return store.read("checked", 0)
+
+
 def review_packets(spark: SparkSession, folder: str) -> DataFrame:
     return tiers.review_packets(T.staging(spark, folder))
 
