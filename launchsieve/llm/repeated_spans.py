@@ -28,7 +28,7 @@ from launchsieve.llm.textbytes import rolling, slices, span_hash
 BUCKET_BYTES = 12_000_000
 
 #: Ranks that a task holds before it deals them to their buckets.
-SENT_AT_ONCE = 1_000_000
+SENT_AT_ONCE = 400_000
 
 #: Rounds in which the edges' buckets are sorted; each round's ranks leave the disk before the next.
 ROUNDS = 2
@@ -108,16 +108,17 @@ def _rank(choose: Callable, length: int, buckets: int, turn: int, turns: int):
         bucket = (ranks >> np.uint64(32)).astype(np.int64) * buckets >> 32
         # The first of equal ranks stands for all; the second goes along so that the tie shows.
         second = ~first & np.concatenate([[False], first[:-1]])
+        rows: tuple[list, ...] = ([], [], [], [], [])
         for known, some in ((False, first | second), (True, ~first & ~second)):
             some = np.flatnonzero(some)
             ends = np.searchsorted(bucket[some], np.arange(buckets + 1))
             for b in np.flatnonzero(np.diff(ends)):
                 own = np.sort(order[some[ends[b] : ends[b + 1]]])  # document order compresses better
                 sent = b"" if known else unsorted[own].tobytes()
-                yield pa.record_batch(
-                    [pa.array([b], pa.int32()), pa.array([known]), pa.array([sent], pa.binary()), pa.array([owners[own].tobytes()], pa.binary()), pa.array([starts[own].tobytes()], pa.binary())],
-                    ["bucket", "known", "ranks", "owners", "starts"],
-                )
+                for column, value in zip(rows, (b, known, sent, owners[own].tobytes(), starts[own].tobytes()), strict=True):
+                    column.append(value)
+        types = pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(rows, types, strict=True)], ["bucket", "known", "ranks", "owners", "starts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
