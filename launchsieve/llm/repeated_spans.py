@@ -30,6 +30,9 @@ BUCKET_BYTES = 12_000_000
 #: Ranks that a task holds before it deals them to their buckets.
 SENT_AT_ONCE = 400_000
 
+#: Text bytes whose ranks are computed at once.
+RANKED_BYTES = 1 << 18
+
 #: Rounds in which the edges' buckets are sorted; each round's ranks leave the disk before the next.
 ROUNDS = 2
 
@@ -95,6 +98,11 @@ def _starts(column: pa.Array, k: int) -> np.ndarray:
     return np.frombuffer(column[k].as_buffer(), np.uint32).astype(np.int64)
 
 
+def _release() -> None:
+    """Give memory that Arrow keeps for later back to the system: tasks of all steps share their Python processes."""
+    pa.default_memory_pool().release_unused()
+
+
 def _rank(choose: Callable, length: int, buckets: int, turn: int, turns: int):
     """Sends the ranks of the chosen starts to their buckets, each rank at most twice at once.
 
@@ -124,7 +132,7 @@ def _rank(choose: Callable, length: int, buckets: int, turn: int, turns: int):
         for batch in batches:
             ranks, owners, starts, held = [], [], [], 0
             ids, stated = batch.column("owner").to_numpy(), [c for c in ("ties", "hits", "asked") if c in batch.schema.names]
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), RANKED_BYTES):
                 chosen, sums = [], rolling(part.data)
                 for k, size in enumerate(np.diff(part.offsets)):
                     chosen.append(choose(int(size), *[_starts(batch.column(c), part.first + k) for c in stated]))
@@ -143,6 +151,7 @@ def _rank(choose: Callable, length: int, buckets: int, turn: int, turns: int):
                     ranks, owners, starts, held = [], [], [], 0
             if held:
                 yield from deal(*map(np.concatenate, (ranks, owners, starts)))
+            _release()
 
     return run
 
@@ -153,7 +162,7 @@ def _ask(modulus: int, length: int, need: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("owner").to_numpy()
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), RANKED_BYTES):
                 sums, sent = rolling(part.data), []
                 for k in range(part.first, part.last):
                     a, b = part.offsets[k - part.first : k - part.first + 2]
@@ -182,6 +191,7 @@ def _ties(parts: int):
     """Sorts one bucket and returns the starts whose rank occurs again, by part of their documents."""
 
     def run(table: pa.Table) -> pa.Table:
+        _release()
         known = table.column("known").to_numpy()
         sent = table.filter(pa.array(~known))
         ranks = _joined(sent, "ranks", np.uint64)
@@ -223,6 +233,7 @@ def _attach(name: str, inner: bool):
     """Adds the found starts of each document as column ``name``; ``inner`` drops documents without any."""
 
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
+        _release()
         owners, starts = _joined(found, "owners", np.int64), _joined(found, "starts", np.uint32)
         order = np.lexsort((starts, owners))
         owners, starts = owners[order], starts[order]
