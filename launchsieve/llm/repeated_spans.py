@@ -34,7 +34,7 @@ SENT_AT_ONCE = 400_000
 RANKED_BYTES = 1 << 18
 
 #: Rounds in which the edges' buckets are sorted; each round's ranks leave the disk before the next.
-ROUNDS = 3
+ROUNDS = 2
 
 _SENT = "bucket int, known boolean, ranks binary, owners binary, starts binary"
 _FOUND = "part int, owners binary, starts binary"
