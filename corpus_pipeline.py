@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchsieve.llm.exact_dedup import exact_duplicates
+from launchsieve.llm.exact_dedup import exact_duplicates, text_digest
 from launchsieve.llm.mixing import mix_report, word_count
 from launchsieve.llm.packing import pack
 from launchsieve.llm.queries import TOXIC_FROM
 from launchsieve.llm.scratch import Scratch
 from launchsieve.llm.shingle_join import shingle_join
-from launchsieve.llm.toxicity import score_toxicity
+from launchsieve.llm.toxicity import score_rows
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -25,16 +25,16 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score stays below the limit; learns from the folder's labels."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return _without(docs, score_toxicity(docs, labels, F.lit(True)).where(F.col("score") >= TOXIC_FROM))
+    return score_rows(docs, labels, F.lit(True), docs.columns).where(F.col("score") < TOXIC_FROM).select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts, and one row of each repeated document."""
-    verdicts = Scratch(spark, "copies").store(exact_duplicates(docs).select("doc_id", "kept"), "verdicts")
-    left = _without(docs, verdicts.where("not kept"))
-    repeated = verdicts.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return _without(left, repeated).unionByName(once)
+    name = lambda digest: F.concat_ws(":", F.col("doc_id").cast("string"), digest).alias("name")
+    stay = exact_duplicates(docs).where("kept").select(name(F.col("text_sha256")))
+    rows = docs.select(name(text_digest("text")), F.struct(*docs.columns).alias("row"))
+    # Both steps go by name, so the texts are dealt once.
+    return rows.join(stay, "name", "left_semi").dropDuplicates(["name"]).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -63,9 +63,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Applies all stages to ``documents`` of the folder; every stage's result is a table in the shared folder."""
+    """Applies all stages to ``documents`` of the folder; a stage's table in the shared folder goes once the next one is stored."""
     scratch = Scratch(spark, "corpus")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
+    before = ()
     for name, stage in STAGES:
-        docs = scratch.store(stage(spark, docs, folder), name.replace(" ", "-"))
+        table = name.replace(" ", "-")
+        docs = scratch.store(stage(spark, docs, folder), table)
+        scratch.drop(*before)
+        before = (table,)
     return docs

@@ -199,15 +199,12 @@ def _overlaps(percent: int):
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(a, b, linked) of the pairs; a task holds one pivot's set and streams the members past it."""
     dealt = pairs.select(F.col("a").alias("pivot"), F.col("b").alias("member"))
-    stars = dealt.groupBy("pivot").agg(F.count("*").alias("members"))
-    tasks = F.expr(f"cast(members div {MEMBERS_PER_TASK} + 1 as int)")
-    dealt = dealt.join(stars, "pivot").withColumn("share", F.pmod(F.xxhash64("member"), tasks).cast("int"))
-    heads = stars.select("pivot", F.explode(F.sequence(F.lit(0), tasks - 1)).alias("share"))
-    rows = (
-        heads.join(sets, F.col("pivot") == F.col("set_id"))
-        .select("pivot", "share", F.lit(None).cast("long").alias("member"), "codes")
-        .unionByName(dealt.join(sets, F.col("member") == F.col("set_id")).select("pivot", "share", "member", "codes"))
-    )
+    stars = dealt.groupBy("pivot").agg((F.count("*") / MEMBERS_PER_TASK + 1).cast("int").alias("tasks"))
+    # Only the few pivots with very many members need several tasks.
+    dealt = dealt.join(stars.where("tasks > 1"), "pivot", "left")
+    dealt = dealt.select("pivot", F.pmod(F.xxhash64("member"), F.coalesce("tasks", F.lit(1))).cast("int").alias("share"), "member", F.col("member").alias("set_id"))
+    heads = stars.select("pivot", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("share"), F.lit(None).cast("long").alias("member"), F.col("pivot").alias("set_id"))
+    rows = heads.unionByName(dealt).join(sets, "set_id").select("pivot", "share", "member", "codes")
     rows = rows.repartition("pivot", "share").sortWithinPartitions("pivot", "share", F.col("member").asc_nulls_first())
     return rows.mapInArrow(_overlaps(percent), "a long, b long, linked boolean")
 

@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from launchsieve.llm.scratch import Scratch
 from launchsieve.llm.textbytes import LOWER, Slice, rolling, slices, span_hash, words
@@ -121,14 +122,19 @@ def _features(lexicon: np.ndarray, columns: list[str]):
     return run
 
 
-def text_features(documents: DataFrame, lexicon: np.ndarray, columns: dict[str, str]) -> DataFrame:
-    """``columns`` (name to type) of ``documents`` and the dense features of ``text``; a null text counts as empty."""
-    schema = ", ".join([f"{c} {kind}" for c, kind in columns.items()] + [f"{x} double" for x in FEATURES])
-    return documents.select("text", *columns).mapInArrow(_features(lexicon, list(columns)), schema)
+def text_features(documents: DataFrame, lexicon: np.ndarray, columns: list[str]) -> DataFrame:
+    """``columns`` of ``documents`` and the dense features of ``text``; a null text counts as empty."""
+    schema = StructType([*documents.select(*columns).schema.fields, *[StructField(x, DoubleType()) for x in FEATURES]])
+    return documents.select("text", *columns).mapInArrow(_features(lexicon, columns), schema)
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, trained_on: Column) -> DataFrame:
-    """(doc_id, score) of every row of ``documents`` (doc_id, text); the score is the probability of a toxic label.
+    """(doc_id, score) of every row of ``documents``; see ``score_rows``."""
+    return score_rows(documents, labels, trained_on, ["doc_id"]).select("row.doc_id", "score")
+
+
+def score_rows(documents: DataFrame, labels: DataFrame, trained_on: Column, columns: list[str]) -> DataFrame:
+    """(row, score) of every row of ``documents`` (doc_id, text): ``columns`` as a struct, and the probability of a toxic label.
 
     Learns from ``labels`` (doc_id, toxic) of the documents where ``trained_on``
     holds; null labels are ignored. Where these hold no toxic or no other text,
@@ -138,15 +144,17 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, trained_on: Column)
     scratch = Scratch(documents.sparkSession, "toxicity")
     labels = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     share = min(1.0, TRAINING_ROWS / max(1, labels.count()))
-    labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-    drawn = documents.where(trained_on).select("doc_id", "text").join(labels, "doc_id")
+    chosen = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1 << 20)) < int(share * (1 << 20)) + 1
+    # Both sides are thinned out before the join, so that only the sample's texts move.
+    drawn = documents.where(trained_on & chosen).select("doc_id", "text").join(labels.where(chosen), "doc_id")
     drawn = scratch.store(drawn.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(10)).cast("int")), "labelled")
     kinds = {r.toxic: r["count"] for r in drawn.groupBy("toxic").count().collect()}
+    rows = documents.select("text", F.struct(*columns).alias("row"))
     if len(kinds) < 2:
-        return documents.select("doc_id", F.lit(1.0 if 1 in kinds else 0.0).alias("score"))
+        return rows.select("row", F.lit(1.0 if 1 in kinds else 0.0).alias("score"))
     lexicon = learn_lexicon(drawn.where("part < 5"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    known = assembler.transform(scratch.store(text_features(drawn, lexicon, {"toxic": "int", "part": "int"}), "features").coalesce(2)).cache()
+    known = assembler.transform(scratch.store(text_features(drawn, lexicon, ["toxic", "part"]), "features").coalesce(2)).cache()
     fit_on = known.where("part between 5 and 8")
     if fit_on.select("toxic").distinct().count() < 2:
         fit_on = known
@@ -155,5 +163,5 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, trained_on: Column)
     held = trees.transform(known.where("part >= 5")).select(raw, F.col("toxic").cast("double").alias("toxic"))
     calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score").fit(held)
     known.unpersist()
-    every = assembler.transform(text_features(documents, lexicon, {"doc_id": "long"}))
-    return calibration.transform(trees.transform(every).select("doc_id", raw)).select("doc_id", "score")
+    every = assembler.transform(text_features(rows, lexicon, ["row"]))
+    return calibration.transform(trees.transform(every).select("row", raw)).select("row", "score")
