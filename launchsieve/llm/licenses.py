@@ -74,12 +74,22 @@ def find_licenses(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     idf = found.groupBy("word").agg(F.count_distinct("row").alias("n")).join(files, F.lit(True)).select("word", F.log((F.col("files") + 1) / F.col("n") + 1).alias("idf"))
     index = index.join(idf, "word")
     totals = index.groupBy("label").agg(F.sum("idf").alias("total"), F.max_by("word", F.when(F.col("key"), F.col("idf"))).alias("rarest"))
-    index = index.join(totals, "label").withColumn("rare", F.col("word") == F.col("rarest"))
-    # The rarest word of each key phrase proposes places; the other words must agree on the place.
-    places = found.join(index, "word").groupBy("row", "label", (F.col("at") - F.col("offset")).alias("at")).agg(
-        F.max("rare").alias("rare"), F.sum(F.col("key").cast("int")).alias("matched"), F.max("need").alias("need"), (F.sum("idf") / F.max("total")).alias("score")
+    index = index.join(totals, "label").withColumn("rare", F.col("key") & (F.col("word") == F.col("rarest")))
+    return docs.select("row", "doc_id", "n_words"), match_notices(found, index)
+
+
+def match_notices(found: DataFrame, index: DataFrame) -> DataFrame:
+    """(row, label, at, score): places of key phrases among the words ``found`` (row, at, word).
+
+    ``index`` holds each notice's postings. Those marked ``rare`` propose places;
+    the other words are looked up only where a proposed place expects them.
+    """
+    places = found.join(index.where("rare"), "word").select("row", "label", (F.col("at") - F.col("offset")).alias("start")).distinct()
+    expected = places.join(index, "label").withColumn("at", F.col("start") + F.col("offset"))
+    agreed = expected.join(found, ["row", "at", "word"]).groupBy("row", "label", "start").agg(
+        F.sum(F.col("key").cast("int")).alias("matched"), F.max("need").alias("need"), (F.sum("idf") / F.max("total")).alias("score")
     )
-    return docs.select("row", "doc_id", "n_words"), places.where("rare and matched = need").select("row", "label", "at", "score")
+    return agreed.where("matched = need").select("row", "label", F.col("start").alias("at"), "score")
 
 
 def license_report(documents: DataFrame) -> DataFrame:
