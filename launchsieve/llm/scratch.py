@@ -25,7 +25,7 @@ class Scratch:
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
         self._made.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
