@@ -559,6 +559,24 @@ def stream_ingest(spark: SparkSession, folder: str, root: str | None = None) ->
     return tokens_df
 
 
+def _screened(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    from launchsieve.streaming import jobs as streams
+
+    stored = T.tokens(spark, folder), T.snapshots(spark, folder)
+    streams.ingest(spark, T.table_path(folder, "observations"), *stored, root, staging=T.staging(spark, folder))
+    return streams.staged_rows(spark, root)
+
+
+def stream_screen(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The staging table after each closed window was ingested, classified, boosted and staged; ``root`` resumes a stopped run."""
+    return _screened(spark, folder, root or run_folder(spark, "stream_screen")).select(*S.STAGING_COLUMNS)
+
+
+def stream_screen_windows(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The tokens that each window of ``stream_screen`` stages, with the words trending in it."""
+    return _screened(spark, folder, root or run_folder(spark, "stream_screen_windows")).where("window_start is not null")
+
+
 def stream_liquidity_alerts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Tokens whose liquidity halves within five minutes, from the observation stream; ``root`` resumes a stopped run."""
     from launchsieve.streaming import alerts

@@ -53,7 +53,7 @@ def token_classes(tokens_df: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
     return tokens_df.filter(classifiable()).select("id", *class_columns(t))
 
 
-def classify(tokens_df: DataFrame, as_of: int, t: Thresholds = DEFAULTS) -> DataFrame:
+def classify(tokens_df: DataFrame, as_of: int | Column, t: Thresholds = DEFAULTS) -> DataFrame:
     """Set priority tiers 1-4 on classifiable tokens (overwriting a boost) and stamp them.
 
     A projection only: the rule reads each row on its own, so nothing shuffles.

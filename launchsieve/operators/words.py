@@ -13,14 +13,17 @@ TOP_TIERS = (1.0, 2.0)
 KEY_CHARS = 3
 
 
-def name_words(df: DataFrame, t: Thresholds = DEFAULTS, name: str = "name", key: str = "id") -> DataFrame:
+def name_words(
+    df: DataFrame, t: Thresholds = DEFAULTS, name: str = "name", key: str = "id", by: tuple[str, ...] = ()
+) -> DataFrame:
     """The first ``max_words`` words of each name: split on single spaces, lower-cased.
 
     Doubled, leading or trailing spaces give empty words that use up a
     position; punctuation stays. Null names give no rows.
     """
     words = F.slice(F.split(F.col(name), " ", -1), 1, t.max_words)
-    return df.select(key, F.posexplode(words).alias("_pos", "_word")).select(
+    return df.select(*by, key, F.posexplode(words).alias("_pos", "_word")).select(
+        *by,
         key,
         (F.col("_pos") + 1).cast("int").alias("pos"),
         F.lower(F.col("_word")).alias("word"),
@@ -37,13 +40,14 @@ def _top_tier(df: DataFrame) -> DataFrame:
     return df.filter(F.col("priority_level").isin(list(TOP_TIERS)))
 
 
-def word_frequency(tokens_df: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+def word_frequency(tokens_df: DataFrame, t: Thresholds = DEFAULTS, by: tuple[str, ...] = ()) -> DataFrame:
     """Words occurring more than once across the names of tier 1 and 2 tokens.
 
-    Occurrences are counted, so a word twice in one name is shared.
+    Occurrences are counted, so a word twice in one name is shared. With ``by``,
+    each group of tokens with equal values there shares words of its own.
     """
-    words = countable_words(name_words(_top_tier(tokens_df), t), t)
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    words = countable_words(name_words(_top_tier(tokens_df), t, by=by), t)
+    return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
 
 
 def _grams(text: Column, size: int) -> Column:
@@ -53,34 +57,37 @@ def _grams(text: Column, size: int) -> Column:
     return F.transform(starts, lambda i: F.substring(text, i, size))
 
 
-def match_common_words(tokens_df: DataFrame, t: Thresholds = DEFAULTS) -> DataFrame:
+def match_common_words(tokens_df: DataFrame, t: Thresholds = DEFAULTS, by: tuple[str, ...] = ()) -> DataFrame:
     """Tier 1 and 2 tokens whose lower-cased name contains a shared word anywhere.
 
     A substring match of every name against every word would be a nested
     loop. Instead each word is keyed by its first three characters (or the
     whole word when shorter) and each name by all its substrings of one to
     three characters, so the match is an equi-join on that key, confirmed
-    with a literal ``contains``. No side needs to fit in memory.
+    with a literal ``contains``. No side needs to fit in memory. ``by`` as in
+    ``word_frequency``.
     """
-    shared = word_frequency(tokens_df, t).select(
-        "word", F.substring(F.col("word"), 1, KEY_CHARS).alias("_key")
+    shared = word_frequency(tokens_df, t, by).select(
+        *by, "word", F.substring(F.col("word"), 1, KEY_CHARS).alias("_key")
     )
-    names = _top_tier(tokens_df).select("id", "priority_level", F.lower(F.col("name")).alias("_lname")).filter(
+    names = _top_tier(tokens_df).select(*by, "id", "priority_level", F.lower(F.col("name")).alias("_lname")).filter(
         F.col("_lname").isNotNull()
     )
     grams = F.array_distinct(F.concat(*[_grams(F.col("_lname"), k) for k in range(1, KEY_CHARS + 1)]))
-    keyed = names.select("id", "priority_level", "_lname", F.explode(grams).alias("_key"))
-    hits = keyed.join(shared, "_key").filter(F.col("_lname").contains(F.col("word")))
-    return hits.groupBy("id").agg(
+    keyed = names.select(*by, "id", "priority_level", "_lname", F.explode(grams).alias("_key"))
+    hits = keyed.join(shared, [*by, "_key"]).filter(F.col("_lname").contains(F.col("word")))
+    return hits.groupBy(*by, "id").agg(
         F.first("priority_level").alias("priority_level"),
         F.sort_array(F.collect_set("word")).alias("words"),
     )
 
 
-def boost_common_words(tokens_df: DataFrame, as_of: int, t: Thresholds = DEFAULTS) -> DataFrame:
-    """Raise matching tier 1 and 2 tokens to priority 0.5 and stamp them."""
-    matched = match_common_words(tokens_df, t).select("id", F.lit(True).alias("_boost"))
-    joined = tokens_df.join(matched, "id", "left")
+def boost_common_words(
+    tokens_df: DataFrame, as_of: int | Column, t: Thresholds = DEFAULTS, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Raise matching tier 1 and 2 tokens to priority 0.5 and stamp them; ``by`` as in ``word_frequency``."""
+    matched = match_common_words(tokens_df, t, by).select(*by, "id", F.lit(True).alias("_boost"))
+    joined = tokens_df.join(matched, [*by, "id"], "left")
     hit = F.coalesce(F.col("_boost"), F.lit(False))
     cols = []
     for c in tokens_df.columns:

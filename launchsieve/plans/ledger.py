@@ -10,7 +10,7 @@ from launchsieve.functions.ordered import with_running_max
 from launchsieve.operators import admission
 from launchsieve.operators.state import JUNK_RULES
 from launchsieve.plans.history import Past
-from launchsieve.plans.replay import MAX_SEGMENT_BATCHES, Calendar, apply_log, start_state, token_events
+from launchsieve.plans.replay import MAX_SEGMENT_BATCHES, Calendar, apply_log, calendar_rows, start_state, token_events
 from launchsieve.sources.store import VersionedTables
 
 LEDGER_DDL = (
@@ -19,11 +19,6 @@ LEDGER_DDL = (
 )
 
 
-def _calendar_rows(log: DataFrame, cal: Calendar) -> DataFrame:
-    rows = [(k, int(b), int(a)) for k, (b, a) in enumerate(zip(cal.starts, cal.as_of, strict=True))]
-    return log.sparkSession.createDataFrame(rows, "k long, _b long, as_of long")
-
-
 def batch_accounts(
     tokens_df: DataFrame, past: Past, log: DataFrame, cal: Calendar, run: int, t: Thresholds = DEFAULTS
 ) -> DataFrame:
@@ -43,7 +38,7 @@ def batch_accounts(
     ended = events.where("event = 'rescored'").groupBy(F.col("to_b").alias("k")).agg(F.count(F.lit(1)).alias("_ended"))
     seen = distinct.groupBy("_b").agg(F.count(F.lit(1)).alias("observed"))
     kept = admitted.groupBy("_b").agg(F.count(F.lit(1)).alias("admitted"))
-    joined = _calendar_rows(log, cal).join(seen, "_b", "left").join(kept, "_b", "left").join(happened, "k", "left").join(ended, "k", "left")
+    joined = calendar_rows(log, cal).join(seen, "_b", "left").join(kept, "_b", "left").join(happened, "k", "left").join(ended, "k", "left")
     all_before = Window.partitionBy(F.lit(0)).orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     value = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long")
     held = past.activity().agg(F.sum("n")).first()[0] or 0
@@ -88,7 +83,7 @@ def purge_regret(tokens_df: DataFrame, history: DataFrame, log: DataFrame, cal:
     distinct = admission.distinct_observations(log)
     admitted = admission.admit(distinct, t)
     removals = token_events(tokens_df, Past(None, history), admitted, cal, t).where("event = 'purged'")
-    removals = removals.join(_calendar_rows(log, cal).withColumnRenamed("k", "from_b"), "from_b")
+    removals = removals.join(calendar_rows(log, cal).withColumnRenamed("k", "from_b"), "from_b")
     later = distinct.groupBy("id", "_b").agg(F.max("price_usd").alias("top"))
     nothing = F.lit(None).cast("double")
     batches = later.select("id", (-F.col("_b")).alias("back"), F.lit(1).alias("kind"), "top", nothing.alias("price"), *[F.lit(False).alias(r) for r in JUNK_RULES])

@@ -32,7 +32,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchsieve import schemas as S
@@ -97,6 +97,12 @@ def calendar_of(log: DataFrame, carry: int | None = None) -> Calendar:
     return Calendar(starts, running.astype("int64"))
 
 
+def calendar_rows(log: DataFrame, cal: Calendar) -> DataFrame:
+    """The calendar as a table: index ``k``, batch start ``_b`` and ``as_of``."""
+    rows = [(k, int(b), int(a)) for k, (b, a) in enumerate(zip(cal.starts, cal.as_of, strict=True))]
+    return log.sparkSession.createDataFrame(rows, "k long, _b long, as_of long")
+
+
 def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool, events: bool = False):
     """The per-token walk; it closes over plain numbers and arrays only, so tasks need no package.
 
@@ -156,6 +162,8 @@ def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool, events: bool = Fa
             st["price"] = num(price_col[i])
             stamp = num(stamp_col[i])
             st["stamp"] = None if stamp is None else int(stamp)
+        # A screening that follows each batch stamps some stored tokens the first time.
+        stamped_at_first = len(init) > 0 and bool(repeated_col[init[0]])
 
         def illiquid() -> bool:
             f, c = st["fdv"], st["cur"]
@@ -191,7 +199,7 @@ def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool, events: bool = Fa
             if not st["alive"] or a > b:
                 return
             e_end = min(eligible_until(), b + 1)
-            refresh_first = a if e_end > a else None
+            refresh_first = a if e_end > a or (stamped_at_first and st["in_initial"]) else None
             purge_at = None
             if purging:
                 cands = []
@@ -268,17 +276,19 @@ def lifecycles(
     t: Thresholds = DEFAULTS,
     purging: bool = True,
     fdv: str = "fdv",
+    stamped: Column | None = None,
 ) -> DataFrame:
     """Per token id: survival, surviving-history start, last rescore batch and final stamp."""
-    return _walk(lifecycle_inputs(tokens_df, past, admitted, fdv), _lifecycle_fn(cal, t, purging), LIFECYCLE_DDL)
+    return walk_tokens(lifecycle_inputs(tokens_df, past, admitted, fdv, stamped), _lifecycle_fn(cal, t, purging), LIFECYCLE_DDL)
 
 
 def token_events(tokens_df: DataFrame, past: Past, admitted: DataFrame, cal: Calendar, t: Thresholds = DEFAULTS) -> DataFrame:
     """Every insert, update, purge and rescore that a full replay of the batches does (``EVENT_DDL``)."""
-    return _walk(lifecycle_inputs(tokens_df, past, admitted), _lifecycle_fn(cal, t, True, events=True), EVENT_DDL)
+    return walk_tokens(lifecycle_inputs(tokens_df, past, admitted), _lifecycle_fn(cal, t, True, events=True), EVENT_DDL)
 
 
-def _walk(rows: DataFrame, walk: Callable[[pd.DataFrame], pd.DataFrame], ddl: str) -> DataFrame:
+def walk_tokens(rows: DataFrame, walk: Callable[[pd.DataFrame], pd.DataFrame], ddl: str) -> DataFrame:
+    """Apply ``walk`` to the rows of each token."""
     # The walk is Python work per row, so the width is fixed explicitly: adaptive coalescing sizes
     # partitions by bytes and would fold a small input into one Python task. The grouping reuses
     # this hash partitioning, so no further exchange is added.
@@ -286,8 +296,13 @@ def _walk(rows: DataFrame, walk: Callable[[pd.DataFrame], pd.DataFrame], ddl: st
     return rows.repartition(width, "id").groupBy("id").applyInPandas(walk, ddl)
 
 
-def lifecycle_inputs(tokens_df: DataFrame, past: Past, admitted: DataFrame, fdv: str = "fdv") -> DataFrame:
-    """The walk's input: one row per stored token, per history token and per (token, batch)."""
+def lifecycle_inputs(
+    tokens_df: DataFrame, past: Past, admitted: DataFrame, fdv: str = "fdv", stamped: Column | None = None
+) -> DataFrame:
+    """The walk's input: one row per stored token, per history token and per (token, batch).
+
+    ``stamped`` tells which stored tokens a screening after the first batch stamps.
+    """
     null_long = F.lit(None).cast("long")
     null_double = F.lit(None).cast("double")
     has_fields = "created_timestamp" in tokens_df.columns
@@ -301,7 +316,7 @@ def lifecycle_inputs(tokens_df: DataFrame, past: Past, admitted: DataFrame, fdv:
         F.col(fdv).cast("double").alias("fdv"),
         F.col("cur_liq_usd").cast("double").alias("cur"),
         (F.col("price_usd") if "price_usd" in tokens_df.columns else null_double).alias("price"),
-        F.lit(None).cast("boolean").alias("repeated"),
+        (F.lit(False) if stamped is None else F.coalesce(stamped, F.lit(False))).alias("repeated"),
         F.col("internal_update_timestamp").cast("long").alias("stamp"),
     )
     history_rows = past.activity().select(
@@ -365,7 +380,8 @@ def replay(
     return changes.tokens, left.select(*changes.added.columns).unionByName(changes.added)
 
 
-def _admitted(log: DataFrame, t: Thresholds, slim: bool) -> DataFrame:
+def admitted_rows(log: DataFrame, t: Thresholds = DEFAULTS, slim: bool = False) -> DataFrame:
+    """The observations of a log that pass its gate, each once."""
     if slim:
         return admission.admit_slim(log.dropDuplicates(["seq"]), t)
     return admission.admit(admission.distinct_observations(log), t)
@@ -373,7 +389,7 @@ def _admitted(log: DataFrame, t: Thresholds, slim: bool) -> DataFrame:
 
 def snapshots_of(log: DataFrame, id_base: int, t: Thresholds = DEFAULTS, slim: bool = False) -> DataFrame:
     """History rows of the admitted observations of a log, each with its batch ``_b``."""
-    admitted = _admitted(log, t, slim)
+    admitted = admitted_rows(log, t, slim)
     if slim:
         return slim_history_rows(admitted, id_base, carry=("_b",))
     return scoring.build_snapshots(admitted, id_base, carry=("_b",)).select(*S.SNAPSHOT_COLUMNS, "_b")
@@ -387,21 +403,23 @@ def replay_changes(
     cal: Calendar,
     t: Thresholds = DEFAULTS,
     slim: bool = False,
+    stamped: Column | None = None,
 ) -> Changes:
     """What applying every batch of ``log`` in order does to the token table and the history.
 
     ``log`` carries ``_b``, the batch start of each row in epoch seconds, and is
     already cleaned (NaN as null); ``new_rows`` are its ``snapshots_of``. Full logs go
     through admission, upsert, history, purge and rescore; slim logs through the burn
-    gate, slim upsert, four-column history and rescore, with no purge.
+    gate, slim upsert, four-column history and rescore, with no purge. ``stamped`` as in
+    ``lifecycle_inputs``.
     """
     if slim:
         fields, columns, fdv = S.SLIM_FIELDS, S.SLIM_TOKEN_COLUMNS, "marketCap"
     else:
         fields, columns, fdv = S.OBSERVED_FIELDS, S.TOKEN_COLUMNS, "fdv"
-    admitted = _admitted(log, t, slim)
+    admitted = admitted_rows(log, t, slim)
 
-    life = lifecycles(tokens_df, past, admitted, cal, t, purging=not slim, fdv=fdv)
+    life = lifecycles(tokens_df, past, admitted, cal, t, purging=not slim, fdv=fdv, stamped=stamped)
     work_root(log.sparkSession)
     life = life.checkpoint()
     alive = life.filter("alive")
@@ -467,12 +485,14 @@ def apply_log(
     t: Thresholds = DEFAULTS,
     slim: bool = False,
     extra: Callable[[Calendar, Past], dict[str, DataFrame]] = lambda cal, past: {},
+    cycle: Callable[..., tuple[Changes, DataFrame]] | None = None,
 ) -> Calendar | None:
     """Apply the batches of ``log`` to the state of version ``before`` and commit the result as ``version``.
 
     The token table is written anew and the history only grows by what the log adds
     and deletes. ``carry`` is the latest observation time before the log, and ``extra``
-    gives tables to commit along. Returns the batches applied; without any, nothing is
+    gives tables to commit along. ``cycle`` takes the place of ``replay_changes`` and also
+    gives the rows to append to table ``staged``. Returns the batches applied; without any, nothing is
     written and the result is None.
     """
     cal = calendar_of(log, carry)
@@ -481,8 +501,12 @@ def apply_log(
     history = HistoryLog(store)
     new = snapshots_of(log, id_base, t, slim)
     past = history.past(before, new)
-    changes = replay_changes(store.read("tokens", before), past, log, new, cal, t, slim)
-    attempt = store.attempt(version)
+    attempt, tokens_df = store.attempt(version), store.read("tokens", before)
+    if cycle is None:
+        changes = replay_changes(tokens_df, past, log, new, cal, t, slim)
+    else:
+        changes, staged = cycle(tokens_df, store.read_all("staged", before), past, log, new, cal, id_base, t)
+        attempt.write("staged", staged)
     history.append(attempt, version, past, changes.added, changes.deleted, int(cal.as_of[-1]))
     attempt.write("tokens", changes.tokens)
     for name, table in extra(cal, past).items():

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from launchsieve import schemas as S
 from launchsieve.config import DEFAULTS, Thresholds
 from launchsieve.operators import admission, feed, scoring
-from launchsieve.plans import replay
+from launchsieve.plans import replay, screening
 from launchsieve.plans.history import HistoryLog, Past
 from launchsieve.sources.store import VersionedTables, _Fs, attempt_path
 
@@ -222,6 +222,7 @@ def ingest(
     delay_seconds: int = 600,
     t: Thresholds = DEFAULTS,
     files_per_trigger: int | None = None,
+    staging: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply the ingest job to each closed arrival window of the observation stream.
 
@@ -233,12 +234,19 @@ def ingest(
     applied and leaves the state alone. When the input ends, the windows still open are applied to a copy of the
     state's last version: the resumable state only advances with the watermark, so a
     later run with more input still finds its windows open.
+
+    With ``staging``, each window's ingest is followed by classifying, boosting and staging;
+    ``staged_rows`` then reads the staging table from ``root``.
     """
     store = VersionedTables(spark, f"{root}/state")
     seconds = t.batch_seconds
     top = history.agg(F.max("id")).first()[0]
     id_base = 0 if top is None else int(top) + 1
-    replay.start_state(store, tokens_df, history, {"progress": _progress(spark, None, None)})
+    cycle, start = None, {"progress": _progress(spark, None, None)}
+    if staging is not None:
+        nothing = F.lit(None).cast("timestamp").alias("window_start"), F.lit(None).cast("array<string>").alias("shared_words")
+        cycle, start["staged"] = screening.screen_changes, staging.select(*nothing, *S.STAGING_COLUMNS)
+    replay.start_state(store, tokens_df, history, start)
 
     def open_windows() -> tuple[DataFrame | None, int | None, Row]:
         """Landed rows that are not applied yet, the latest arrival and the progress."""
@@ -276,7 +284,7 @@ def ingest(
         for start in [] if first is None else range(first, last + 1, width):
             part = closed.filter((F.col("_b") >= start) & (F.col("_b") < start + width))
             before = store.latest()
-            cal = replay.apply_log(store, before, before + 1, part, id_base, as_of, t, extra=progress)
+            cal = replay.apply_log(store, before, before + 1, part, id_base, as_of, t, extra=progress, cycle=cycle)
             as_of = as_of if cal is None else int(cal.as_of[-1])
 
     query = (
@@ -294,15 +302,29 @@ def ingest(
     carry = store.read("progress", last).first()["as_of"]
     new = replay.snapshots_of(rows, id_base, t)
     cal = replay.calendar_of(rows, carry)
-    changes = replay.replay_changes(store.read("tokens", last), log.past(last, new), rows, new, cal, t)
     results = VersionedTables(spark, f"{root}/result")
     done = results.latest()
     attempt = results.attempt(0 if done is None else done + 1)
+    if cycle is None:
+        changes = replay.replay_changes(store.read("tokens", last), log.past(last, new), rows, new, cal, t)
+    else:
+        changes, staged = cycle(store.read("tokens", last), store.read_all("staged", last), log.past(last, new), rows, new, cal, id_base, t)
+        attempt.write("staged", staged)
     tokens_now, added, deleted = (attempt.write(name, getattr(changes, name)) for name in changes._fields)
     attempt.commit()
     left = log.rows(last).join(deleted, "token_id", "left_anti").select(*added.columns)
     return tokens_now, left.unionByName(added)
 
 
+def staged_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every staged token after an ``ingest`` with staging, with its window and that window's shared words.
+
+    Rows of windows that the watermark has closed are written once, with their window's
+    state; those of windows still open belong to the newest run's result.
+    """
+    rows, results = VersionedTables(spark, f"{root}/state").read_all("staged"), VersionedTables(spark, f"{root}/result")
+    return rows if results.latest() is None else rows.unionByName(results.read("staged"))
+
+
 def _progress(spark: SparkSession, applied_through: int | None, as_of: int | None) -> DataFrame:
     return spark.createDataFrame([(applied_through, as_of)], "applied_through bigint, as_of bigint")
