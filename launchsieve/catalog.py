@@ -388,6 +388,25 @@ def curate_lists(spark: SparkSession, folder: str, as_of: int = DEFAULT_AS_OF, r
     return store.read("checked", 0)
 
 
+def recheck_golden(
+    spark: SparkSession, folder: str, as_of: int = DEFAULT_AS_OF, limit: float = 3.75, root: str | None = None
+) -> DataFrame:
+    """Golden rows that became risky and move to the silver list; both lists are written together."""
+    blacklist = T.conform(T.read_table(spark, folder, "blacklist"), S.BLACKLIST_DDL)
+    deletions = T.conform(T.read_table(spark, folder, "delete_logs"), S.DELETE_LOG_DDL)
+    golden = T.conform(T.read_table(spark, folder, "golden_tokens"), S.GOLDEN_DDL, S.LIST_DEFAULTS)
+    silver = T.conform(T.read_table(spark, folder, "silver_tokens"), S.SILVER_DDL, S.LIST_DEFAULTS)
+    store = VersionedTables(spark, root or run_folder(spark, "recheck_golden"))
+    if not store.is_committed(0):
+        attempt = store.attempt(0)
+        moved = attempt.write("moved", curation.recheck_golden(golden, silver, blacklist, deletions, as_of, limit))
+        for name, table in curation.rechecked_lists(moved, golden, silver).items():
+            attempt.write(name, table)
+        attempt.commit()
+    columns = S.names_of(S.SILVER_DDL)
+    return store.read("moved", 0).select(*columns, "added")
+
+
 def review_packets(spark: SparkSession, folder: str) -> DataFrame:
     return tiers.review_packets(T.staging(spark, folder))
 

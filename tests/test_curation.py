@@ -4,6 +4,8 @@ import re
 import tempfile
 
 from launchsieve import catalog
+from launchsieve import schemas as S
+from launchsieve.operators import curation
 from launchsieve.sources import tables as T
 from launchsieve.sources.store import VersionedTables
 
@@ -48,3 +50,44 @@ def test_staged_tokens_get_their_risks_and_lists(spark):
         assert not {r["address"] for r in added} & known
         assert {r["address"] for r in added} == {r["address"] for r in found if r["list"] == name} - known
         assert all(r["holders"] is None for r in added)
+
+
+def test_risky_golden_rows_move_to_the_silver_list_once(spark):
+    fields = S.names_of(S.GOLDEN_DDL)
+    row = lambda **known: tuple(known.get(c) for c in fields)
+    golden = spark.createDataFrame([
+        row(id=1, address="a", devHoldingSupplyPerc=4.0, migrated_timestamp=10),
+        row(id=2, address="a", devHoldingSupplyPerc=3.75, migrated_timestamp=10),
+        row(id=3, address="b", devHoldingSupplyPerc=float("nan"), migrated_timestamp=10),
+        row(id=4, address="c", migrated_timestamp=10),
+        row(id=5, address=None, devHoldingSupplyPerc=9.0, migrated_timestamp=10),
+        row(id=6, address=None, devHoldingSupplyPerc=9.0, migrated_timestamp=10),
+        row(id=7, address="d", migrated_timestamp=10),
+    ], S.struct_of(S.GOLDEN_DDL))
+    silver = spark.createDataFrame([(50, "c"), (51, None)], "id long, address string")
+    silver = T.conform(silver, S.SILVER_DDL, S.LIST_DEFAULTS)
+    blacklist = spark.createDataFrame(
+        [(1, "confirmed", "a", None), (2, "confirmed", "a", None), (3, "suspected", "b", None), (4, "confirmed", None, None)], S.struct_of(S.BLACKLIST_DDL)
+    )
+    deletions = spark.createDataFrame([("c", None, 10), ("c", None, 3), ("d", None, 9), ("a", None, 99)], S.struct_of(S.DELETE_LOG_DDL))
+    moved = curation.recheck_golden(golden, silver, blacklist, deletions, 77)
+    assert {r["id"]: (r["risks"], r["added"], r["migrated_timestamp"]) for r in moved.collect()} == {
+        1: ("dev holding, blacklisted, deleted", True, 77),
+        2: ("blacklisted, deleted", False, 77),
+        4: ("deleted", False, 77),
+        5: ("dev holding", True, 77),
+        6: ("dev holding", True, 77),
+    }
+    lists = curation.rechecked_lists(moved, golden, silver)
+    assert sorted(r["id"] for r in lists["golden"].collect()) == [3, 7]
+    assert sorted((r["id"], r["address"] or "") for r in lists["silver"].collect()) == [(50, "c"), (51, ""), (52, "a"), (53, ""), (54, "")]
+    assert curation.recheck_golden(lists["golden"], lists["silver"], blacklist, deletions, 78).isEmpty()
+
+
+def test_golden_upkeep_writes_both_lists(spark):
+    folder, root = data_dir("sf0.01"), tempfile.mkdtemp(prefix="upkeep-")
+    moved = catalog.recheck_golden(spark, folder, root=root).collect()
+    golden, silver = (T.read_table(spark, folder, f"{name}_tokens").count() for name in ("golden", "silver"))
+    store = VersionedTables(spark, root)
+    assert store.read("golden").count() == golden - len(moved)
+    assert store.read("silver").count() == silver + sum(r["added"] for r in moved)
