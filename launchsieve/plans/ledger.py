@@ -11,7 +11,7 @@ from launchsieve.operators import admission
 from launchsieve.operators.state import JUNK_RULES
 from launchsieve.plans.history import Past
 from launchsieve.plans.replay import MAX_SEGMENT_BATCHES, Calendar, apply_log, calendar_rows, start_state, token_events
-from launchsieve.sources.store import VersionedTables
+from launchsieve.sources.store import VersionedTables, run_folder, write_table
 
 LEDGER_DDL = (
     "batch_start timestamp, run int, as_of bigint, observed bigint, admitted bigint, inserted bigint, updated bigint, "
@@ -29,7 +29,7 @@ def batch_accounts(
     """
     distinct = admission.distinct_observations(log)
     admitted = admission.admit(distinct, t)
-    events = token_events(tokens_df, past, admitted, cal, t)
+    events = write_table(token_events(tokens_df, past, admitted, cal, t), run_folder(log.sparkSession, "events"))
     one = lambda name: F.sum(F.when(F.col("event") == name, 1).otherwise(0)).alias(name)
     happened = events.groupBy(F.col("from_b").alias("k")).agg(
         one("inserted"), one("updated"), one("purged"), one("rescored"), F.sum(F.when(F.col("event") == "purged", F.col("n"))).alias("_deleted")

@@ -8,7 +8,7 @@ largest observation time seen so far), so the replay works per token instead:
 1. Every batch is summarised per token (one partial aggregation per
    (token, batch)), so a token's input is bounded by the number of batches it
    appears in, however many rows it has.
-2. A grouped pandas step walks each token through the batches in order,
+2. A Python step walks each token through the batches in order,
    applying upsert, purge and the rescore's eligibility test, including the
    batches in which the token has no rows, by binary search over the batch
    calendar. It returns only the token's lifecycle: whether it survives, from
@@ -26,8 +26,10 @@ replay resume from its last committed segment.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -103,67 +105,54 @@ def calendar_rows(log: DataFrame, cal: Calendar) -> DataFrame:
     return log.sparkSession.createDataFrame(rows, "k long, _b long, as_of long")
 
 
-def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool, events: bool = False):
-    """The per-token walk; it closes over plain numbers and arrays only, so tasks need no package.
+def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool, events: bool = False) -> Callable[[str, dict[str, list]], list[tuple]]:
+    """The per-token walk; it closes over plain numbers and lists only, so tasks need no package.
 
     Gives one row of ``LIFECYCLE_DDL`` per token or, with ``events``, rows of ``EVENT_DDL``.
     """
-    event_columns = [field.split()[0] for field in EVENT_DDL.split(", ")]
-    starts, as_of = cal.starts, cal.as_of
+    starts, as_of = cal.starts.tolist(), cal.as_of.tolist()
     last_index = cal.size - 1
     min_liquidity_ratio, small_fdv, small_age = t.min_liquidity_ratio, t.small_fdv, t.small_age
     unseen_age, max_age = t.unseen_age, t.max_age
     min_snapshots, fresh_seconds = t.min_snapshots, t.fresh_seconds
-    kind_token, kind_history, kind_batch = KIND_TOKEN, KIND_HISTORY, KIND_BATCH
+    kind_history, kind_batch = KIND_HISTORY, KIND_BATCH
 
     def first_at_least(value: float, lo: int) -> int | None:
-        j = int(np.searchsorted(as_of, value, side="left"))
-        j = max(j, lo)
+        j = max(bisect_left(as_of, value), lo)
         return j if j <= last_index else None
 
     def num(v) -> float | None:
         return None if v is None or v != v else float(v)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        tid = pdf["id"].iloc[0]
-        kind = pdf["kind"].to_numpy()
-        b_col = pdf["b"].to_numpy(dtype="float64")
-        n_col = pdf["n"].to_numpy(dtype="float64")
-        obs_col = pdf["max_obs"].to_numpy(dtype="float64")
-        created_col = pdf["created"].to_numpy(dtype="float64")
-        fdv_col = pdf["fdv"].to_numpy(dtype="float64")
-        cur_col = pdf["cur"].to_numpy(dtype="float64")
-        price_col = pdf["price"].to_numpy(dtype="float64")
+    def run(tid: str, rows: dict[str, list]) -> list[tuple]:
+        kind, b_col, n_col, obs_col, stamp_col = rows["kind"], rows["b"], rows["n"], rows["max_obs"], rows["stamp"]
+        created_col, fdv_col, cur_col, price_col, repeated_col = (rows[c] for c in ("created", "fdv", "cur", "price", "repeated"))
         log: list[tuple] = []
-        stamp_col = pdf["stamp"].to_numpy(dtype="float64")
-        repeated_col = pdf["repeated"].to_numpy()
-        init = np.flatnonzero(kind == kind_token)
-        hist = np.flatnonzero(kind == kind_history)
-        batches = np.flatnonzero(kind == kind_batch)
-        batches = batches[np.argsort(b_col[batches], kind="stable")]
+        # Rows come by kind, the stored token first, and batches in time order.
+        hist, first_batch, end_batch = bisect_left(kind, kind_history), bisect_left(kind, kind_batch), bisect_right(kind, kind_batch)
+        stored, known = hist > 0, first_batch > hist
 
         st = {
-            "alive": len(init) > 0,
+            "alive": stored,
             "purged_ever": False,
-            "in_initial": len(init) > 0,
+            "in_initial": stored,
             "start": None,
             "elig": None,
             "stamp": None,
-            "n": int(n_col[hist[0]]) if len(hist) else 0,
-            "latest": num(obs_col[hist[0]]) if len(hist) else None,
+            "n": int(n_col[hist]) if known else 0,
+            "latest": num(obs_col[hist]) if known else None,
             "created": None,
             "fdv": None,
             "cur": None,
             "price": None,
         }
-        if len(init):
-            i = init[0]
-            st["created"], st["fdv"], st["cur"] = num(created_col[i]), num(fdv_col[i]), num(cur_col[i])
-            st["price"] = num(price_col[i])
-            stamp = num(stamp_col[i])
+        if stored:
+            st["created"], st["fdv"], st["cur"] = num(created_col[0]), num(fdv_col[0]), num(cur_col[0])
+            st["price"] = num(price_col[0])
+            stamp = num(stamp_col[0])
             st["stamp"] = None if stamp is None else int(stamp)
         # A screening that follows each batch stamps some stored tokens the first time.
-        stamped_at_first = len(init) > 0 and bool(repeated_col[init[0]])
+        stamped_at_first = stored and bool(repeated_col[0])
 
         def illiquid() -> bool:
             f, c = st["fdv"], st["cur"]
@@ -193,7 +182,7 @@ def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool, events: bool = Fa
             """Index one past the last batch at which the token is fresh enough to rescore."""
             if st["n"] < min_snapshots or st["latest"] is None:
                 return -1
-            return int(np.searchsorted(as_of, st["latest"] + fresh_seconds, side="left"))
+            return bisect_left(as_of, st["latest"] + fresh_seconds)
 
         def gap(a: int, b: int) -> None:
             if not st["alive"] or a > b:
@@ -220,14 +209,14 @@ def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool, events: bool = Fa
             if stop > a:
                 note("rescored", a, stop)
                 st["elig"] = stop - 1
-                st["stamp"] = int(as_of[stop - 1])
+                st["stamp"] = as_of[stop - 1]
             if purge_at is not None:
                 kill(purge_at)
 
         pos = 0
-        for i in batches:
+        for i in range(first_batch, end_batch):
             b = int(b_col[i])
-            k = int(np.searchsorted(starts, b))
+            k = bisect_left(starts, b)
             gap(pos, k - 1)
             max_obs = int(obs_col[i])
             note("updated" if st["alive"] else "inserted", k, k + 1)
@@ -244,26 +233,14 @@ def _lifecycle_fn(cal: Calendar, t: Thresholds, purging: bool, events: bool = Fa
             elif eligible_until() > k:
                 note("rescored", k, k + 1)
                 st["elig"] = k
-                st["stamp"] = int(as_of[k])
+                st["stamp"] = as_of[k]
             pos = k + 1
         gap(pos, last_index)
         if events:
-            return pd.DataFrame(log, columns=event_columns)
-
+            return log
         elig = st["elig"]
-        nan = float("nan")
-        return pd.DataFrame(
-            {
-                "id": [tid],
-                "alive": [st["alive"]],
-                "purged_ever": [st["purged_ever"]],
-                "in_initial": [st["in_initial"]],
-                "start_b": [nan if st["start"] is None else float(st["start"])],
-                "last_elig_b": [nan if elig is None else float(starts[elig])],
-                "elig_as_of": [nan if elig is None else float(as_of[elig])],
-                "stamp": [nan if st["stamp"] is None else float(st["stamp"])],
-            }
-        )
+        rescored = (None, None) if elig is None else (starts[elig], as_of[elig])
+        return [(tid, st["alive"], st["purged_ever"], st["in_initial"], st["start"], *rescored, st["stamp"])]
 
     return run
 
@@ -287,13 +264,37 @@ def token_events(tokens_df: DataFrame, past: Past, admitted: DataFrame, cal: Cal
     return walk_tokens(lifecycle_inputs(tokens_df, past, admitted), _lifecycle_fn(cal, t, True, events=True), EVENT_DDL)
 
 
-def walk_tokens(rows: DataFrame, walk: Callable[[pd.DataFrame], pd.DataFrame], ddl: str) -> DataFrame:
-    """Apply ``walk`` to the rows of each token."""
+def walk_tokens(
+    rows: DataFrame, walk: Callable[[str, dict[str, list]], list[tuple]], ddl: str, order: tuple[str, ...] = ("kind", "b")
+) -> DataFrame:
+    """Apply ``walk`` to each token's id and rows, given as one list per column in ``order``; it returns rows of ``ddl``.
+
+    A task goes through its tokens in sorted batches of rows, so a token costs its own
+    rows and no data frame.
+    """
     # The walk is Python work per row, so the width is fixed explicitly: adaptive coalescing sizes
-    # partitions by bytes and would fold a small input into one Python task. The grouping reuses
-    # this hash partitioning, so no further exchange is added.
+    # partitions by bytes and would fold a small input into one Python task.
     width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return rows.repartition(width, "id").groupBy("id").applyInPandas(walk, ddl)
+    names, out = [c for c in rows.columns if c != "id"], [field.split()[0] for field in ddl.split(", ")]
+
+    def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        token, held = None, {}
+        for frame in frames:
+            ids, values, done = frame["id"].to_numpy(dtype=object), {c: frame[c].tolist() for c in names}, []
+            changes = (np.flatnonzero(ids[1:] != ids[:-1]) + 1).tolist()
+            for first, end in pairwise([0, *changes, len(ids)] if len(ids) else []):
+                if ids[first] == token:
+                    for c in names:
+                        held[c] += values[c][first:end]
+                    continue
+                if token is not None:
+                    done += walk(token, held)
+                token, held = ids[first], {c: values[c][first:end] for c in names}
+            yield pd.DataFrame(done, columns=out)
+        if token is not None:
+            yield pd.DataFrame(walk(token, held), columns=out)
+
+    return rows.repartition(width, "id").sortWithinPartitions("id", *order).mapInPandas(run, ddl)
 
 
 def lifecycle_inputs(

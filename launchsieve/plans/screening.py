@@ -4,7 +4,7 @@ Tokens affect each other only through the words that the picks of one batch
 share, and a pick leaves the screen at once: every token in a top tier is staged in
 the batch that puts it there. So the replay needs no job per batch:
 
-1. A grouped pandas step walks each token through the events of the ingest replay
+1. A Python step walks each token through the events of the ingest replay
    and gives the token as the screen meets it after each batch that changes it.
 2. Tiers are set on all of these rows at once; the first stageable row of each of a
    token's lives (from insertion to purge) is a pick.
@@ -13,12 +13,11 @@ the batch that puts it there. So the replay needs no job per batch:
 
 from __future__ import annotations
 
-from bisect import bisect
+from bisect import bisect, bisect_left, bisect_right
 from collections.abc import Callable
 from itertools import groupby
 from math import exp
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +40,7 @@ _SEEN_DDL = (
 )
 
 
-def _seen_fn(cal: replay.Calendar, t: Thresholds) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _seen_fn(cal: replay.Calendar, t: Thresholds) -> Callable[[str, dict[str, list]], list[list]]:
     """Walks one token: a row of ``_SEEN_DDL`` after each batch that may change its tier.
 
     ``life`` counts insertions, ``living`` marks the life that lasts to the end, ``snapshot``
@@ -49,9 +48,8 @@ def _seen_fn(cal: replay.Calendar, t: Thresholds) -> Callable[[pd.DataFrame], pd
     ``touched`` is the life's last batch that updated or rescored the token.
     """
     events_of = replay._lifecycle_fn(cal, t, True, events=True)
-    starts, rate, unclassified = cal.starts, t.decay_per_hour / 3600, PRIORITY_UNCLASSIFIED
-    columns = [field.split()[0] for field in _SEEN_DDL.split(", ")]
-    kind_token, kind_batch, kind_scores, kind_settled, kind_snapshot = replay.KIND_TOKEN, replay.KIND_BATCH, KIND_SCORES, KIND_SETTLED, KIND_SNAPSHOT
+    starts, rate, unclassified = cal.starts.tolist(), t.decay_per_hour / 3600, PRIORITY_UNCLASSIFIED
+    kind_batch, kind_scores, kind_settled, kind_snapshot = replay.KIND_BATCH, KIND_SCORES, KIND_SETTLED, KIND_SNAPSHOT
 
     def known(v) -> float | None:
         return None if v is None or v != v else float(v)
@@ -84,19 +82,23 @@ def _seen_fn(cal: replay.Calendar, t: Thresholds) -> Callable[[pd.DataFrame], pd
         def now(self) -> tuple[float, float]:
             return (self.weighted / self.weight if self.any else 0.1), self.growth
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        kind = pdf["kind"].to_numpy()
-        token_id = pdf["id"].iloc[0]
-        stored = pdf[kind == kind_scores]
-        batches = {int(r.b): r for r in pdf[kind == kind_batch].itertuples()}
+    def run(token_id: str, rows: dict[str, list]) -> list[list]:
+        kind, b_col, obs_col, snapshot_col, score_col = (rows[c] for c in ("kind", "b", "max_obs", "snapshot", "score"))
+
+        def of(wanted: int) -> range:
+            return range(bisect_left(kind, wanted), bisect_right(kind, wanted))
+
+        stored = of(kind_scores)
+        batches = {int(b_col[i]): i for i in of(kind_batch)}
         arrived: dict = {}
-        for r in pdf[kind == kind_snapshot].sort_values(["max_obs", "snapshot"]).itertuples():
-            arrived.setdefault(None if r.b != r.b else int(r.b), []).append((int(r.max_obs), int(r.snapshot), known(r.score)))
+        for i in of(kind_snapshot):
+            batch = known(b_col[i])
+            arrived.setdefault(None if batch is None else int(batch), []).append((int(obs_col[i]), int(snapshot_col[i]), known(score_col[i])))
         scores = Scores()
-        for r in pdf[kind == kind_settled].itertuples():
-            scores.held, scores.latest = [(int(r.max_obs), int(r.snapshot), known(r.score))], int(r.max_obs)
-            scores.weight, scores.any = float(r.weight), known(r.weighted) is not None
-            scores.weighted, scores.growth = known(r.weighted) or 0.0, known(r.growth) or 0.0
+        for i in of(kind_settled):
+            scores.held, scores.latest = [(int(obs_col[i]), int(snapshot_col[i]), known(score_col[i]))], int(obs_col[i])
+            scores.weight, scores.any = float(rows["weight"][i]), known(rows["weighted"][i]) is not None
+            scores.weighted, scores.growth = known(rows["weighted"][i]) or 0.0, known(rows["growth"][i]) or 0.0
         for row in arrived.get(None, ()):
             scores.add(*row)
 
@@ -104,14 +106,12 @@ def _seen_fn(cal: replay.Calendar, t: Thresholds) -> Callable[[pd.DataFrame], pd
         average = growth = fdv = stamp = None
         priority = unclassified
         if alive:
-            first, token = stored.iloc[0], pdf[kind == kind_token].iloc[0]
-            average, growth, priority = known(first["average"]), known(first["growth"]), known(first["priority"])
-            fdv, stamp = known(token["fdv"]), known(token["stamp"])
-        happened = events_of(pdf[kind < kind_scores])
-        steps = list(zip(happened["event"], happened["from_b"], happened["to_b"], strict=True))
+            average, growth, priority = (known(rows[c][stored[0]]) for c in ("average", "growth", "priority"))
+            fdv, stamp = known(rows["fdv"][0]), known(rows["stamp"][0])
+        steps = [row[1:4] for row in events_of(token_id, rows)]
         if alive:
             steps.insert(0, ("stored", 0, 1))
-        for k, group in groupby(steps, key=lambda step: int(step[1])):
+        for k, group in groupby(steps, key=lambda step: step[1]):
             changed = False
             for event, _, end in group:
                 changed |= event != "rescored"
@@ -119,20 +119,20 @@ def _seen_fn(cal: replay.Calendar, t: Thresholds) -> Callable[[pd.DataFrame], pd
                     alive, scores = False, Scores()
                 elif event == "rescored":
                     average, growth = scores.now()
-                    touched[life] = int(end) - 1
+                    touched[life] = end - 1
                 elif event != "stored":
                     if event == "inserted":
                         alive, life, average, growth, priority = True, life + 1, None, None, unclassified
-                    window = int(starts[k])
+                    window = starts[k]
                     for row in arrived[window]:
                         scores.add(*row)
-                    last, fdv, stamp = arrived[window][-1][1], known(batches[window].fdv), known(batches[window].max_obs)
+                    last, fdv, stamp = arrived[window][-1][1], known(rows["fdv"][batches[window]]), known(obs_col[batches[window]])
                     touched[life] = k
             if alive and changed:
                 out.append([token_id, life, False, k, last, fdv, average, growth, priority, stamp, -1])
         for row in out:
             row[2], row[-1] = alive and row[1] == life, touched.get(row[1], -1)
-        return pd.DataFrame(out, columns=columns)
+        return out
 
     return run
 
@@ -184,7 +184,8 @@ def screen_changes(
     """
     work_root(log.sparkSession)
     admitted = replay.admitted_rows(log, t)
-    seen = replay.walk_tokens(_walk_rows(tokens_df, past, admitted, new), _seen_fn(cal, t), _SEEN_DDL)
+    rows = _walk_rows(tokens_df, past, admitted, new)
+    seen = replay.walk_tokens(rows, _seen_fn(cal, t), _SEEN_DDL, ("kind", "b", "max_obs", "snapshot"))
     times = replay.calendar_rows(log, cal)
     seen = seen.join(times, "k").withColumn("hit", tiers.classifiable())
     pick = F.struct("k", "_b", "as_of", "snapshot", *[c for c in S.TOKEN_COLUMNS if c not in S.OBSERVED_FIELDS])
