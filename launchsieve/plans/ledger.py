@@ -10,7 +10,7 @@ from launchsieve.functions.ordered import with_running_max
 from launchsieve.operators import admission
 from launchsieve.operators.state import JUNK_RULES
 from launchsieve.plans.history import Past
-from launchsieve.plans.replay import MAX_SEGMENT_BATCHES, Calendar, apply_log, calendar_rows, start_state, token_events
+from launchsieve.plans.replay import MAX_SEGMENT_BATCHES, Calendar, apply_log, calendar_rows, start_state, stored_rows, token_events
 from launchsieve.sources.store import VersionedTables, run_folder, write_table
 
 LEDGER_DDL = (
@@ -20,15 +20,14 @@ LEDGER_DDL = (
 
 
 def batch_accounts(
-    tokens_df: DataFrame, past: Past, log: DataFrame, cal: Calendar, run: int, t: Thresholds = DEFAULTS
+    tokens_df: DataFrame, past: Past, log: DataFrame, cal: Calendar, run: int, t: Thresholds = DEFAULTS, admitted: DataFrame | None = None
 ) -> DataFrame:
     """One row of ``LEDGER_DDL`` per batch of a cleaned log that is tagged with ``_b``.
 
     Events are first summed per batch, so the running totals go over at most one
-    segment's batches.
+    segment's batches. ``admitted`` are the log's ``replay.stored_rows``, if at hand.
     """
-    distinct = admission.distinct_observations(log)
-    admitted = admission.admit(distinct, t)
+    admitted = stored_rows(log, t) if admitted is None else admitted
     events = write_table(token_events(tokens_df, past, admitted, cal, t), run_folder(log.sparkSession, "events"))
     one = lambda name: F.sum(F.when(F.col("event") == name, 1).otherwise(0)).alias(name)
     happened = events.groupBy(F.col("from_b").alias("k")).agg(
@@ -36,7 +35,7 @@ def batch_accounts(
     )
     # A token stays rescored over a range of batches: it counts from the first and stops at the end.
     ended = events.where("event = 'rescored'").groupBy(F.col("to_b").alias("k")).agg(F.count(F.lit(1)).alias("_ended"))
-    seen = distinct.groupBy("_b").agg(F.count(F.lit(1)).alias("observed"))
+    seen = admission.distinct_observations(log.select("seq", "_b")).groupBy("_b").agg(F.count(F.lit(1)).alias("observed"))
     kept = admitted.groupBy("_b").agg(F.count(F.lit(1)).alias("admitted"))
     joined = calendar_rows(log, cal).join(seen, "_b", "left").join(kept, "_b", "left").join(happened, "k", "left").join(ended, "k", "left")
     all_before = Window.partitionBy(F.lit(0)).orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -63,8 +62,8 @@ def ingest_run(store: VersionedTables, log: DataFrame, run: int, id_base: int, s
             return
         part, before = left.where(F.col("_b") < first + MAX_SEGMENT_BATCHES * seconds), store.latest()
 
-        def account(cal: Calendar, past: Past, part=part, before=before) -> dict[str, DataFrame]:
-            return {"ledger": batch_accounts(store.read("tokens", before), past, part, cal, run, t)}
+        def account(cal: Calendar, past: Past, admitted: DataFrame, part=part, before=before) -> dict[str, DataFrame]:
+            return {"ledger": batch_accounts(store.read("tokens", before), past, part, cal, run, t, admitted)}
 
         apply_log(store, before, before + 1, part, id_base, done[1], t, extra=account)
 

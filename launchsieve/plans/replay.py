@@ -42,7 +42,7 @@ from launchsieve.config import DEFAULTS, Thresholds
 from launchsieve.operators import admission, scoring
 from launchsieve.plans.batch_jobs import slim_history_rows
 from launchsieve.plans.history import HistoryLog, Past
-from launchsieve.sources.store import VersionedTables, work_root
+from launchsieve.sources.store import VersionedTables, run_folder, work_root, write_table
 
 # Largest number of batches replayed in one segment (about 11.6 days of 5-second
 # batches). It bounds both the calendar shipped to every task (16 bytes per
@@ -375,8 +375,9 @@ def replay(
     slim: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Token table and history after applying every batch of ``log`` in order to a whole history."""
-    new = snapshots_of(log, id_base, t, slim)
-    changes = replay_changes(tokens_df, Past(None, history), log, new, cal, t, slim)
+    admitted = stored_rows(log, t, slim)
+    new = snapshots_of(admitted, id_base, slim)
+    changes = replay_changes(tokens_df, Past(None, history), admitted, new, cal, t, slim)
     left = history.select(*changes.added.columns).join(changes.deleted, "token_id", "left_anti")
     return changes.tokens, left.select(*changes.added.columns).unionByName(changes.added)
 
@@ -388,9 +389,13 @@ def admitted_rows(log: DataFrame, t: Thresholds = DEFAULTS, slim: bool = False)
     return admission.admit(admission.distinct_observations(log), t)
 
 
-def snapshots_of(log: DataFrame, id_base: int, t: Thresholds = DEFAULTS, slim: bool = False) -> DataFrame:
-    """History rows of the admitted observations of a log, each with its batch ``_b``."""
-    admitted = admitted_rows(log, t, slim)
+def stored_rows(log: DataFrame, t: Thresholds = DEFAULTS, slim: bool = False) -> DataFrame:
+    """``admitted_rows`` written to the shared work root, since every step of a replay reads them."""
+    return write_table(admitted_rows(log, t, slim), run_folder(log.sparkSession, "admitted"))
+
+
+def snapshots_of(admitted: DataFrame, id_base: int, slim: bool = False) -> DataFrame:
+    """History rows of admitted observations, each with its batch ``_b``."""
     if slim:
         return slim_history_rows(admitted, id_base, carry=("_b",))
     return scoring.build_snapshots(admitted, id_base, carry=("_b",)).select(*S.SNAPSHOT_COLUMNS, "_b")
@@ -399,29 +404,27 @@ def snapshots_of(log: DataFrame, id_base: int, t: Thresholds = DEFAULTS, slim: b
 def replay_changes(
     tokens_df: DataFrame,
     past: Past,
-    log: DataFrame,
+    admitted: DataFrame,
     new_rows: DataFrame,
     cal: Calendar,
     t: Thresholds = DEFAULTS,
     slim: bool = False,
     stamped: Column | None = None,
 ) -> Changes:
-    """What applying every batch of ``log`` in order does to the token table and the history.
+    """What applying every batch of a log in order does to the token table and the history.
 
-    ``log`` carries ``_b``, the batch start of each row in epoch seconds, and is
-    already cleaned (NaN as null); ``new_rows`` are its ``snapshots_of``. Full logs go
-    through admission, upsert, history, purge and rescore; slim logs through the burn
-    gate, slim upsert, four-column history and rescore, with no purge. ``stamped`` as in
+    ``admitted`` are the log's ``admitted_rows``, with ``_b``, the batch start of each row in
+    epoch seconds, and ``new_rows`` their ``snapshots_of``. Full logs go
+    through upsert, history, purge and rescore; slim logs through slim upsert,
+    four-column history and rescore, with no purge. ``stamped`` as in
     ``lifecycle_inputs``.
     """
     if slim:
         fields, columns, fdv = S.SLIM_FIELDS, S.SLIM_TOKEN_COLUMNS, "marketCap"
     else:
         fields, columns, fdv = S.OBSERVED_FIELDS, S.TOKEN_COLUMNS, "fdv"
-    admitted = admitted_rows(log, t, slim)
-
     life = lifecycles(tokens_df, past, admitted, cal, t, purging=not slim, fdv=fdv, stamped=stamped)
-    work_root(log.sparkSession)
+    work_root(admitted.sparkSession)
     life = life.checkpoint()
     alive = life.filter("alive")
 
@@ -485,14 +488,14 @@ def apply_log(
     carry: int | None,
     t: Thresholds = DEFAULTS,
     slim: bool = False,
-    extra: Callable[[Calendar, Past], dict[str, DataFrame]] = lambda cal, past: {},
+    extra: Callable[[Calendar, Past, DataFrame], dict[str, DataFrame]] = lambda cal, past, admitted: {},
     cycle: Callable[..., tuple[Changes, DataFrame]] | None = None,
 ) -> Calendar | None:
     """Apply the batches of ``log`` to the state of version ``before`` and commit the result as ``version``.
 
     The token table is written anew and the history only grows by what the log adds
     and deletes. ``carry`` is the latest observation time before the log, and ``extra``
-    gives tables to commit along. ``cycle`` takes the place of ``replay_changes`` and also
+    gives tables to commit along from the calendar, the history and the admitted rows. ``cycle`` takes the place of ``replay_changes`` and also
     gives the rows to append to table ``staged``. Returns the batches applied; without any, nothing is
     written and the result is None.
     """
@@ -500,17 +503,18 @@ def apply_log(
     if not cal.size:
         return None
     history = HistoryLog(store)
-    new = snapshots_of(log, id_base, t, slim)
+    admitted = stored_rows(log, t, slim)
+    new = snapshots_of(admitted, id_base, slim)
     past = history.past(before, new)
     attempt, tokens_df = store.attempt(version), store.read("tokens", before)
     if cycle is None:
-        changes = replay_changes(tokens_df, past, log, new, cal, t, slim)
+        changes = replay_changes(tokens_df, past, admitted, new, cal, t, slim)
     else:
-        changes, staged = cycle(tokens_df, store.read_all("staged", before), past, log, new, cal, id_base, t)
+        changes, staged = cycle(tokens_df, store.read_all("staged", before), past, admitted, new, cal, id_base, t)
         attempt.write("staged", staged)
     history.append(attempt, version, past, changes.added, changes.deleted, int(cal.as_of[-1]))
     attempt.write("tokens", changes.tokens)
-    for name, table in extra(cal, past).items():
+    for name, table in extra(cal, past, admitted).items():
         attempt.write(name, table)
     attempt.commit()
     return cal

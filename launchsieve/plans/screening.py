@@ -169,24 +169,23 @@ def screen_changes(
     tokens_df: DataFrame,
     staged_ids: DataFrame,
     past: Past,
-    log: DataFrame,
+    admitted: DataFrame,
     new: DataFrame,
     cal: replay.Calendar,
     id_base: int,
     t: Thresholds = DEFAULTS,
 ) -> tuple[replay.Changes, DataFrame]:
-    """What the full cycle does to the stored tables over all batches of ``log``, and the rows it stages.
+    """What the full cycle does to the stored tables over all batches of a log, and the rows it stages.
 
     Arguments are those of ``replay.replay_changes``; ``id_base`` is what ``new`` was built
     with. The staged rows (``STAGED_COLUMNS``) hold each token as its batch staged it;
     tokens of ``staged_ids`` keep their earlier row. A task holds the snapshots of one token
     since the replayed span began, which the length of a segment bounds.
     """
-    work_root(log.sparkSession)
-    admitted = replay.admitted_rows(log, t)
+    work_root(admitted.sparkSession)
     rows = _walk_rows(tokens_df, past, admitted, new)
     seen = replay.walk_tokens(rows, _seen_fn(cal, t), _SEEN_DDL, ("kind", "b", "max_obs", "snapshot"))
-    times = replay.calendar_rows(log, cal)
+    times = replay.calendar_rows(admitted, cal)
     seen = seen.join(times, "k").withColumn("hit", tiers.classifiable())
     pick = F.struct("k", "_b", "as_of", "snapshot", *[c for c in S.TOKEN_COLUMNS if c not in S.OBSERVED_FIELDS])
     lives = tiers.classify(seen, F.col("as_of"), t).groupBy("id", "life", "living", "touched").agg(
@@ -210,7 +209,7 @@ def screen_changes(
         "shared_words", F.coalesce("shared_words", F.array().cast("array<string>"))
     )
 
-    changes = replay.replay_changes(tokens_df, past, log, new, cal, t, stamped=_screened_at_once())
+    changes = replay.replay_changes(tokens_df, past, admitted, new, cal, t, stamped=_screened_at_once())
     picked = F.col("pick").isNotNull()
     ends = lives.where("living").select(
         "id",

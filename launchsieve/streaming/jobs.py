@@ -278,7 +278,7 @@ def ingest(
         first, last = closed.agg(F.min("_b"), F.max("_b")).first()
         as_of, width = prog["as_of"], replay.MAX_SEGMENT_BATCHES * seconds
 
-        def progress(cal: replay.Calendar, _: Past) -> dict[str, DataFrame]:
+        def progress(cal: replay.Calendar, _: Past, __: DataFrame) -> dict[str, DataFrame]:
             return {"progress": _progress(spark, int(cal.starts[-1]), int(cal.as_of[-1]))}
 
         for start in [] if first is None else range(first, last + 1, width):
@@ -300,15 +300,16 @@ def ingest(
     if rows is None:
         return store.read("tokens", last), log.rows(last)
     carry = store.read("progress", last).first()["as_of"]
-    new = replay.snapshots_of(rows, id_base, t)
+    admitted = replay.stored_rows(rows, t)
+    new = replay.snapshots_of(admitted, id_base)
     cal = replay.calendar_of(rows, carry)
     results = VersionedTables(spark, f"{root}/result")
     done = results.latest()
     attempt = results.attempt(0 if done is None else done + 1)
     if cycle is None:
-        changes = replay.replay_changes(store.read("tokens", last), log.past(last, new), rows, new, cal, t)
+        changes = replay.replay_changes(store.read("tokens", last), log.past(last, new), admitted, new, cal, t)
     else:
-        changes, staged = cycle(store.read("tokens", last), store.read_all("staged", last), log.past(last, new), rows, new, cal, id_base, t)
+        changes, staged = cycle(store.read("tokens", last), store.read_all("staged", last), log.past(last, new), admitted, new, cal, id_base, t)
         attempt.write("staged", staged)
     tokens_now, added, deleted = (attempt.write(name, getattr(changes, name)) for name in changes._fields)
     attempt.commit()

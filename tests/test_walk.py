@@ -1,9 +1,29 @@
-"""The walk over tokens."""
+"""The walk over tokens, and how often a replay shuffles the observation log."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from launchsieve.plans import replay
+from launchsieve import schemas as S
+from launchsieve.plans import ledger, replay
+from launchsieve.plans.history import Past
+
+from .rows import frame, observation, token
+
+START = 1_772_420_000
+
+
+def _log(spark):
+    """Twelve observations of each of three tokens, every one of them delivered twice."""
+    rows = [
+        observation(id=f"t{i}", seq=20 * i + n, observed_at=START + 5 * n, created_timestamp=START - 60) for i in range(3) for n in range(12)
+    ]
+    log = frame(spark, S.OBSERVATION_DDL, rows + rows).withColumn("arrived_at", F.timestamp_seconds("observed_at"))
+    return replay.log_batches(log, 5)
+
+
+def _stored(spark):
+    return frame(spark, S.TOKEN_DDL, [token(id="t0"), token(id="old")]), frame(spark, S.SNAPSHOT_DDL, [])
+
 
 @pytest.fixture
 def small_frames(spark):
@@ -19,3 +39,27 @@ def test_a_token_is_walked_once_in_order_however_its_rows_are_cut(spark, small_f
     walked = replay.walk_tokens(rows, lambda tid, held: [(tid, str(held["b"]))], "id string, seen string").collect()
     assert {r["id"]: r["seen"] for r in walked} == {f"t{i}": str(sorted(-n for n in range(40) if n % 3 == i)) for i in range(3)}
     assert len(walked) == 3
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_replay_shuffles_the_log_once(spark):
+    log, (tokens, history) = _log(spark), _stored(spark)
+    cal = replay.calendar_of(log)
+    replayed, left = replay.replay(tokens, history, log, cal, 0)
+    assert "hashpartitioning(seq" not in _plan(replayed) + _plan(left)
+    assert left.count() == 36 and {r["id"] for r in replayed.collect()} == {"t0", "t1", "t2", "old"}
+
+
+def test_accounts_take_the_stored_observations(spark):
+    log, (tokens, history) = _log(spark), _stored(spark)
+    cal = replay.calendar_of(log)
+    stored = replay.stored_rows(log)
+    given = ledger.batch_accounts(tokens, Past(None, history), log, cal, 1, admitted=stored).orderBy("batch_start").collect()
+    assert given == ledger.batch_accounts(tokens, Past(None, history), log, cal, 1).orderBy("batch_start").collect()
+    assert [(r["observed"], r["admitted"]) for r in given] == [(3, 3)] * 12
+
+
+def test_only_picked_observations_are_joined(spark, monkeypatch):
