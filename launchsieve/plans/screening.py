@@ -26,7 +26,7 @@ from launchsieve.config import DEFAULTS, PRIORITY_STAGED, PRIORITY_UNCLASSIFIED,
 from launchsieve.operators import tiers, words
 from launchsieve.plans import replay
 from launchsieve.plans.history import Past
-from launchsieve.sources.store import work_root
+from launchsieve.sources.store import run_folder, work_root, write_table
 
 #: Rows of the walk besides those of the ingest replay: a stored token's scores, its settled running scores, one snapshot.
 KIND_SCORES, KIND_SETTLED, KIND_SNAPSHOT = 3, 4, 5
@@ -193,7 +193,10 @@ def screen_changes(
     ).checkpoint()
 
     fields = [c for c in S.OBSERVED_FIELDS if c != "id"]
-    observed = admitted.select((F.col("seq") + id_base).alias("snapshot"), F.struct(*fields).alias("_new"))
+    # Few observations are picked. Their ids come from a stored table, whose size Spark knows before it
+    # plans the join, so the wide rows of all others are not shuffled.
+    chosen = write_table(lives.where("pick.snapshot >= 0").select("pick.snapshot"), run_folder(admitted.sparkSession, "picked"))
+    observed = admitted.select((F.col("seq") + id_base).alias("snapshot"), F.struct(*fields).alias("_new")).join(chosen, "snapshot", "left_semi")
     stored = tokens_df.select("id", F.struct(*fields).alias("_old"))
     picks = lives.where("pick is not null").select("id", "life", "pick.*").join(observed, "snapshot", "left").join(stored, "id", "left")
     source = F.when(F.col("snapshot") >= 0, F.col("_new")).otherwise(F.col("_old"))

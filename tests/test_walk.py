@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from launchsieve import schemas as S
-from launchsieve.plans import ledger, replay
+from launchsieve.plans import ledger, replay, screening
 from launchsieve.plans.history import Past
+from launchsieve.sources.store import write_table
 
 from .rows import frame, observation, token
 
@@ -63,3 +64,11 @@ def test_accounts_take_the_stored_observations(spark):
 
 
 def test_only_picked_observations_are_joined(spark, monkeypatch):
+    log, (tokens, history) = _log(spark), _stored(spark)
+    cal, admitted = replay.calendar_of(log), replay.stored_rows(log)
+    stored = []
+    monkeypatch.setattr(screening, "write_table", lambda df, path: stored.append(write_table(df, path)) or stored[-1])
+    new, nothing = replay.snapshots_of(admitted, 0), frame(spark, S.STAGING_DDL, [])
+    _, staged = screening.screen_changes(tokens, nothing, Past(None, history), admitted, new, cal, 0)
+    assert {r["id"] for r in staged.collect()} == {"t0", "t1", "t2"}
+    assert [df.columns for df in stored] == [["snapshot"]] and stored[0].count() == 3
