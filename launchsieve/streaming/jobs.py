@@ -23,7 +23,7 @@ from launchsieve.config import DEFAULTS, Thresholds
 from launchsieve.operators import admission, feed, scoring
 from launchsieve.plans import replay, screening
 from launchsieve.plans.history import HistoryLog, Past
-from launchsieve.sources.store import VersionedTables, _Fs, attempt_path
+from launchsieve.sources.store import VersionedTables, _Fs, attempt_path, write_table
 
 
 def _run(query) -> None:
@@ -264,13 +264,11 @@ def ingest(
         return (rows if applied is None else rows.filter(F.col("_b") > applied)), max_arrival, prog
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = replay.log_batches(batch, seconds).persist()
         # A replayed batch id lands a second attempt; its rows repeat seq values, which every
         # step downstream treats as one observation.
-        tagged.write.parquet(attempt_path(f"{root}/pending/batch={batch_id}"))
-        summary = tagged.agg(F.max("_b").alias("max_b"), F.max(F.unix_seconds("arrived_at")).alias("max_arrival"))
+        landed = write_table(replay.log_batches(batch, seconds), attempt_path(f"{root}/pending/batch={batch_id}"))
+        summary = landed.agg(F.max("_b").alias("max_b"), F.max(F.unix_seconds("arrived_at")).alias("max_arrival"))
         summary.write.parquet(attempt_path(f"{root}/landed/batch={batch_id}"))
-        tagged.unpersist()
         rows, max_arrival, prog = open_windows()
         if rows is None or max_arrival is None:
             return

@@ -1,5 +1,7 @@
 """The walk over tokens, and how often a replay shuffles the observation log."""
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from launchsieve import schemas as S
 from launchsieve.plans import ledger, replay, screening
 from launchsieve.plans.history import Past
 from launchsieve.sources.store import write_table
+from launchsieve.streaming import jobs as streams
 
 from .rows import frame, observation, token
 
@@ -72,3 +75,14 @@ def test_only_picked_observations_are_joined(spark, monkeypatch):
     _, staged = screening.screen_changes(tokens, nothing, Past(None, history), admitted, new, cal, 0)
     assert {r["id"] for r in staged.collect()} == {"t0", "t1", "t2"}
     assert [df.columns for df in stored] == [["snapshot"]] and stored[0].count() == 3
+
+
+def test_landing_a_micro_batch_caches_nothing(spark, monkeypatch):
+    log, (tokens, history) = _log(spark).drop("_b"), _stored(spark)
+    source = tempfile.mkdtemp(prefix="observations-")
+    log.write.mode("append").parquet(source)
+    cached = []
+    persist = type(log).persist
+    monkeypatch.setattr(type(log), "persist", lambda df, *level: cached.append(df) or persist(df, *level))
+    streamed, left = streams.ingest(spark, source, tokens, history, tempfile.mkdtemp(prefix="landing-"))
+    assert not cached and left.count() == 36 and streamed.count() == 4
