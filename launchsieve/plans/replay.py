@@ -384,9 +384,17 @@ def replay(
 
 def admitted_rows(log: DataFrame, t: Thresholds = DEFAULTS, slim: bool = False) -> DataFrame:
     """The observations of a log that pass its gate, each once."""
-    if slim:
-        return admission.admit_slim(log.dropDuplicates(["seq"]), t)
-    return admission.admit(admission.distinct_observations(log), t)
+    once = _each_once(log)
+    return admission.admit_slim(once, t) if slim else admission.admit(once, t)
+
+
+def _each_once(log: DataFrame) -> DataFrame:
+    """One row per ``seq``; only rows whose ``seq`` repeats are shuffled with all their columns."""
+    repeated = log.groupBy(F.col("seq").alias("_seq")).count().where("count > 1").select("_seq")
+    # Stored, so that Spark knows how few there are before it plans the joins.
+    repeated = write_table(repeated, run_folder(log.sparkSession, "repeated"))
+    same = F.col("seq").eqNullSafe(F.col("_seq"))
+    return log.join(repeated, same, "left_anti").unionByName(log.join(repeated, same, "left_semi").dropDuplicates(["seq"]))
 
 
 def stored_rows(log: DataFrame, t: Thresholds = DEFAULTS, slim: bool = False) -> DataFrame:

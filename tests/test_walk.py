@@ -57,6 +57,16 @@ def test_a_replay_shuffles_the_log_once(spark):
     assert left.count() == 36 and {r["id"] for r in replayed.collect()} == {"t0", "t1", "t2", "old"}
 
 
+def test_only_repeated_observations_are_shuffled_whole(spark, monkeypatch):
+    log = _log(spark).dropDuplicates(["seq"])
+    log = log.unionByName(log.where("seq in (3, 25)")).unionByName(log.where("seq = 3"))
+    shuffled, drop = [], type(log).dropDuplicates
+    monkeypatch.setattr(type(log), "dropDuplicates", lambda df, *keys: shuffled.append(df.count()) or drop(df, *keys))
+    found = [r["seq"] for r in replay.stored_rows(log).collect()]
+    assert shuffled == [5]
+    assert sorted(found) == [20 * i + n for i in range(3) for n in range(12)]
+
+
 def test_accounts_take_the_stored_observations(spark):
     log, (tokens, history) = _log(spark), _stored(spark)
     cal = replay.calendar_of(log)
